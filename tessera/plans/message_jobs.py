@@ -280,3 +280,7 @@ SELECT subscriber, count(*)::BIGINT AS received, min(smallest) AS smallest, max(
 FROM d WHERE EXISTS (SELECT 1 FROM spans s WHERE s.subscriber = d.subscriber AND s.bound_at <= d.ts
                      AND (s.unbound_at IS NULL OR d.ts < s.unbound_at))
 GROUP BY subscriber"""
+
+MESSAGE_LOG_SQL = "SELECT msg_id, ts, channel, routing_key, body, redelivered FROM broker_messages"
+
+QUEUE_CONSUME_SQL = _MESSAGES_SQL + "SELECT msg_id, ts, routing_key, body FROM msg WHERE channel = 'task_queue'"

@@ -129,6 +129,13 @@ def approx_top_words(spark: SparkSession, data_dir: str, share: float = 0.001) -
     return hh.heavy_hitters(_words(spark, data_dir), share)
 
 
+def log_body_word_counts(spark: SparkSession, data_dir: str, channel: str = "topic_logs") -> DataFrame:
+    """Word counts over the bodies of one channel's logged messages (each msg_id once)."""
+    messages = (read_table(spark, data_dir, "broker_messages").where(F.col("channel") == channel)
+                .select("msg_id", "body").dropDuplicates(["msg_id"]).where(F.col("body").isNotNull()))
+    return W.word_counts(W.words(messages, text_col="body"))
+
+
 def word_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences and distinct words for every word length."""
     return W.length_histogram(word_counts(spark, data_dir)).select(
@@ -200,6 +207,15 @@ FROM words GROUP BY 1"""
 INITIAL_LETTER_HISTOGRAM_SQL = WORDS_SQL + """
 SELECT substr(word, 1, 1) AS initial, count(*)::BIGINT AS occurrences FROM words GROUP BY 1"""
 
+LOG_BODY_WORD_COUNTS_SQL = r"""
+WITH msg AS (SELECT DISTINCT ON (msg_id) msg_id, body FROM broker_messages
+             WHERE channel = 'topic_logs' ORDER BY msg_id, redelivered),
+lin AS (SELECT unnest(string_split(body, chr(10))) AS line FROM msg WHERE body IS NOT NULL),
+tok AS (SELECT unnest(string_split(line, ' ')) AS token FROM lin)
+SELECT lower(regexp_replace(replace(translate(token, '.,:"''();', ''), 'İ', 'i' || chr(775)),
+                            '(\pL)Σ(\PL|$)', '\1ς\2', 'g')) AS word, count(*)::BIGINT AS "count"
+FROM tok GROUP BY 1"""
+
 RECORD_LINES_DECODE_SQL = """
 SELECT DISTINCT topic, "partition", "offset", "timestamp" AS ts, try(decode(value)) AS line
 FROM line_records"""
@@ -231,3 +247,13 @@ LINE_PUBLISH_SQL = """
 WITH rec AS (SELECT DISTINCT topic, "partition", "offset", value FROM line_records)
 SELECT 'words-out' AS topic, NULL::BLOB AS key, value
 FROM rec WHERE value IS NOT NULL AND try(decode(value)) IS NOT NULL"""
+
+NORMALIZE_WORDS_SQL = "WITH numbered AS (" + TOKENIZE_LINES_SQL + r""")
+SELECT topic, "partition", "offset", line_no, pos, token,
+       lower(regexp_replace(replace(translate(token, '.,:"''();', ''), 'İ', 'i' || chr(775)),
+                            '(\pL)Σ(\PL|$)', '\1ς\2', 'g')) AS word
+FROM numbered"""
+
+LINE_REPORT_SQL = WORDS_SQL + """,
+counts AS (SELECT word, count(*)::BIGINT AS "count" FROM words GROUP BY word)
+SELECT word, "count", (SELECT sum("count") FROM counts)::BIGINT AS total FROM counts"""

@@ -26,6 +26,8 @@ ORACLES = [
     (T.line_record_replays, T.LINE_RECORD_REPLAYS_SQL),
     (T.tokenize_lines, T.TOKENIZE_LINES_SQL),
     (T.line_publish, T.LINE_PUBLISH_SQL),
+    (T.normalize_words, T.NORMALIZE_WORDS_SQL),
+    (T.log_body_word_counts, T.LOG_BODY_WORD_COUNTS_SQL),
 ]
 
 
