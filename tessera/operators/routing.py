@@ -27,8 +27,21 @@ MESSAGE_COLUMNS = ["msg_id", "ts", "channel", "routing_key", "body"]
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per msg_id; a redelivered copy carries the same content as the original."""
-    return messages.dropDuplicates(["msg_id"])
+    """One row per msg_id.
+
+    A redelivered copy carries the original's content. Should two rows share an id with
+    different content, the batch form keeps a fixed one: the original rather than a
+    redelivery, then the earliest publish time, then the smallest content. A stream keeps
+    the first copy that arrives, as a consumer that has seen the id would.
+    """
+    if messages.isStreaming:
+        return messages.dropDuplicates(["msg_id"])
+    preferred = [c for c in ("redelivered", "ts") if c in messages.columns]
+    rest = [c for c in messages.columns if c != "msg_id" and c not in preferred]
+    best = F.min(F.struct(*preferred, *rest)).alias("_best")
+    chosen = messages.groupBy("msg_id").agg(best)
+    return chosen.select(*[F.col("msg_id") if c == "msg_id" else F.col(f"_best.{c}").alias(c)
+                           for c in messages.columns])
 
 
 def with_kinds(messages: DataFrame, exchanges: DataFrame) -> DataFrame:

@@ -146,7 +146,8 @@ def task_workload_by_day(spark: SparkSession, data_dir: str, channel: str = "tas
 # Topic patterns are matched with a regular expression built word by word in SQL.
 _MESSAGES_SQL = r"""
 WITH msg AS (SELECT DISTINCT ON (msg_id) msg_id, ts, channel, routing_key, body
-             FROM broker_messages ORDER BY msg_id, redelivered),
+             FROM broker_messages
+             ORDER BY msg_id, redelivered, ts, channel, routing_key NULLS FIRST, body NULLS FIRST),
 bind AS (SELECT DISTINCT subscriber, channel, binding_key FROM bindings),
 pat AS (SELECT subscriber, channel, binding_key,
                CASE WHEN binding_key = '' THEN '' ELSE array_to_string(list_transform(
