@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.topics import pattern_regex, topic_matches
-from tessera.session import bounded_broadcast
+from tessera.session import bounded_broadcast, fits_broadcast
 
 # The defaults the publishers fill in: a direct sender's severity, a topic sender's key
 # and the body of a message sent without text.
@@ -44,9 +44,9 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
                            for c in messages.columns])
 
 
-def with_kinds(messages: DataFrame, exchanges: DataFrame) -> DataFrame:
+def with_kinds(messages: DataFrame, exchanges: DataFrame, small: bool | None = None) -> DataFrame:
     """Add each message's channel ``kind`` (null for channels that were never declared)."""
-    kinds = bounded_broadcast(exchanges.select("channel", "kind").dropDuplicates(["channel"]))
+    kinds = bounded_broadcast(exchanges.select("channel", "kind").dropDuplicates(["channel"]), small=small)
     return messages.join(kinds, "channel", "left")
 
 
@@ -74,16 +74,19 @@ def with_default_keys(messages: DataFrame, kind: str = "kind") -> DataFrame:
 
 # ---------------------------------------------------------------- exchanges
 
-def route_fanout(messages: DataFrame, bindings: DataFrame) -> DataFrame:
-    """Every subscriber with any binding on a message's channel gets it; keys are ignored."""
-    subscribers = bounded_broadcast(bindings.select("channel", "subscriber").distinct())
+def route_fanout(messages: DataFrame, bindings: DataFrame, small: bool | None = None) -> DataFrame:
+    """Every subscriber with any binding on a message's channel gets it; keys are ignored.
+
+    ``small`` passes on an earlier size check of the bindings (None: check here).
+    """
+    subscribers = bounded_broadcast(bindings.select("channel", "subscriber").distinct(), small=small)
     return messages.join(subscribers, "channel")
 
 
-def route_direct(messages: DataFrame, bindings: DataFrame) -> DataFrame:
+def route_direct(messages: DataFrame, bindings: DataFrame, small: bool | None = None) -> DataFrame:
     """Deliver when the routing key equals one of the subscriber's keys on that channel."""
     keys = bounded_broadcast(bindings.select("channel", F.col("binding_key").alias("routing_key"),
-                                             "subscriber").distinct())
+                                             "subscriber").distinct(), small=small)
     return messages.join(keys, ["channel", "routing_key"])
 
 
@@ -96,38 +99,50 @@ def compiled_patterns(bindings: DataFrame) -> DataFrame:
                  .alias("regex")))
 
 
-def route_topic_per_message(messages: DataFrame, bindings: DataFrame) -> DataFrame:
+def route_topic_per_message(messages: DataFrame, bindings: DataFrame, small: bool | None = None) -> DataFrame:
     """Topic routing that tests every message against its channel's compiled patterns.
 
     Works on streams (a stream-static join). Its cost grows with messages times
     subscribers per channel; batch jobs use ``route_topic``, which matches distinct keys.
     """
-    patterns = bounded_broadcast(compiled_patterns(bindings))
+    patterns = bounded_broadcast(compiled_patterns(bindings), small=small)
     joined = messages.join(patterns, "channel")
     return joined.where(topic_matches(F.col("routing_key"), F.col("regex"))).drop("regex")
 
 
-def key_pattern_matches(keys: DataFrame, bindings: DataFrame) -> DataFrame:
+def key_pattern_matches(keys: DataFrame, bindings: DataFrame, small: bool | None = None) -> DataFrame:
     """For distinct (channel, routing_key) rows: every distinct binding whose pattern matches.
 
     Returns channel, routing_key, subscriber, binding_key.
     """
     patterns = bounded_broadcast(bindings.select("channel", "subscriber", "binding_key").distinct()
-                                 .withColumn("_re", pattern_regex(F.col("binding_key"))))
+                                 .withColumn("_re", pattern_regex(F.col("binding_key"))), small=small)
     return (keys.join(patterns, "channel")
             .where(topic_matches(F.col("routing_key"), F.col("_re"))).drop("_re"))
 
 
-def route_topic(messages: DataFrame, bindings: DataFrame) -> DataFrame:
+def key_routes(keys: DataFrame, bindings: DataFrame, small: bool | None = None) -> DataFrame:
+    """channel, routing_key, subscriber for every distinct key some pattern delivers.
+
+    ``keys`` may be any rows with (channel, routing_key), duplicates included: only their
+    distinct pairs are matched. The table is materialized in the checkpoint folder, so
+    its size check and its use read it once.
+    """
+    distinct_keys = keys.select("channel", "routing_key").where(F.col("routing_key").isNotNull()).distinct()
+    routes = key_pattern_matches(distinct_keys, bindings, small).select("channel", "routing_key", "subscriber")
+    return routes.distinct().checkpoint()
+
+
+def route_topic(messages: DataFrame, bindings: DataFrame, keys: DataFrame | None = None,
+                small: bool | None = None) -> DataFrame:
     """Deliver when the dotted key matches any of the subscriber's patterns on that channel.
 
     Patterns are tested once per distinct key, not once per message; the resulting
     (channel, key, subscriber) table is then equi-joined to the messages, broadcast when
-    small, else shuffled with AQE splitting the hottest keys.
+    small, else shuffled with AQE splitting the hottest keys. ``keys`` can supply the keys
+    from a cheaper projection of the same messages (by default they come from ``messages``).
     """
-    keys = messages.select("channel", "routing_key").where(F.col("routing_key").isNotNull()).distinct()
-    routes = bounded_broadcast(key_pattern_matches(keys, bindings)
-                               .select("channel", "routing_key", "subscriber").distinct())
+    routes = bounded_broadcast(key_routes(messages if keys is None else keys, bindings, small))
     return messages.join(routes, ["channel", "routing_key"])
 
 
@@ -138,13 +153,14 @@ def live_spans(subscriptions: DataFrame) -> DataFrame:
     return subscriptions.where(F.col("unbound_at").isNull() | (F.col("bound_at") < F.col("unbound_at")))
 
 
-def within_subscription(deliveries: DataFrame, subscriptions: DataFrame, ts: str = "ts") -> DataFrame:
+def within_subscription(deliveries: DataFrame, subscriptions: DataFrame, ts: str = "ts",
+                        small: bool | None = None) -> DataFrame:
     """Keep deliveries whose subscriber had a span with bound_at <= ts < unbound_at.
 
     A semi join: a delivery stays once however many spans contain it.
     """
     spans = bounded_broadcast(live_spans(subscriptions)
-                              .select(F.col("subscriber").alias("_sub"), "bound_at", "unbound_at"))
+                              .select(F.col("subscriber").alias("_sub"), "bound_at", "unbound_at"), small=small)
     cond = ((deliveries["subscriber"] == spans["_sub"]) & (spans["bound_at"] <= deliveries[ts])
             & (spans["unbound_at"].isNull() | (deliveries[ts] < spans["unbound_at"])))
     return deliveries.join(spans, cond, "left_semi")
@@ -209,28 +225,40 @@ def bound_message_counts(messages: DataFrame, subscriptions: DataFrame) -> DataF
 
 # ---------------------------------------------------------------- declared routing
 
-def route_by_kind(messages: DataFrame, bindings: DataFrame, exchanges: DataFrame) -> DataFrame:
+def route_by_kind(messages: DataFrame, bindings: DataFrame, exchanges: DataFrame,
+                  keys: DataFrame | None = None) -> DataFrame:
     """Route every message by its channel's declared kind (fanout, direct or topic).
 
     Null keys take the direct and topic defaults first; queue channels and channels that
     were never declared are not routed. Returns the message columns plus ``subscriber``.
+    ``keys`` optionally supplies (channel, routing_key) rows of the same messages from a
+    cheaper source than ``messages`` for matching topic patterns.
     """
-    typed = with_default_keys(with_kinds(messages, exchanges))
-    fanout = route_fanout(typed.where(F.col("kind") == "fanout"), bindings)
-    direct = route_direct(typed.where(F.col("kind") == "direct"), bindings)
-    topic = route_topic(typed.where(F.col("kind") == "topic"), bindings)
+    small_exchanges = fits_broadcast(exchanges)
+    small_bindings = fits_broadcast(bindings)
+    typed = with_default_keys(with_kinds(messages, exchanges, small_exchanges))
+    topic_keys = with_default_keys(with_kinds(messages if keys is None else keys, exchanges, small_exchanges))
+    fanout = route_fanout(typed.where(F.col("kind") == "fanout"), bindings, small_bindings)
+    direct = route_direct(typed.where(F.col("kind") == "direct"), bindings, small_bindings)
+    topic = route_topic(typed.where(F.col("kind") == "topic"), bindings,
+                        topic_keys.where(F.col("kind") == "topic"), small_bindings)
     cols = MESSAGE_COLUMNS + ["subscriber"]
     return fanout.select(*cols).unionByName(direct.select(*cols)).unionByName(topic.select(*cols))
 
 
-def undelivered(messages: DataFrame, bindings: DataFrame, exchanges: DataFrame) -> DataFrame:
+def undelivered(messages: DataFrame, bindings: DataFrame, exchanges: DataFrame,
+                keys: DataFrame | None = None) -> DataFrame:
     """Messages on direct and topic channels that no binding of their channel matches."""
-    typed = with_default_keys(with_kinds(messages, exchanges)).where(F.col("kind").isin("direct", "topic"))
+    small_exchanges = fits_broadcast(exchanges)
+    small_bindings = fits_broadcast(bindings)
+    typed = (with_default_keys(with_kinds(messages, exchanges, small_exchanges))
+             .where(F.col("kind").isin("direct", "topic")))
     direct_keys = bounded_broadcast(bindings.select("channel", F.col("binding_key").alias("routing_key"))
-                                    .distinct())
+                                    .distinct(), small=small_bindings)
     direct = typed.where(F.col("kind") == "direct").join(direct_keys, ["channel", "routing_key"], "left_anti")
     topics = typed.where(F.col("kind") == "topic")
-    keys = topics.select("channel", "routing_key").distinct()
-    matched = bounded_broadcast(key_pattern_matches(keys, bindings).select("channel", "routing_key").distinct())
+    topic_keys = with_default_keys(with_kinds(messages if keys is None else keys, exchanges, small_exchanges))
+    matched = bounded_broadcast(key_routes(topic_keys.where(F.col("kind") == "topic"), bindings, small_bindings)
+                                .select("channel", "routing_key").distinct())
     topic = topics.join(matched, ["channel", "routing_key"], "left_anti")
     return direct.unionByName(topic)

@@ -16,8 +16,17 @@ from tessera.plans.vector_jobs import message_extremes
 from tessera.sources.tables import read_table
 
 
+def _raw(spark, data_dir):
+    return read_table(spark, data_dir, "broker_messages")
+
+
 def _messages(spark, data_dir):
-    return R.distinct_messages(read_table(spark, data_dir, "broker_messages"))
+    return R.distinct_messages(_raw(spark, data_dir))
+
+
+def _keys(spark, data_dir):
+    """(channel, routing_key) of every logged row: a two-column scan, no deduplication."""
+    return _raw(spark, data_dir).select("channel", "routing_key")
 
 
 def _bindings(spark, data_dir):
@@ -56,7 +65,7 @@ def route_direct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages to subscribers with a wildcard pattern matching the key, times ignored."""
-    routed = R.route_topic(_messages(spark, data_dir), _bindings(spark, data_dir))
+    routed = R.route_topic(_messages(spark, data_dir), _bindings(spark, data_dir), keys=_keys(spark, data_dir))
     return routed.select("msg_id", "channel", "subscriber", "routing_key")
 
 
@@ -88,14 +97,15 @@ def direct_deliveries(spark: SparkSession, data_dir: str, channel: str = "direct
 
 def topic_deliveries(spark: SparkSession, data_dir: str, channel: str = "topic_logs") -> DataFrame:
     """Topic delivery of one channel's messages (null keys become 'anonymous.info') while bound."""
-    msgs = _on_channel(_messages(spark, data_dir), channel).withColumn(
-        "routing_key", F.coalesce("routing_key", F.lit(R.TOPIC_DEFAULT_KEY)))
-    return _deliveries(R.route_topic(msgs, _bindings(spark, data_dir)), spark, data_dir)
+    default = F.coalesce("routing_key", F.lit(R.TOPIC_DEFAULT_KEY))
+    msgs = _on_channel(_messages(spark, data_dir), channel).withColumn("routing_key", default)
+    keys = _on_channel(_keys(spark, data_dir), channel).withColumn("routing_key", default)
+    return _deliveries(R.route_topic(msgs, _bindings(spark, data_dir), keys), spark, data_dir)
 
 
 def _declared_deliveries(spark, data_dir) -> DataFrame:
     routed = R.route_by_kind(_messages(spark, data_dir), _bindings(spark, data_dir),
-                             _exchanges(spark, data_dir))
+                             _exchanges(spark, data_dir), keys=_keys(spark, data_dir))
     return R.within_subscription(routed, _spans(spark, data_dir))
 
 
@@ -113,8 +123,8 @@ def subscriber_delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def undelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Direct and topic messages that no binding of their channel matches."""
-    return R.undelivered(_messages(spark, data_dir), _bindings(spark, data_dir),
-                         _exchanges(spark, data_dir)).select("msg_id", "channel", "routing_key")
+    return R.undelivered(_messages(spark, data_dir), _bindings(spark, data_dir), _exchanges(spark, data_dir),
+                         keys=_keys(spark, data_dir)).select("msg_id", "channel", "routing_key")
 
 
 def subscriber_bound_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:

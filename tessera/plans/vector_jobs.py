@@ -24,8 +24,10 @@ def _points(spark, data_dir):
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per msg_id; redelivered copies are identical."""
-    return messages.dropDuplicates(["msg_id"])
+    """One row per msg_id; redelivered copies are identical (a hash distinct in batch)."""
+    if messages.isStreaming:
+        return messages.dropDuplicates(["msg_id"])
+    return messages.distinct()
 
 
 def _messages(spark, data_dir):

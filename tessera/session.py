@@ -65,16 +65,26 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def fits_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` has at most ``limit`` rows (reads at most limit + 1 of them)."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
+    """Broadcast ``df`` when a size check said it is small, else leave the join to a shuffle."""
+    return F.broadcast(df) if small else df
+
+
+def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, small: bool | None = None) -> DataFrame:
     """Broadcast ``df`` only when it has at most ``limit`` rows.
 
-    The side is counted first (it is meant for dimension-sized inputs such as bindings
-    or subscriptions). A larger side is returned unchanged, so Spark plans a shuffle join
-    and AQE can split skewed keys.
+    The side is counted first unless the caller already checked it (``small``); it is
+    meant for dimension-sized inputs such as bindings or subscriptions. A larger side is
+    returned unchanged, so Spark plans a shuffle join and AQE can split skewed keys.
     """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
+    if small is None:
+        small = fits_broadcast(df, limit)
+    return broadcast_if(df, small)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -25,8 +25,14 @@ RECORD_KEY = ["topic", "partition", "offset"]
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per record name; replayed copies are identical, so any copy will do."""
-    return records.dropDuplicates(RECORD_KEY)
+    """One row per record name; replayed copies are identical, so any copy will do.
+
+    In batch this is a hash distinct over the (already projected) columns, which needs no
+    sort; a stream deduplicates by the name in its state store.
+    """
+    if records.isStreaming:
+        return records.dropDuplicates(RECORD_KEY)
+    return records.distinct()
 
 
 def utf8_text(value: Column) -> Column:
@@ -47,7 +53,7 @@ def rejection_reason(value: Column) -> Column:
 
 def decode_records(records: DataFrame) -> DataFrame:
     """topic, partition, offset, ts, line: one row per distinct record, line null if unusable."""
-    return (distinct_records(records)
+    return (distinct_records(records.select(*RECORD_KEY, "timestamp", "value"))
             .select("topic", "partition", "offset",
                     F.col("timestamp").alias("ts"),
                     utf8_text(F.col("value")).alias("line")))
@@ -55,7 +61,8 @@ def decode_records(records: DataFrame) -> DataFrame:
 
 def valid_texts(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Distinct records whose value is usable text: topic, partition, offset, text."""
-    rows = distinct_records(records) if dedupe else records
+    rows = records.select(*RECORD_KEY, "value")
+    rows = distinct_records(rows) if dedupe else rows
     return (rows.select("topic", "partition", "offset",
                         utf8_text(F.col("value")).alias("text"))
             .where(F.col("text").isNotNull()))

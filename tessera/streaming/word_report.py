@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import words as W
-from tessera.sources.records import RECORD_KEY, utf8_text
+from tessera.sources.records import valid_texts
 from tessera.sources.snapshots import snapshot_writer
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -23,9 +23,7 @@ AVAILABLE_NOW = {"availableNow": True}
 
 def record_lines(records: DataFrame) -> DataFrame:
     """Distinct, decodable records as text (topic, partition, offset, text); works on streams."""
-    return (records.dropDuplicates(RECORD_KEY)
-            .select(*RECORD_KEY, utf8_text(F.col("value")).alias("text"))
-            .where(F.col("text").isNotNull()))
+    return valid_texts(records)
 
 
 def stream_word_counts(texts: DataFrame, text_col: str = "text") -> DataFrame:
