@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.topics import pattern_regex, topic_matches
-from tessera.session import bounded_broadcast, fits_broadcast
+from tessera.session import bounded_broadcast, fits_broadcast, materialize
 
 # The defaults the publishers fill in: a direct sender's severity, a topic sender's key
 # and the body of a message sent without text.
@@ -130,7 +130,7 @@ def key_routes(keys: DataFrame, bindings: DataFrame, small: bool | None = None)
     """
     distinct_keys = keys.select("channel", "routing_key").where(F.col("routing_key").isNotNull()).distinct()
     routes = key_pattern_matches(distinct_keys, bindings, small).select("channel", "routing_key", "subscriber")
-    return routes.distinct().checkpoint()
+    return materialize(routes.distinct())
 
 
 def route_topic(messages: DataFrame, bindings: DataFrame, keys: DataFrame | None = None,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numbers import (array_biggest, array_smallest, decode_vector,
                                        encode_vector, finite_or_null)
-from tessera.session import bounded_broadcast
+from tessera.session import bounded_broadcast, materialize
 
 POINT_KEY = ["vec_id", "idx"]
 
@@ -74,7 +74,8 @@ def assign_shards(points: DataFrame, shards: int = 2) -> DataFrame:
     small, else joined by a shuffle that AQE splits when one vector holds most rows.
     """
     pts = distinct_points(points)
-    sizes = bounded_broadcast(vector_sizes(pts))
+    # One row per vector, computed once: its size check and the join both read it.
+    sizes = bounded_broadcast(materialize(vector_sizes(pts)))
     return (pts.join(sizes, "vec_id")
             .select("vec_id", "idx", "value", shard_of(F.col("idx"), F.col("n"), shards).alias("shard")))
 
@@ -169,13 +170,17 @@ def running_extremes(rows: DataFrame, order: Sequence[str], smallest: str = "sma
     """Add running ``smallest`` and ``biggest`` over all earlier rows in ``order``.
 
     ``order`` must be unique. A window without a partition would move every row into one
-    task, so the rows are range-partitioned by ``order`` into buckets: the running values
-    are computed inside each bucket, then combined with the extremes of all earlier buckets
-    (one row per bucket, broadcast).
+    task, so the rows are range-partitioned by ``order`` into buckets (ties of a hot value
+    are split by the rest of the order): the running values are computed inside each
+    bucket, then combined with the extremes of all earlier buckets (one row per bucket,
+    broadcast).
     """
     spark = rows.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(n, *order).withColumn("_bucket", F.spark_partition_id())
+    # The bucket of a row comes from sampled range bounds; storing the bucketed rows once
+    # makes every later read (the in-bucket windows and the per-bucket totals) agree on
+    # them, even when a task is retried after an executor is lost.
+    ranged = materialize(rows.repartitionByRange(n, *order).withColumn("_bucket", F.spark_partition_id()))
     upto = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding,
                                                                       Window.currentRow)
     local = (ranged.withColumn("_lo", F.min(smallest).over(upto))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import routing as R
 from tessera.operators.tasks import with_costs, workload_by_day
+from tessera.operators.vectors import running_extremes
 from tessera.plans.vector_jobs import distinct_messages as distinct_vector_messages
 from tessera.plans.vector_jobs import message_extremes
 from tessera.sources.tables import read_table
@@ -142,6 +143,32 @@ def subscriber_vector_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("biggest").alias("biggest"))
 
 
+def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages published behind an earlier message: ts older than the newest ts of any
+    message with a smaller msg_id.
+
+    behind_us is how far behind, in microseconds. The newest-so-far time is a running
+    maximum in msg_id order, computed in range-partitioned buckets (see
+    ``tessera.operators.vectors.running_extremes``), so no task sees every message.
+    """
+    micros = F.unix_micros("ts")
+    rows = _messages(spark, data_dir).select("msg_id", "channel", "ts", micros.alias("smallest"),
+                                            micros.alias("biggest"))
+    running = running_extremes(rows, ["msg_id"])
+    return (running.where(F.col("biggest") > F.unix_micros("ts"))
+            .select("msg_id", "channel", "ts", F.timestamp_micros("biggest").alias("newest_before"),
+                    (F.col("biggest") - F.unix_micros("ts")).alias("behind_us")))
+
+
+def channel_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel and UTC hour: messages, distinct routing keys and body bytes published."""
+    hour = F.timestamp_micros(F.floor(F.unix_micros("ts") / F.lit(3_600_000_000)) * F.lit(3_600_000_000))
+    return (_messages(spark, data_dir).groupBy("channel", hour.alias("hour"))
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 F.count_distinct("routing_key").alias("distinct_keys"),
+                 F.coalesce(F.sum(F.octet_length("body")), F.lit(0)).cast("bigint").alias("body_bytes")))
+
+
 def task_costs(spark: SparkSession, data_dir: str, channel: str = "task_queue") -> DataFrame:
     """Each queued task with its simulated cost in seconds."""
     return with_costs(_on_channel(_messages(spark, data_dir), channel)).select("msg_id", "body", "cost_seconds")
@@ -295,3 +322,14 @@ GROUP BY subscriber"""
 MESSAGE_LOG_SQL = "SELECT msg_id, ts, channel, routing_key, body, redelivered FROM broker_messages"
 
 QUEUE_CONSUME_SQL = _MESSAGES_SQL + "SELECT msg_id, ts, routing_key, body FROM msg WHERE channel = 'task_queue'"
+
+LATE_MESSAGES_SQL = _MESSAGES_SQL + """,
+run AS (SELECT msg_id, channel, ts, max(ts) OVER (ORDER BY msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS newest
+        FROM msg)
+SELECT msg_id, channel, ts, newest AS newest_before, (epoch_us(newest) - epoch_us(ts))::BIGINT AS behind_us
+FROM run WHERE newest > ts"""
+
+CHANNEL_HOURLY_TRAFFIC_SQL = _MESSAGES_SQL + """
+SELECT channel, date_trunc('hour', ts) AS hour, count(*)::BIGINT AS messages,
+       count(DISTINCT routing_key)::BIGINT AS distinct_keys, coalesce(sum(octet_length(encode(body))), 0)::BIGINT AS body_bytes
+FROM msg GROUP BY channel, date_trunc('hour', ts)"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import heavy_hitters as hh
 from tessera.operators.routing import distinct_messages
+from tessera.operators.tasks import utc_day
 from tessera.operators import words as W
 from tessera.session import work_dir
 from tessera.sources.records import (as_kafka_records, decode_records, rejected_records,
@@ -79,6 +80,13 @@ def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.word_counts(_words(spark, data_dir))
 
 
+def daily_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each word per UTC day of the record timestamp (day, word, count)."""
+    texts = valid_texts(_records(spark, data_dir), extra=["timestamp"])
+    dated = texts.withColumn("day", utc_day(F.col("timestamp")))
+    return W.word_counts(W.words(dated, keep=["day"]), by=["day"]).select("day", "word", "count")
+
+
 def total_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tokens over all records."""
     return W.total_words(_words(spark, data_dir))
@@ -260,3 +268,15 @@ FROM numbered"""
 LINE_REPORT_SQL = WORDS_SQL + """,
 counts AS (SELECT word, count(*)::BIGINT AS "count" FROM words GROUP BY word)
 SELECT word, "count", (SELECT sum("count") FROM counts)::BIGINT AS total FROM counts"""
+
+DAILY_WORD_COUNTS_SQL = WORDS_SQL.replace(
+    'SELECT DISTINCT topic, "partition", "offset", value FROM line_records',
+    'SELECT DISTINCT topic, "partition", "offset", value, "timestamp" FROM line_records').replace(
+    'SELECT topic, "partition", "offset", try(decode(value)) AS text',
+    'SELECT topic, "partition", "offset", "timestamp", try(decode(value)) AS text').replace(
+    'SELECT topic, "partition", "offset", unnest(string_split(text, chr(10))) AS line',
+    'SELECT topic, "timestamp", unnest(string_split(text, chr(10))) AS line').replace(
+    'tok AS (SELECT topic, unnest(string_split(line, \' \')) AS token FROM lin)',
+    'tok AS (SELECT topic, "timestamp", unnest(string_split(line, \' \')) AS token FROM lin)').replace(
+    'words AS (SELECT topic, token,', 'words AS (SELECT topic, "timestamp", token,') + """
+SELECT ("timestamp" AT TIME ZONE 'UTC')::DATE AS day, word, count(*)::BIGINT AS "count" FROM words GROUP BY 1, 2"""

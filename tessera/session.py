@@ -65,6 +65,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    Used for small tables derived from large inputs (per-vector sizes, topic key routes):
+    their size check and every later use read the stored rows instead of recomputing them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fits_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
     """Whether ``df`` has at most ``limit`` rows (reads at most limit + 1 of them)."""
     return df.limit(limit + 1).count() <= limit

@@ -59,11 +59,15 @@ def decode_records(records: DataFrame) -> DataFrame:
                     utf8_text(F.col("value")).alias("line")))
 
 
-def valid_texts(records: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Distinct records whose value is usable text: topic, partition, offset, text."""
-    rows = records.select(*RECORD_KEY, "value")
+def valid_texts(records: DataFrame, dedupe: bool = True, extra: list[str] | None = None) -> DataFrame:
+    """Distinct records whose value is usable text: topic, partition, offset, text.
+
+    ``extra`` record columns (such as timestamp) are carried along.
+    """
+    extra = list(extra or [])
+    rows = records.select(*RECORD_KEY, *extra, "value")
     rows = distinct_records(rows) if dedupe else rows
-    return (rows.select("topic", "partition", "offset",
+    return (rows.select("topic", "partition", "offset", *extra,
                         utf8_text(F.col("value")).alias("text"))
             .where(F.col("text").isNotNull()))
 

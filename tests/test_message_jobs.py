@@ -27,6 +27,8 @@ ORACLES = [
     (M.task_costs, M.TASK_COSTS_SQL),
     (M.task_workload_by_day, M.TASK_WORKLOAD_BY_DAY_SQL),
     (M.subscriber_vector_extremes, M.SUBSCRIBER_VECTOR_EXTREMES_SQL),
+    (M.late_messages, M.LATE_MESSAGES_SQL),
+    (M.channel_hourly_traffic, M.CHANNEL_HOURLY_TRAFFIC_SQL),
 ]
 
 

@@ -28,6 +28,7 @@ ORACLES = [
     (T.line_publish, T.LINE_PUBLISH_SQL),
     (T.normalize_words, T.NORMALIZE_WORDS_SQL),
     (T.log_body_word_counts, T.LOG_BODY_WORD_COUNTS_SQL),
+    (T.daily_word_counts, T.DAILY_WORD_COUNTS_SQL),
 ]
 
 

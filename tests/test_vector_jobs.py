@@ -137,8 +137,12 @@ def test_running_extremes_match_single_window(spark):
     rnd = random.Random(7)
     rows = [(i, rnd.randrange(50), rnd.choice([None, rnd.uniform(-100, 100)]),) for i in range(500)]
     df = spark.createDataFrame(rows, "msg_id long, t long, v double").select(
-        "msg_id", "t", F.col("v").alias("smallest"), F.col("v").alias("biggest"))
-    got = {r.msg_id: (r.smallest, r.biggest) for r in V.running_extremes(df, ["t", "msg_id"], buckets=5).collect()}
+        "msg_id", "t", F.col("v").alias("smallest"), F.col("v").alias("biggest"),
+        F.concat(F.lit("tag"), F.col("msg_id")).alias("tag"))
+    result = V.running_extremes(df, ["t", "msg_id"], buckets=5)
+    got = {r.msg_id: (r.smallest, r.biggest) for r in result.collect()}
+    # Carrying extra columns must not change the buckets either branch sees.
+    assert result.where(F.col("tag") != F.concat(F.lit("tag"), F.col("msg_id"))).count() == 0
     lo = hi = None
     for msg_id, t, v in sorted(rows, key=lambda r: (r[1], r[0])):
         if v is not None:
