@@ -124,8 +124,38 @@ def points_to_arrays(points: DataFrame, chunk: int = 4096) -> DataFrame:
         F.flatten(F.transform("_parts", lambda p: p["_part"])), lambda e: e["value"]).alias("values"))
 
 
+def generate_vector(spark, end: int, begin: int = 0, center: int = 5, vec_id: int = 0,
+                    dtype: str = "float") -> DataFrame:
+    """Positions begin..end-1 of a generated vector, value = (idx - center) squared.
+
+    The square is cast to ``dtype`` (FLOAT like a C float, DOUBLE like a JavaScript number);
+    ``spark.range`` spreads the positions over the cluster for any length.
+    """
+    return spark.range(begin, end).select(
+        F.lit(vec_id).cast("bigint").alias("vec_id"), F.col("id").alias("idx"),
+        F.pow(F.col("id") - center, 2).cast(dtype).alias("value"))
+
+
 # ---------------------------------------------------------------- array form
 
+def sqrt_elements(values: Column, dtype: str = "double") -> Column:
+    """Element-wise square root of an array, each root cast to ``dtype``."""
+    return F.transform(values, lambda x: F.sqrt(x.cast("double")).cast(dtype))
+
+
+def array_range_extremes(vectors: DataFrame, begin: int, end: int, values: str = "values",
+                         keep: Sequence[str] = ("vec_id",)) -> DataFrame:
+    """Extremes of each array's elements at zero-based positions [begin, end)."""
+    part = F.slice(F.col(values), begin + 1, max(end - begin, 0))
+    return vectors.select(*keep, array_smallest(part).alias("smallest"), array_biggest(part).alias("biggest"))
+
+
+def extremes_reply(extremes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """A reply body 'biggest,smallest', the order a streaming consumer replies in."""
+    return extremes.select(*keep, encode_vector(F.array(F.col("biggest").cast("double"),
+                                                        F.col("smallest").cast("double"))).alias("body"))
+
+
 def arrays_to_points(vectors: DataFrame, values: str = "values") -> DataFrame:
     """One row per element: vec_id, zero-based idx, value; empty and null arrays vanish."""
     return vectors.select("vec_id", F.posexplode(values).alias("idx", "value")) \

@@ -21,6 +21,15 @@ from tessera.operators.words import metrics_from_counts
 from tessera.session import path_exists
 
 
+# How a report labels the monitored interval, day first: 09/01/27 15:49:21.
+LABEL_FORMAT = "dd/MM/yy HH:mm:ss"
+
+
+def interval_label(start, end):
+    """'<start> - <end>' in the report's label format."""
+    return F.concat_ws(" - ", F.date_format(start, LABEL_FORMAT), F.date_format(end, LABEL_FORMAT))
+
+
 def counts_path(report_dir: str, batch_id: int) -> str:
     return f"{report_dir}/counts/batch_id={batch_id}"
 
@@ -46,6 +55,7 @@ def snapshot_writer(report_dir: str, started_at: dt.datetime):
         metrics = metrics_from_counts(written)
         row = metrics.select(F.lit(started_at).cast("timestamp").alias("started_at"),
                              F.current_timestamp().alias("reported_at"), "*")
+        row = row.withColumn("interval", interval_label(F.col("started_at"), F.col("reported_at")))
         row.coalesce(1).write.mode("overwrite").parquet(metrics_path(report_dir, batch_id))
     return write
 
@@ -70,7 +80,7 @@ def read_report_metrics(spark: SparkSession, report_dir: str) -> DataFrame:
     """The metrics row of the latest complete snapshot."""
     batch_id = latest_complete_batch(spark, report_dir)
     schema = ("started_at timestamp, reported_at timestamp, total long, starts_s long, starts_p long, "
-              "starts_r long, len_6 long, len_8 long, len_11 long")
+              "starts_r long, len_6 long, len_8 long, len_11 long, interval string")
     if batch_id is None:
         return spark.createDataFrame([], schema)
     return spark.read.parquet(metrics_path(report_dir, batch_id))

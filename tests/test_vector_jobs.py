@@ -154,3 +154,15 @@ def test_running_extremes_match_single_window(spark):
 def test_decode_vector_column(spark):
     df = spark.createDataFrame([("1,2",)], "b string")
     assert df.select(decode_vector(F.col("b")).alias("v")).collect()[0].v == [1.0, 2.0]
+
+
+def test_generated_vector_and_array_forms(spark):
+    gen = V.generate_vector(spark, 10)
+    assert [r.value for r in gen.orderBy("idx").collect()] == [25, 16, 9, 4, 1, 0, 1, 4, 9, 16]
+    arrays = V.points_to_arrays(gen)
+    rooted = arrays.select("vec_id", V.sqrt_elements(F.col("values")).alias("values"))
+    assert rooted.collect()[0]["values"] == [5, 4, 3, 2, 1, 0, 1, 2, 3, 4]
+    part = V.array_range_extremes(_vectors(spark, [[1, 5, 14, 8]]), 1, 3).collect()[0]
+    assert (part.smallest, part.biggest) == (5, 14)
+    reply = V.extremes_reply(spark.createDataFrame([(1.0, 14.0)], "smallest double, biggest double"))
+    assert reply.collect()[0].body == "14.0,1.0"
