@@ -96,3 +96,51 @@ def test_many_batches_and_restart_equal_one_batch(spark, scratch):
     assert "ghost" not in {r.word for r in read_snapshot(spark, report).collect()}
     metrics = S.stream_word_metrics_report(spark, landing)
     assert tuple(metrics.first()) == (17, 4, 3, 3, 3, 1, 1)
+
+
+def _land_messages(folder, part, rows):
+    """Drop one file of made-up broker messages into a landing folder."""
+    schema = pa.schema([("msg_id", pa.int64()), ("ts", pa.timestamp("us", tz="UTC")), ("channel", pa.string()),
+                        ("routing_key", pa.string()), ("body", pa.string()), ("redelivered", pa.bool_())])
+    t = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    table = pa.Table.from_pylist([
+        {"msg_id": i, "ts": t + dt.timedelta(seconds=i), "channel": c, "routing_key": k, "body": b,
+         "redelivered": r} for i, c, k, b, r in rows], schema=schema)
+    pq.write_table(table, os.path.join(folder, f"broker_messages-{part}.parquet"))
+
+
+def _land_vectors(folder, part, rows):
+    """Drop one file of made-up vector messages into a landing folder."""
+    schema = pa.schema([("msg_id", pa.int64()), ("ts", pa.timestamp("us", tz="UTC")), ("channel", pa.string()),
+                        ("body", pa.string())])
+    t = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    table = pa.Table.from_pylist([{"msg_id": i, "ts": t + dt.timedelta(seconds=i), "channel": "vec_in", "body": b}
+                                  for i, b in rows], schema=schema)
+    pq.write_table(table, os.path.join(folder, f"vector_messages-{part}.parquet"))
+
+
+def test_queue_consumer_resumes_without_repeats(spark, scratch):
+    import tempfile
+    from tessera.session import work_dir
+    landing = tempfile.mkdtemp(prefix="landing-", dir=scratch)
+    out, cp = work_dir(spark, "queue"), work_dir(spark, "queue-cp")
+    waves = [[(1, "task_queue", "task_queue", "a.", False), (2, "logs", None, "x", False)],
+             [(1, "task_queue", "task_queue", "a.", True), (3, "task_queue", "task_queue", "b..", False)],
+             [(4, "task_queue", "task_queue", None, False)]]
+    for i, wave in enumerate(waves):
+        _land_messages(landing, i, wave)
+        got = S.queue_consume(spark, landing, out_dir=out, checkpoint=cp)
+    assert sorted(r.msg_id for r in got.collect()) == [1, 3, 4]
+
+
+def test_vector_stream_over_many_batches(spark, scratch):
+    import tempfile
+    from tessera.session import work_dir
+    landing = tempfile.mkdtemp(prefix="landing-", dir=scratch)
+    out, cp = work_dir(spark, "vex"), work_dir(spark, "vex-cp")
+    waves = [[(1, "1,5,14,8")], [(2, "3,x,2"), (1, "1,5,14,8")], [(3, "-2,20"), (4, None)]]
+    expected = [(1, 14, 1), (1, 14, 2), (-2, 20, 3)]
+    for i, wave in enumerate(waves):
+        _land_vectors(landing, i, wave)
+        got = S.streaming_vector_extremes(spark, landing, out_dir=out, checkpoint=cp).first()
+        assert (got.smallest, got.biggest, got.messages) == expected[i]
