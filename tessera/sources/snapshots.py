@@ -21,6 +21,9 @@ from tessera.operators.words import metrics_from_counts
 from tessera.session import path_exists
 
 
+METRICS_SCHEMA = ("total long, starts_s long, starts_p long, starts_r long, "
+                  "len_6 long, len_8 long, len_11 long")
+
 # How a report labels the monitored interval, day first: 09/01/27 15:49:21.
 LABEL_FORMAT = "dd/MM/yy HH:mm:ss"
 
@@ -49,12 +52,14 @@ def snapshot_writer(report_dir: str, started_at: dt.datetime):
             return
         target = counts_path(report_dir, batch_id)
         batch.select("word", "count").write.mode("overwrite").parquet(target)
-        written = spark.read.parquet(target)
-        if written.isEmpty():
+        # One small job: the metrics of the stored counts (every count is at least 1, so a
+        # zero total means an empty batch, which gets no report).
+        values = metrics_from_counts(spark.read.parquet(target)).first().asDict()
+        if values["total"] == 0:
             return
-        metrics = metrics_from_counts(written)
-        row = metrics.select(F.lit(started_at).cast("timestamp").alias("started_at"),
-                             F.current_timestamp().alias("reported_at"), "*")
+        row = spark.createDataFrame([values], METRICS_SCHEMA).select(
+            F.lit(started_at).cast("timestamp").alias("started_at"),
+            F.current_timestamp().alias("reported_at"), "*")
         row = row.withColumn("interval", interval_label(F.col("started_at"), F.col("reported_at")))
         row.coalesce(1).write.mode("overwrite").parquet(metrics_path(report_dir, batch_id))
     return write
