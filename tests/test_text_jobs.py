@@ -99,6 +99,7 @@ def test_lowercasing_matches_python_on_all_tokens(spark, data_dir):
 
 def test_utf8_validation_rejects_malformed_bytes(spark):
     from tessera.sources.records import rejection_reason
+    # Made-up byte strings; several are deliberately malformed UTF-8.
     samples = [b"ok", b"", b" ", b"\xc0\xaf", b"\xed\xa0\x80", b"\xe2\x82", b"\xf4\x90\x80\x80",
                b"\xff", "ação".encode(), "é".encode(), None]
     df = spark.createDataFrame([(bytearray(s) if s is not None else None,) for s in samples],

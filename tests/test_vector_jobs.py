@@ -94,6 +94,7 @@ def test_shard_formula_is_contiguous(spark, n, k):
 
 
 def test_messages_decode(spark):
+    # Made-up message bodies, some with deliberately malformed items.
     bodies = ["1,5,14,8", "3,x,2", "-2,20", "1,,x, 2 ,1e3", "", "5,", "0x10,1d,NaN,Infinity,-Infinity,1e400",
               "١,+.5,5.,\t7\n", None]
     df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "msg_id long, body string")
