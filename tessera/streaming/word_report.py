@@ -74,3 +74,31 @@ def start_word_metrics_report(records: DataFrame, report_dir: str, checkpoint: s
             .foreachBatch(metrics_writer(report_dir, started_at))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or AVAILABLE_NOW)).start())
+
+
+def changes_writer(changes_dir: str):
+    """A ``foreachBatch`` function storing only the words whose count changed in a batch."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.select("word", "count", F.lit(batch_id).cast("bigint").alias("batch_id"))
+         .write.mode("overwrite").parquet(f"{changes_dir}/batch_id={batch_id}"))
+    return write
+
+
+def start_word_count_changes(records: DataFrame, changes_dir: str, checkpoint: str,
+                             trigger: dict | None = None) -> StreamingQuery:
+    """Update-mode word counts: each batch stores only the words it changed.
+
+    For vocabularies too large to rewrite after every batch; the current counts are the
+    newest change of each word (see ``read_latest_counts``).
+    """
+    counts = stream_word_counts(record_lines(records))
+    return (counts.writeStream.outputMode("update")
+            .foreachBatch(changes_writer(changes_dir))
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or AVAILABLE_NOW)).start())
+
+
+def read_latest_counts(spark, changes_dir: str) -> DataFrame:
+    """word, count: the newest stored change of every word."""
+    changes = spark.read.schema("word string, count long, batch_id long").parquet(changes_dir)
+    return changes.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))

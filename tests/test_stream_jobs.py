@@ -144,3 +144,35 @@ def test_vector_stream_over_many_batches(spark, scratch):
         _land_vectors(landing, i, wave)
         got = S.streaming_vector_extremes(spark, landing, out_dir=out, checkpoint=cp).first()
         assert (got.smallest, got.biggest, got.messages) == expected[i]
+
+
+def test_update_mode_changes_equal_batch(spark, data_dir):
+    from tessera.session import work_dir
+    from tessera.sources.records import RECORD_SCHEMA
+    from tessera.sources.tables import stream_table
+    from tessera.streaming import word_report as WR
+    changes, cp = work_dir(spark, "changes"), work_dir(spark, "changes-cp")
+    WR.start_word_count_changes(stream_table(spark, data_dir, "line_records", RECORD_SCHEMA), changes, cp) \
+        .awaitTermination()
+    assert_same_rows(WR.read_latest_counts(spark, changes).collect(), T.word_counts(spark, data_dir).collect())
+
+
+def test_seeded_stream_extremes_and_console(spark, scratch):
+    import tempfile
+    from tessera.session import work_dir
+    from tessera.sources.console import preview
+    from tessera.sources.tables import stream_table
+    from tessera.streaming.extremes import stream_extremes
+    landing = tempfile.mkdtemp(prefix="landing-", dir=scratch)
+    _land_vectors(landing, 0, [(1, "1,5,14,8"), (2, "3,x,2")])
+    stream = stream_table(spark, landing, "vector_messages", S.VECTOR_MESSAGE_SCHEMA)
+    query = preview(stream_extremes(stream, seed=(0.0, 0.0)), "complete", rows=5,
+                    checkpoint=work_dir(spark, "console-cp"), trigger={"availableNow": True})
+    query.awaitTermination()
+    assert query.exception() is None
+    sink = (stream_extremes(stream_table(spark, landing, "vector_messages", S.VECTOR_MESSAGE_SCHEMA), seed=(0.0, 0.0))
+            .writeStream.format("memory").queryName("seeded_extremes_check").outputMode("complete")
+            .trigger(availableNow=True).start())
+    sink.awaitTermination()
+    row = spark.sql("SELECT * FROM seeded_extremes_check").first()
+    assert (row.smallest, row.biggest, row.messages) == (0.0, 14.0, 2)
