@@ -61,6 +61,20 @@ def rpc_duplicate_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.duplicate_replies(_requests(spark, data_dir), _replies(spark, data_dir))
 
 
+def rpc_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests sent more than once: attempts, first and last send time, and whether any
+    reply on their own queue arrived (retries of answered requests waste work)."""
+    requests = _requests(spark, data_dir)
+    retried = (requests.groupBy(*P.NAME)
+               .agg(F.count(F.lit(1)).alias("attempts"), F.min("ts").alias("first_ts"),
+                    F.max("ts").alias("last_ts"))
+               .where(F.col("attempts") > 1))
+    answered = _replies(spark, data_dir).select(*P.NAME).distinct().withColumn("answered", F.lit(True))
+    return (retried.join(answered, P.NAME, "left")
+            .select(*P.NAME, "attempts", "first_ts", "last_ts",
+                    F.coalesce("answered", F.lit(False)).alias("answered")))
+
+
 # Reference SQL (DuckDB) for the request/reply jobs, used by the tests.
 _REQ_SQL = """
 WITH req AS (SELECT correlation_id, reply_to, min(ts) AS first_ts, count(*)::BIGINT AS attempts
@@ -101,3 +115,9 @@ SELECT q.correlation_id, q.reply_to, count(*)::BIGINT AS replies, min(r.ts) AS f
        max(r.ts) AS last_reply_ts
 FROM req q JOIN rpc_replies r USING (correlation_id, reply_to)
 GROUP BY q.correlation_id, q.reply_to HAVING count(*) >= 2"""
+
+RPC_RETRY_REPORT_SQL = """
+SELECT q.correlation_id, q.reply_to, count(*)::BIGINT AS attempts, min(q.ts) AS first_ts, max(q.ts) AS last_ts,
+       EXISTS (SELECT 1 FROM rpc_replies r WHERE r.correlation_id = q.correlation_id AND r.reply_to = q.reply_to)
+         AS answered
+FROM rpc_requests q GROUP BY q.correlation_id, q.reply_to HAVING count(*) > 1"""

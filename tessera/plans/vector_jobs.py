@@ -139,6 +139,15 @@ def vector_extremes_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("biggest").alias("biggest"))
 
 
+def vector_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel and message length (items): messages, and those with items that are
+    not numbers, to spot senders that cut or garble vectors."""
+    report = V.item_report(_messages(spark, data_dir), keep=("msg_id", "channel"))
+    return (report.groupBy("channel", "items")
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 F.count(F.when(F.col("bad_items") > 0, F.lit(1))).alias("with_bad_items")))
+
+
 def running_extremes_per_message(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each message in (ts, msg_id) order, the extremes of everything received so far."""
     per_message = message_extremes(_messages(spark, data_dir)).select("msg_id", "ts", "smallest", "biggest")
@@ -259,3 +268,8 @@ FROM pts WHERE idx >= 0 AND idx < 5000 GROUP BY vec_id"""
 
 VECTOR_POINTS_TO_ARRAYS_SQL = _POINTS_SQL + """
 SELECT vec_id, list(value ORDER BY idx) AS "values" FROM pts GROUP BY vec_id"""
+
+VECTOR_LENGTH_HISTOGRAM_SQL = _DECODED_SQL + """
+SELECT channel, items, count(*)::BIGINT AS messages,
+       count(*) FILTER (WHERE len(list_filter(v, lambda x: x IS NULL)) > 0)::BIGINT AS with_bad_items
+FROM ext WHERE body IS NOT NULL GROUP BY channel, items"""

@@ -17,6 +17,7 @@ ORACLES = [
     (J.rpc_round_trip_latency, J.RPC_ROUND_TRIP_LATENCY_SQL),
     (J.rpc_orphan_replies, J.RPC_ORPHAN_REPLIES_SQL),
     (J.rpc_duplicate_replies, J.RPC_DUPLICATE_REPLIES_SQL),
+    (J.rpc_retry_report, J.RPC_RETRY_REPORT_SQL),
 ]
 
 

@@ -29,6 +29,7 @@ ORACLES = [
     (J.vector_extremes_by_channel, J.VECTOR_EXTREMES_BY_CHANNEL_SQL),
     (J.running_extremes_per_message, J.RUNNING_EXTREMES_PER_MESSAGE_SQL),
     (J.zero_seeded_running_extremes, J.ZERO_SEEDED_RUNNING_EXTREMES_SQL),
+    (J.vector_length_histogram, J.VECTOR_LENGTH_HISTOGRAM_SQL),
 ]
 
 
