@@ -130,3 +130,37 @@ def test_topic_routing_agrees_with_word_matcher(spark, data_dir):
     want = {(b.subscriber, b.binding_key, k.routing_key) for b in binds for k in keys
             if b.channel == k.channel and match(b.binding_key, k.routing_key)}
     assert got == want
+
+
+def _word_match(pattern, key):
+    pw, kw = (pattern.split(".") if pattern else []), (key.split(".") if key else [])
+
+    def m(i, j):
+        if i == len(pw):
+            return j == len(kw)
+        if pw[i] == "#":
+            return any(m(i + 1, jj) for jj in range(j, len(kw) + 1))
+        return j < len(kw) and pw[i] in ("*", kw[j]) and m(i + 1, j + 1)
+    return m(0, 0)
+
+
+def test_topic_patterns_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from tessera.functions.topics import pattern_regex, topic_matches
+
+    pattern_words = st.sampled_from(["a", "b", "*", "#", "", "##", "a$", "(b)"])
+    key_words = st.sampled_from(["a", "b", "", "c", "a$", "(b)", "*"])
+    patterns = st.lists(pattern_words, max_size=4).map(".".join)
+    keys = st.lists(key_words, max_size=5).map(".".join)
+    cases = []
+
+    @settings(max_examples=300, deadline=None)
+    @given(patterns, keys)
+    def collect(p, k):
+        cases.append((p, k))
+    collect()
+    df = spark.createDataFrame(cases, "p string, k string")
+    got = df.select("p", "k", topic_matches(F.col("k"), pattern_regex(F.col("p"))).alias("m")).collect()
+    assert [(r.p, r.k) for r in got if r.m != _word_match(r.p, r.k)] == []
