@@ -24,6 +24,25 @@ RECOMMENDED_CONF = {
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
+def cluster_conf(total_cores: int, input_bytes: int | None = None) -> dict[str, str]:
+    """Partition settings for a cluster run over ``input_bytes`` of input.
+
+    Scans split files into 128 MB pieces. Shuffles start with about one partition per GB of
+    input (at least three per core, at most 100,000) and AQE merges them toward 128 MB, so
+    a partition fits in executor memory without spilling at any size; a partition five
+    times the median is split by the skew-join rule.
+    """
+    per_gb = (input_bytes or 0) // (1 << 30)
+    partitions = max(3 * total_cores, min(per_gb, 100_000))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": "128m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "tessera",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
