@@ -21,13 +21,18 @@ def _replies(spark, data_dir):
 def rpc_fibonacci_answers(spark: SparkSession, data_dir: str, reply_log: str | None = None) -> DataFrame:
     """Answer every request with fib(n) and emit the answers to the requesters' reply queues.
 
-    The answers are appended to a reply log (reply queue, correlation id and the result as
-    text) and returned with the request they answer.
+    The answers are stored once; the reply messages (reply queue as channel, correlation
+    id, the result as text) are appended from them to a reply log, range-partitioned by
+    queue so a requester's reader skips other queues' files. Reply queues grow with the
+    number of requesters, so they are not folder partitions. Returns the stored answers.
     """
-    answers = P.answer_requests(_requests(spark, data_dir))
     target = reply_log or work_dir(spark, "rpc-answers")
-    answers.write.mode("append").parquet(target)
-    return spark.read.parquet(target).select("correlation_id", "reply_to", "body", "n", "result")
+    P.answer_requests(_requests(spark, data_dir)).write.mode("overwrite").parquet(f"{target}/answers")
+    answers = spark.read.parquet(f"{target}/answers")
+    replies = reply_messages(answers)
+    (replies.repartitionByRange("channel").sortWithinPartitions("channel", "correlation_id")
+     .write.mode("append").parquet(f"{target}/replies"))
+    return answers.select("correlation_id", "reply_to", "body", "n", "result")
 
 
 def reply_messages(answers: DataFrame) -> DataFrame:

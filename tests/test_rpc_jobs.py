@@ -60,3 +60,13 @@ def test_correlation_and_pending(spark):
 def test_leading_integer_column(spark):
     df = spark.createDataFrame([(" -7y",)], "b string")
     assert df.select(leading_integer(F.col("b")).alias("n")).collect()[0].n == -7
+
+
+def test_answers_are_emitted_to_reply_queues(spark, data_dir):
+    from tessera.session import work_dir
+    target = work_dir(spark, "replies-check")
+    answers = J.rpc_fibonacci_answers(spark, data_dir, reply_log=target)
+    replies = spark.read.parquet(f"{target}/replies")
+    want = answers.select(F.col("reply_to").alias("channel"), "correlation_id",
+                          F.col("result").cast("string").alias("body"))
+    assert_same_rows(replies.select("channel", "correlation_id", "body").collect(), want.collect())
