@@ -7,11 +7,12 @@ from pyspark.sql.types import StructType
 
 
 def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    """The files of one table: ``<name>.parquet`` and any landed parts ``<name>-*.parquet``."""
+    return f"{data_dir.rstrip('/')}/{{{name}.parquet,{name}-*.parquet}}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch read of ``<data_dir>/<name>.parquet``."""
+    """Batch read of a table's files in ``data_dir`` (the same files a stream of it reads)."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -176,3 +176,28 @@ def test_seeded_stream_extremes_and_console(spark, scratch):
     sink.awaitTermination()
     row = spark.sql("SELECT * FROM seeded_extremes_check").first()
     assert (row.smallest, row.biggest, row.messages) == (0.0, 14.0, 2)
+
+
+def test_delivery_stream_resumes_across_waves(spark, scratch, data_dir):
+    import shutil
+    import tempfile
+    from tessera.session import work_dir
+    landing = tempfile.mkdtemp(prefix="landing-", dir=scratch)
+    for name in ("bindings", "subscriptions"):
+        shutil.copy(os.path.join(data_dir, f"{name}.parquet"), landing)
+    out, cp = work_dir(spark, "fanout"), work_dir(spark, "fanout-cp")
+    ts = [(m.msg_id, m.ts) for m in spark.read.parquet(os.path.join(data_dir, "broker_messages.parquet"))
+          .where("channel = 'logs'").orderBy("msg_id").limit(6).collect()]
+    waves = [[(i, "logs", "", f"made-up body {i}", False) for i, _ in ts[:3]],
+             [(i, "logs", "", f"made-up body {i}", False) for i, _ in ts[2:]]]
+    for n, wave in enumerate(waves):
+        schema = pa.schema([("msg_id", pa.int64()), ("ts", pa.timestamp("us", tz="UTC")), ("channel", pa.string()),
+                            ("routing_key", pa.string()), ("body", pa.string()), ("redelivered", pa.bool_())])
+        stamp = dict(ts)
+        rows = [{"msg_id": i, "ts": stamp[i], "channel": c, "routing_key": k, "body": b, "redelivered": r}
+                for i, c, k, b, r in wave]
+        pq.write_table(pa.Table.from_pylist(rows, schema=schema), os.path.join(landing, f"broker_messages-{n}.parquet"))
+        got = S.fanout_log_delivery(spark, landing, out_dir=out, checkpoint=cp)
+    want = M.fanout_deliveries(spark, landing)
+    assert_same_rows(got.collect(), want.collect())
+    assert got.count() == got.select("msg_id", "subscriber").distinct().count()
