@@ -68,9 +68,10 @@ def word_report_snapshot_read(spark: SparkSession, data_dir: str, report_dir: st
 
 def stream_word_metrics_report(spark: SparkSession, data_dir: str, report_dir: str | None = None,
                                checkpoint: str | None = None) -> DataFrame:
-    """The cumulative word metrics, from the labelled row of the last batch."""
+    """The cumulative word metrics, from the labelled row of the last batch (restarts)."""
     report, cp = _folders(spark, "word-metrics", report_dir, checkpoint)
-    _finish(WR.start_word_metrics_report(_records(spark, data_dir), report, cp))
+    for _ in range(2):
+        _finish(WR.start_word_metrics_report(_records(spark, data_dir), report, cp))
     empty = spark.createDataFrame([(0,) * 7], ", ".join(f"{c} long" for c in W.METRIC_COLUMNS))
     if not path_exists(spark, report):
         return empty
@@ -109,10 +110,11 @@ def console_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> DataF
 
 def streaming_vector_extremes(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                               checkpoint: str | None = None) -> DataFrame:
-    """Smallest and biggest number of all vector messages, kept as streaming state."""
+    """Smallest and biggest number of all vector messages, kept as streaming state (restarts)."""
     out, cp = _folders(spark, "vector-extremes", out_dir, checkpoint)
-    messages = stream_table(spark, data_dir, "vector_messages", VECTOR_MESSAGE_SCHEMA)
-    _finish(start_stream_extremes(messages, out, cp))
+    for _ in range(2):
+        messages = stream_table(spark, data_dir, "vector_messages", VECTOR_MESSAGE_SCHEMA)
+        _finish(start_stream_extremes(messages, out, cp))
     if not path_exists(spark, out):
         return spark.createDataFrame([(None, None, 0)], "smallest double, biggest double, messages long")
     published = spark.read.parquet(out)

@@ -52,7 +52,7 @@ def line_publish(spark: SparkSession, data_dir: str, target_topic: str = "words-
     """Each valid line as an unkeyed UTF-8 record for ``target_topic``.
 
     The records are appended to a durable record log (one folder per topic) and read back;
-    ``tessera.sources.kafka.publish_records`` sends the same rows to a Kafka broker.
+    ``tessera.sources.kafka.publish_lines`` sends the same rows to a Kafka broker.
     """
     texts = valid_texts(_records(spark, data_dir))
     records = as_kafka_records(texts, target_topic, line_col="text")

@@ -22,8 +22,19 @@ def kafka_records(spark: SparkSession, servers: str, topic: str, starting_offset
     return reader.load()
 
 
-def publish_records(lines: DataFrame, servers: str, topic: str, checkpoint: str | None = None,
-                    line_col: str = "line") -> StreamingQuery | None:
+def kafka_lines(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest",
+                **options: str) -> DataFrame:
+    """A stream of text lines (``line``) from a topic's record values.
+
+    The value is cast, never decoded strictly, so one malformed record cannot stop the
+    stream; use ``tessera.sources.records.valid_texts`` on the records to quarantine those.
+    """
+    records = kafka_records(spark, servers, topic, starting_offsets, **options)
+    return records.selectExpr("CAST(value AS STRING) AS line")
+
+
+def publish_lines(lines: DataFrame, servers: str, topic: str, checkpoint: str | None = None,
+                  line_col: str = "line") -> StreamingQuery | None:
     """Send each line as an unkeyed UTF-8 record to ``topic`` (batch or stream)."""
     records = as_kafka_records(lines, topic, line_col).drop("topic")
     if records.isStreaming:
