@@ -26,14 +26,18 @@ DEFAULT_BODY = "Hello World!"
 MESSAGE_COLUMNS = ["msg_id", "ts", "channel", "routing_key", "body"]
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per msg_id.
+def distinct_messages(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per msg_id, with ``columns`` (default: all) besides msg_id.
 
     A redelivered copy carries the original's content. Should two rows share an id with
     different content, the batch form keeps a fixed one: the original rather than a
     redelivery, then the earliest publish time, then the smallest content. A stream keeps
-    the first copy that arrives, as a consumer that has seen the id would.
+    the first copy that arrives, as a consumer that has seen the id would. Naming only the
+    columns a job needs keeps wide bodies out of the shuffle and sort.
     """
+    if columns is not None:
+        keep = [c for c in ("redelivered", "ts") if c in messages.columns and c not in columns]
+        messages = messages.select("msg_id", *keep, *[c for c in columns if c != "msg_id"])
     if messages.isStreaming:
         return messages.dropDuplicates(["msg_id"])
     preferred = [c for c in ("redelivered", "ts") if c in messages.columns]
@@ -230,7 +234,8 @@ def route_by_kind(messages: DataFrame, bindings: DataFrame, exchanges: DataFrame
     """Route every message by its channel's declared kind (fanout, direct or topic).
 
     Null keys take the direct and topic defaults first; queue channels and channels that
-    were never declared are not routed. Returns the message columns plus ``subscriber``.
+    were never declared are not routed. Returns the message columns (those of
+    msg_id, ts, channel, routing_key, body that ``messages`` has) plus ``subscriber``.
     ``keys`` optionally supplies (channel, routing_key) rows of the same messages from a
     cheaper source than ``messages`` for matching topic patterns.
     """
@@ -242,7 +247,7 @@ def route_by_kind(messages: DataFrame, bindings: DataFrame, exchanges: DataFrame
     direct = route_direct(typed.where(F.col("kind") == "direct"), bindings, small_bindings)
     topic = route_topic(typed.where(F.col("kind") == "topic"), bindings,
                         topic_keys.where(F.col("kind") == "topic"), small_bindings)
-    cols = MESSAGE_COLUMNS + ["subscriber"]
+    cols = [c for c in MESSAGE_COLUMNS if c in messages.columns] + ["subscriber"]
     return fanout.select(*cols).unionByName(direct.select(*cols)).unionByName(topic.select(*cols))
 
 

@@ -21,8 +21,11 @@ def _raw(spark, data_dir):
     return read_table(spark, data_dir, "broker_messages")
 
 
-def _messages(spark, data_dir):
-    return R.distinct_messages(_raw(spark, data_dir))
+def _messages(spark, data_dir, columns: list[str] | None = None):
+    return R.distinct_messages(_raw(spark, data_dir), columns)
+
+
+_ROUTING_COLUMNS = ["ts", "channel", "routing_key"]
 
 
 def _keys(spark, data_dir):
@@ -66,13 +69,14 @@ def route_direct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages to subscribers with a wildcard pattern matching the key, times ignored."""
-    routed = R.route_topic(_messages(spark, data_dir), _bindings(spark, data_dir), keys=_keys(spark, data_dir))
+    routed = R.route_topic(_messages(spark, data_dir, _ROUTING_COLUMNS), _bindings(spark, data_dir),
+                           keys=_keys(spark, data_dir))
     return routed.select("msg_id", "channel", "subscriber", "routing_key")
 
 
 def topic_pattern_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each binding pattern with the distinct keys of its channel that it matches."""
-    keys = (_messages(spark, data_dir).where(F.col("routing_key").isNotNull())
+    keys = (_messages(spark, data_dir, ["channel", "routing_key"]).where(F.col("routing_key").isNotNull())
             .groupBy("channel", "routing_key").agg(F.count(F.lit(1)).alias("messages")))
     matched = R.key_pattern_matches(keys, _bindings(spark, data_dir))
     return matched.select("subscriber", "channel", "binding_key", "routing_key", "messages")
@@ -105,7 +109,7 @@ def topic_deliveries(spark: SparkSession, data_dir: str, channel: str = "topic_l
 
 
 def _declared_deliveries(spark, data_dir) -> DataFrame:
-    routed = R.route_by_kind(_messages(spark, data_dir), _bindings(spark, data_dir),
+    routed = R.route_by_kind(_messages(spark, data_dir, _ROUTING_COLUMNS), _bindings(spark, data_dir),
                              _exchanges(spark, data_dir), keys=_keys(spark, data_dir))
     return R.within_subscription(routed, _spans(spark, data_dir))
 
@@ -124,13 +128,14 @@ def subscriber_delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def undelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Direct and topic messages that no binding of their channel matches."""
-    return R.undelivered(_messages(spark, data_dir), _bindings(spark, data_dir), _exchanges(spark, data_dir),
+    return R.undelivered(_messages(spark, data_dir, _ROUTING_COLUMNS), _bindings(spark, data_dir),
+                         _exchanges(spark, data_dir),
                          keys=_keys(spark, data_dir)).select("msg_id", "channel", "routing_key")
 
 
 def subscriber_bound_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages each subscriber's queue was bound for, and its number of spans."""
-    return R.bound_message_counts(_messages(spark, data_dir), _spans(spark, data_dir))
+    return R.bound_message_counts(_messages(spark, data_dir, ["ts"]), _spans(spark, data_dir))
 
 
 def subscriber_vector_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +157,7 @@ def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     ``tessera.operators.vectors.running_extremes``), so no task sees every message.
     """
     micros = F.unix_micros("ts")
-    rows = _messages(spark, data_dir).select("msg_id", "channel", "ts", micros.alias("smallest"),
+    rows = _messages(spark, data_dir, ["ts", "channel"]).select("msg_id", "channel", "ts", micros.alias("smallest"),
                                             micros.alias("biggest"))
     running = running_extremes(rows, ["msg_id"])
     return (running.where(F.col("biggest") > F.unix_micros("ts"))
