@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tessera.operators import words as W
-from tessera.session import bounded_broadcast, path_exists, work_dir
+from tessera.session import path_exists, work_dir
 from tessera.sources.console import preview
 from tessera.sources.message_log import MESSAGE_SCHEMA, append_messages, read_messages
 from tessera.sources.records import RECORD_SCHEMA
@@ -124,15 +124,18 @@ def streaming_vector_extremes(spark: SparkSession, data_dir: str, out_dir: str |
 
 # ---------------------------------------------------------------- messages
 
+DELIVERY_SCHEMA = "msg_id bigint, subscriber string, ts timestamp, routing_key string, body string"
+
+
 def _delivery_job(spark, data_dir, mode, channel, out_dir, checkpoint) -> DataFrame:
     out, cp = _folders(spark, f"{mode}-deliveries", out_dir, checkpoint)
-    bindings = bounded_broadcast(read_table(spark, data_dir, "bindings"))
+    bindings = read_table(spark, data_dir, "bindings")
     spans = read_table(spark, data_dir, "subscriptions")
     for _ in range(2):
-        deliveries = D.stream_deliveries(_broker(spark, data_dir), bindings, spans, mode, channel)
-        _finish(D.append_stream(deliveries, out, cp))
-    return spark.read.schema("msg_id bigint, subscriber string, ts timestamp, routing_key string, body string") \
-        .parquet(out).select(*D.DELIVERY_COLUMNS)
+        _finish(D.start_deliveries(_broker(spark, data_dir), bindings, spans, mode, channel, out, cp))
+    if not path_exists(spark, out):
+        return spark.createDataFrame([], DELIVERY_SCHEMA)
+    return spark.read.schema(DELIVERY_SCHEMA).parquet(out).select(*D.DELIVERY_COLUMNS)
 
 
 def fanout_log_delivery(spark: SparkSession, data_dir: str, channel: str = "logs",
