@@ -201,3 +201,17 @@ def test_delivery_stream_resumes_across_waves(spark, scratch, data_dir):
     want = M.fanout_deliveries(spark, landing)
     assert_same_rows(got.collect(), want.collect())
     assert got.count() == got.select("msg_id", "subscriber").distinct().count()
+
+
+def test_stream_static_deliveries_equal_batch(spark, data_dir):
+    from tessera.sources.message_log import MESSAGE_SCHEMA
+    from tessera.sources.tables import read_table, stream_table
+    from tessera.streaming import delivery as D
+    stream = stream_table(spark, data_dir, "broker_messages", MESSAGE_SCHEMA)
+    routed = D.stream_deliveries(stream, read_table(spark, data_dir, "bindings"),
+                                 read_table(spark, data_dir, "subscriptions"), "topic", "topic_logs")
+    query = (routed.writeStream.format("memory").queryName("topic_deliveries_check").outputMode("append")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert_same_rows(spark.sql("SELECT * FROM topic_deliveries_check").collect(),
+                     M.topic_deliveries(spark, data_dir).collect())
