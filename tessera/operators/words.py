@@ -85,9 +85,12 @@ def total_words(word_rows: DataFrame) -> DataFrame:
 
 
 def initial_counts(word_rows: DataFrame, initials: Sequence[str] = DEFAULT_INITIALS) -> DataFrame:
-    """One row per initial, zeros included: initial, occurrences."""
+    """One row per initial, zeros included: initial, occurrences.
+
+    Words are lowercase, so initials are compared lowercased too ('S' counts words with s).
+    """
     sums = word_rows.agg(*[
-        F.coalesce(F.sum(F.when(F.col("word").startswith(c), 1).otherwise(0)), F.lit(0))
+        F.coalesce(F.sum(F.when(F.col("word").startswith(c.lower()), 1).otherwise(0)), F.lit(0))
         .cast("bigint").alias(f"c{i}") for i, c in enumerate(initials)])
     pairs = [F.struct(F.lit(c).alias("initial"), F.col(f"c{i}").alias("occurrences"))
              for i, c in enumerate(initials)]

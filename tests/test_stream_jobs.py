@@ -215,3 +215,24 @@ def test_stream_static_deliveries_equal_batch(spark, data_dir):
     query.awaitTermination()
     assert_same_rows(spark.sql("SELECT * FROM topic_deliveries_check").collect(),
                      M.topic_deliveries(spark, data_dir).collect())
+
+
+def test_one_file_per_batch_equals_one_batch(spark, scratch):
+    import tempfile
+    from tessera.session import work_dir
+    from tessera.sources.records import RECORD_SCHEMA
+    from tessera.sources.snapshots import latest_complete_batch
+    from tessera.sources.tables import stream_table
+    from tessera.streaming import word_report as WR
+    landing = tempfile.mkdtemp(prefix="landing-", dir=scratch)
+    # Made-up records spread over three files, one of them replaying an earlier record.
+    _land(landing, "line_records", 0, [(1, b"a b"), (2, b"B  c")])
+    _land(landing, "line_records", 1, [(2, b"B  c"), (3, b"a.")])
+    _land(landing, "line_records", 2, [(4, "Ωμέγα ΟΔΟΣ".encode())])
+    report, cp = work_dir(spark, "multi"), work_dir(spark, "multi-cp")
+    query = WR.start_word_count_report(stream_table(spark, landing, "line_records", RECORD_SCHEMA,
+                                                    max_files_per_trigger=1), report, cp)
+    query.awaitTermination()
+    assert latest_complete_batch(spark, report) == 2
+    got = {r.word: r["count"] for r in read_snapshot(spark, report).collect()}
+    assert got == {"a": 2, "b": 2, "": 1, "c": 1, "ωμέγα": 1, "οδος": 1}
