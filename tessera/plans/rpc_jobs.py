@@ -27,7 +27,7 @@ def rpc_fibonacci_answers(spark: SparkSession, data_dir: str, reply_log: str | N
     number of requesters, so they are not folder partitions. Returns the stored answers.
     """
     target = reply_log or work_dir(spark, "rpc-answers")
-    P.answer_requests(_requests(spark, data_dir)).write.mode("overwrite").parquet(f"{target}/answers")
+    P.answer_requests(_requests(spark, data_dir)).write.mode("errorifexists").parquet(f"{target}/answers")
     answers = spark.read.parquet(f"{target}/answers")
     replies = reply_messages(answers)
     (replies.repartitionByRange("channel").sortWithinPartitions("channel", "correlation_id")

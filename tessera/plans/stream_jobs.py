@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tessera.operators import words as W
-from tessera.session import path_exists, work_dir
+from tessera.session import work_dir
+from tessera.sources.batches import latest_committed_batch, read_batch, read_committed
 from tessera.sources.console import preview
 from tessera.sources.message_log import MESSAGE_SCHEMA, append_messages, read_messages
 from tessera.sources.records import RECORD_SCHEMA
@@ -72,12 +73,12 @@ def stream_word_metrics_report(spark: SparkSession, data_dir: str, report_dir: s
     report, cp = _folders(spark, "word-metrics", report_dir, checkpoint)
     for _ in range(2):
         _finish(WR.start_word_metrics_report(_records(spark, data_dir), report, cp))
-    empty = spark.createDataFrame([(0,) * 7], ", ".join(f"{c} long" for c in W.METRIC_COLUMNS))
-    if not path_exists(spark, report):
-        return empty
-    rows = spark.read.parquet(report)
-    last = rows.agg(F.max("batch_id")).first()[0]
-    return rows.where(F.col("batch_id") == last).select(*W.METRIC_COLUMNS)
+    schema = ", ".join(f"{c} long" for c in W.METRIC_COLUMNS)
+    last = latest_committed_batch(spark, report)
+    if last is None:
+        return spark.createDataFrame([(0,) * 7], schema)
+    return read_batch(spark, report, last, "started_at timestamp, reported_at timestamp, " + schema) \
+        .select(*W.METRIC_COLUMNS)
 
 
 def socket_word_count_report(spark: SparkSession, data_dir: str, report_dir: str | None = None,
@@ -115,11 +116,11 @@ def streaming_vector_extremes(spark: SparkSession, data_dir: str, out_dir: str |
     for _ in range(2):
         messages = stream_table(spark, data_dir, "vector_messages", VECTOR_MESSAGE_SCHEMA)
         _finish(start_stream_extremes(messages, out, cp))
-    if not path_exists(spark, out):
-        return spark.createDataFrame([(None, None, 0)], "smallest double, biggest double, messages long")
-    published = spark.read.parquet(out)
-    last = published.agg(F.max("batch_id")).first()[0]
-    return published.where(F.col("batch_id") == last).select("smallest", "biggest", "messages")
+    schema = "smallest double, biggest double, messages long"
+    last = latest_committed_batch(spark, out)
+    if last is None:
+        return spark.createDataFrame([(None, None, 0)], schema)
+    return read_batch(spark, out, last, schema)
 
 
 # ---------------------------------------------------------------- messages
@@ -133,9 +134,7 @@ def _delivery_job(spark, data_dir, mode, channel, out_dir, checkpoint) -> DataFr
     spans = read_table(spark, data_dir, "subscriptions")
     for _ in range(2):
         _finish(D.start_deliveries(_broker(spark, data_dir), bindings, spans, mode, channel, out, cp))
-    if not path_exists(spark, out):
-        return spark.createDataFrame([], DELIVERY_SCHEMA)
-    return spark.read.schema(DELIVERY_SCHEMA).parquet(out).select(*D.DELIVERY_COLUMNS)
+    return read_committed(spark, out, DELIVERY_SCHEMA).select(*D.DELIVERY_COLUMNS)
 
 
 def fanout_log_delivery(spark: SparkSession, data_dir: str, channel: str = "logs",

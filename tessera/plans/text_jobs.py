@@ -38,7 +38,7 @@ def line_record_validation(spark: SparkSession, data_dir: str,
                            quarantine_dir: str | None = None) -> DataFrame:
     """Records that cannot become lines, with the reason; also written to a quarantine table."""
     target = quarantine_dir or work_dir(spark, "line-quarantine")
-    rejected_records(_records(spark, data_dir)).write.mode("overwrite").parquet(target)
+    rejected_records(_records(spark, data_dir)).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target).select("topic", "partition", "offset", "reason")
 
 

@@ -127,7 +127,7 @@ def vector_message_validation(spark: SparkSession, data_dir: str,
     """Messages with items that are not numbers; also written to a quarantine table."""
     flagged = V.item_report(_messages(spark, data_dir)).where(F.col("bad_items") > 0)
     target = quarantine_dir or work_dir(spark, "vector-quarantine")
-    flagged.write.mode("overwrite").parquet(target)
+    flagged.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target).select("msg_id", "items", "bad_items")
 
 

@@ -3,8 +3,8 @@
 The message stream is deduplicated by msg_id in the state store. ``stream_deliveries``
 routes it with stream-static joins (any sink can take the result); ``start_deliveries``
 routes each micro-batch with the batch routing code instead, so topic patterns are tested
-once per distinct key of the batch, and writes the batch's deliveries to a folder named by
-its batch id, replaced if the batch is replayed, so a restart delivers nothing twice.
+once per distinct key of the batch, and writes each batch once (see
+``tessera.sources.batches``), so a replayed batch or a restart delivers nothing twice.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import routing as R
 from tessera.session import fits_broadcast
+from tessera.sources.batches import write_batch_once
 
 DELIVERY_COLUMNS = ["msg_id", "subscriber", "ts", "routing_key", "body"]
 
@@ -60,14 +61,14 @@ def route_batch(messages: DataFrame, bindings: DataFrame, subscriptions: DataFra
 
 def start_deliveries(messages: DataFrame, bindings: DataFrame, subscriptions: DataFrame, mode: str,
                      channel: str, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Route one channel's message stream batch by batch into ``out_dir/batch_id=N``."""
+    """Route one channel's message stream batch by batch into write-once folders of ``out_dir``."""
     small_bindings = fits_broadcast(bindings)
     small_spans = fits_broadcast(subscriptions)
     msgs = _with_default_key(R.distinct_messages(messages.where(F.col("channel") == channel)), mode)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         deliveries = route_batch(batch, bindings, subscriptions, mode, small_bindings, small_spans)
-        deliveries.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        write_batch_once(deliveries, out_dir, batch_id)
 
     return (msgs.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())

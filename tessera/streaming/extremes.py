@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.numbers import array_biggest, array_smallest, decode_vector
+from tessera.sources.batches import write_batch_once
 
 
 def stream_extremes(messages: DataFrame, by: tuple[str, ...] = (),
@@ -36,10 +37,9 @@ def stream_extremes(messages: DataFrame, by: tuple[str, ...] = (),
 
 
 def extremes_writer(out_dir: str):
-    """Publish the current extremes after each batch (one folder per batch id)."""
+    """Publish the current extremes after each batch (write-once, one folder per batch)."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).coalesce(1) \
-            .write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        write_batch_once(batch.coalesce(1), out_dir, batch_id)
     return write
 
 

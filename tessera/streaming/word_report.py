@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import words as W
 from tessera.sources.records import valid_texts
+from tessera.sources.batches import read_committed, write_batch_once
 from tessera.sources.snapshots import snapshot_writer
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -58,10 +59,9 @@ def metrics_writer(report_dir: str, started_at: dt.datetime):
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        row = batch.select(F.lit(batch_id).cast("bigint").alias("batch_id"),
-                           F.lit(started_at).cast("timestamp").alias("started_at"),
+        row = batch.select(F.lit(started_at).cast("timestamp").alias("started_at"),
                            F.current_timestamp().alias("reported_at"), *W.METRIC_COLUMNS)
-        row.coalesce(1).write.mode("overwrite").parquet(f"{report_dir}/batch_id={batch_id}")
+        write_batch_once(row.coalesce(1), report_dir, batch_id)
     return write
 
 
@@ -79,8 +79,7 @@ def start_word_metrics_report(records: DataFrame, report_dir: str, checkpoint: s
 def changes_writer(changes_dir: str):
     """A ``foreachBatch`` function storing only the words whose count changed in a batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("word", "count", F.lit(batch_id).cast("bigint").alias("batch_id"))
-         .write.mode("overwrite").parquet(f"{changes_dir}/batch_id={batch_id}"))
+        write_batch_once(batch.select("word", "count"), changes_dir, batch_id)
     return write
 
 
@@ -100,5 +99,5 @@ def start_word_count_changes(records: DataFrame, changes_dir: str, checkpoint: s
 
 def read_latest_counts(spark, changes_dir: str) -> DataFrame:
     """word, count: the newest stored change of every word."""
-    changes = spark.read.schema("word string, count long, batch_id long").parquet(changes_dir)
+    changes = read_committed(spark, changes_dir, "word string, count long")
     return changes.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))

@@ -13,7 +13,8 @@ from tessera.plans import message_jobs as M
 from tessera.plans import stream_jobs as S
 from tessera.plans import text_jobs as T
 from tessera.plans import vector_jobs as V
-from tessera.sources.snapshots import counts_path, read_snapshot
+from tessera.sources.batches import write_batch_once
+from tessera.sources.snapshots import read_snapshot
 from tests.compare import assert_same_rows
 
 
@@ -91,8 +92,10 @@ def test_many_batches_and_restart_equal_one_batch(spark, scratch):
     got = {r.word: r["count"] for r in read_snapshot(spark, report).collect()}
     assert got == {"": 4, "spark": 3, "python": 1, "runs": 1, "streams": 1, "parallel": 1,
                    "programming!": 1, "re-run": 1, "its": 1, "distributed": 1, "ação\tok": 1, "rápido": 1}
-    # A snapshot without its metrics row is never read.
-    spark.createDataFrame([("ghost", 1)], "word string, count long").write.parquet(counts_path(report, 99))
+    # Counts without a committed metrics row, and an attempt that never committed, are never read.
+    ghost = spark.createDataFrame([("ghost", 1)], "word string, count long")
+    write_batch_once(ghost, f"{report}/counts", 99)
+    ghost.write.parquet(f"{report}/counts/batch_id=100/attempt=aunfinished")
     assert "ghost" not in {r.word for r in read_snapshot(spark, report).collect()}
     metrics = S.stream_word_metrics_report(spark, landing)
     assert tuple(metrics.first()) == (17, 4, 3, 3, 3, 1, 1)
