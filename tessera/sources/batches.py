@@ -1,9 +1,10 @@
 """Write-once outputs of micro-batches.
 
 A micro-batch may run again after a failure. Instead of replacing what an earlier attempt
-wrote, every attempt writes a fresh folder ``<base>/batch_id=N/attempt=<id>`` and then a
-commit marker ``<base>/_commits/batch_id=N/attempt=<id>``. Readers take one committed
-attempt per batch, so a half-written attempt is never read and nothing is ever deleted.
+wrote, every attempt writes a fresh folder ``<base>/batch_id=N/attempt=<id>`` and, once
+that write has committed, an empty marker file ``<base>/_commits/batch_id=N/attempt=<id>``.
+Readers take one committed attempt per batch, so a half-written attempt is never read and
+nothing is ever deleted. Markers are listed, not read by a job: there is one per batch.
 """
 
 from __future__ import annotations
@@ -16,38 +17,54 @@ from pyspark.sql import functions as F
 COMMITS = "_commits"
 
 
-def _glob_exists(spark: SparkSession, pattern: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(pattern)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(hpath)
-    return found is not None and len(found) > 0
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _markers(spark: SparkSession, base: str, batch: str = "*") -> list[tuple[int, str]]:
+    fs, pattern = _fs(spark, f"{base}/{COMMITS}/batch_id={batch}/attempt=*")
+    found = fs.globStatus(pattern) or []
+    out = []
+    for status in found:
+        path = status.getPath()
+        attempt = path.getName().split("=", 1)[1]
+        batch_id = int(path.getParent().getName().split("=", 1)[1])
+        out.append((batch_id, attempt))
+    return out
 
 
 def is_committed(spark: SparkSession, base: str, batch_id: int) -> bool:
     """Whether some attempt of the batch finished writing and was marked."""
-    return _glob_exists(spark, f"{base}/{COMMITS}/batch_id={batch_id}/attempt=*/_SUCCESS")
+    return bool(_markers(spark, base, str(batch_id)))
+
 
+def committed_attempt(spark: SparkSession, base: str, batch_id: int) -> str | None:
+    """The attempt read for a batch (the smallest committed one), or None."""
+    attempts = [a for _, a in _markers(spark, base, str(batch_id))]
+    return min(attempts) if attempts else None
 
-def write_batch_once(rows: DataFrame, base: str, batch_id: int) -> bool:
-    """Write a batch's rows unless an attempt of it is already committed; True if written."""
+
+def write_batch_once(rows: DataFrame, base: str, batch_id: int) -> str:
+    """Write a batch's rows unless an attempt of it is committed; returns the attempt read."""
     spark = rows.sparkSession
-    if is_committed(spark, base, batch_id):
-        return False
+    done = committed_attempt(spark, base, batch_id)
+    if done is not None:
+        return done
     attempt = "a" + uuid.uuid4().hex
     rows.write.mode("errorifexists").parquet(f"{base}/batch_id={batch_id}/attempt={attempt}")
-    marker = spark.createDataFrame([(True,)], "done boolean")
-    marker.coalesce(1).write.mode("errorifexists").parquet(
-        f"{base}/{COMMITS}/batch_id={batch_id}/attempt={attempt}")
-    return True
+    fs, marker = _fs(spark, f"{base}/{COMMITS}/batch_id={batch_id}/attempt={attempt}")
+    fs.create(marker, False).close()
+    return committed_attempt(spark, base, batch_id)
 
 
 def committed_attempts(spark: SparkSession, base: str) -> DataFrame:
     """batch_id, attempt: one committed attempt per batch (empty when none is committed)."""
-    if not _glob_exists(spark, f"{base}/{COMMITS}/batch_id=*/attempt=*/_SUCCESS"):
-        return spark.createDataFrame([], "batch_id long, attempt string")
-    markers = spark.read.schema("done boolean, batch_id long, attempt string").parquet(f"{base}/{COMMITS}")
-    return markers.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    chosen: dict[int, str] = {}
+    for batch_id, attempt in _markers(spark, base):
+        chosen[batch_id] = min(attempt, chosen.get(batch_id, attempt))
+    return spark.createDataFrame(sorted(chosen.items()), "batch_id long, attempt string")
 
 
 def read_committed(spark: SparkSession, base: str, schema: str) -> DataFrame:
@@ -63,12 +80,17 @@ def read_committed(spark: SparkSession, base: str, schema: str) -> DataFrame:
 
 def latest_committed_batch(spark: SparkSession, base: str) -> int | None:
     """The highest committed batch id, or None."""
-    return committed_attempts(spark, base).agg(F.max("batch_id")).first()[0]
+    ids = [batch_id for batch_id, _ in _markers(spark, base)]
+    return max(ids) if ids else None
 
 
 def read_batch(spark: SparkSession, base: str, batch_id: int, schema: str) -> DataFrame:
     """The rows of one committed batch (empty if it is not committed)."""
-    commits = committed_attempts(spark, base).where(F.col("batch_id") == batch_id).first()
-    if commits is None:
+    attempt = committed_attempt(spark, base, batch_id)
+    if attempt is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{base}/batch_id={batch_id}/attempt={commits['attempt']}")
+    return attempt_rows(spark, base, batch_id, attempt, schema)
+
+
+def attempt_rows(spark: SparkSession, base: str, batch_id: int, attempt: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(f"{base}/batch_id={batch_id}/attempt={attempt}")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.words import metrics_from_counts
-from tessera.sources.batches import (is_committed, latest_committed_batch, read_batch,
+from tessera.sources.batches import (attempt_rows, is_committed, latest_committed_batch, read_batch,
                                      write_batch_once)
 
 COUNTS_SCHEMA = "word string, count long"
@@ -47,10 +47,11 @@ def snapshot_writer(report_dir: str, started_at: dt.datetime):
         spark = batch.sparkSession
         if is_committed(spark, metrics_dir, batch_id):
             return
-        write_batch_once(batch.select("word", "count"), counts_dir, batch_id)
+        attempt = write_batch_once(batch.select("word", "count"), counts_dir, batch_id)
         # One small job: the metrics of the stored counts (every count is at least 1, so a
         # zero total means an empty batch, which gets no report).
-        values = metrics_from_counts(read_batch(spark, counts_dir, batch_id, COUNTS_SCHEMA)).first().asDict()
+        counts = attempt_rows(spark, counts_dir, batch_id, attempt, COUNTS_SCHEMA)
+        values = metrics_from_counts(counts).first().asDict()
         if values["total"] == 0:
             return
         row = spark.createDataFrame([values], METRICS_SCHEMA).select(

@@ -10,12 +10,13 @@ from tessera.sources.batches import (is_committed, latest_committed_batch, read_
 def test_replayed_batches_are_read_once(spark):
     base = work_dir(spark, "batches")
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
-    assert write_batch_once(rows, base, 0) is True
-    assert write_batch_once(rows, base, 0) is False
+    first = write_batch_once(rows, base, 0)
+    assert write_batch_once(rows, base, 0) == first
     assert is_committed(spark, base, 0) and not is_committed(spark, base, 1)
     # A second attempt that committed after a crash, and one that never committed.
     rows.write.parquet(f"{base}/batch_id=0/attempt=azz")
-    spark.createDataFrame([(True,)], "done boolean").write.parquet(f"{base}/_commits/batch_id=0/attempt=azz")
+    open_marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base}/_commits/batch_id=0/attempt=azz")
+    open_marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(open_marker, False).close()
     rows.write.parquet(f"{base}/batch_id=1/attempt=aunfinished")
     got = read_committed(spark, base, "k long, v string").collect()
     assert sorted((r.k, r.v, r.batch_id) for r in got) == [(1, "a", 0), (2, "b", 0)]
