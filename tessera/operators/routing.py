@@ -198,16 +198,20 @@ def _day(ts):
     return F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("long")
 
 
-def bound_message_counts(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def bound_message_counts(messages: DataFrame, subscriptions: DataFrame,
+                         times: DataFrame | None = None) -> DataFrame:
     """subscriber, messages published while bound (0 if none), spans = its span rows.
 
     Spans are merged into disjoint intervals, so a message counts once per subscriber.
     Intervals are cut into the days they cover and equi-joined to the messages on their
     day (a range join): every message is compared only with intervals touching its day.
+    ``times`` may supply the messages' ts from a cheaper source (any superset of their
+    publish times) to bound the days.
     """
     islands = merged_spans(subscriptions)
     stamped = messages.select("msg_id", "ts", _day(F.col("ts")).alias("_day"))
-    first_day, last_day = stamped.agg(F.min("_day"), F.max("_day")).first()
+    bounds = (messages if times is None else times).select(_day(F.col("ts")).alias("_day"))
+    first_day, last_day = bounds.agg(F.min("_day"), F.max("_day")).first()
     counts_schema = "subscriber string, messages long"
     if last_day is None:
         counted = messages.sparkSession.createDataFrame([], counts_schema)

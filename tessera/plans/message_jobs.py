@@ -135,7 +135,8 @@ def undelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscriber_bound_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages each subscriber's queue was bound for, and its number of spans."""
-    return R.bound_message_counts(_messages(spark, data_dir, ["ts"]), _spans(spark, data_dir))
+    return R.bound_message_counts(_messages(spark, data_dir, ["ts"]), _spans(spark, data_dir),
+                                  times=_raw(spark, data_dir).select("ts"))
 
 
 def subscriber_vector_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
