@@ -156,7 +156,7 @@ def test_topic_patterns_property(spark):
     keys = st.lists(key_words, max_size=5).map(".".join)
     cases = []
 
-    @settings(max_examples=300, deadline=None)
+    @settings(max_examples=300, deadline=None, database=None)
     @given(patterns, keys)
     def collect(p, k):
         cases.append((p, k))
