@@ -49,6 +49,11 @@ def _on_channel(messages: DataFrame, channel: str) -> DataFrame:
     return messages.where(F.col("channel") == channel)
 
 
+def _channel_messages(spark, data_dir, channel: str, columns: list[str] | None = None):
+    """Each distinct msg_id of one channel once; the channel filter reaches the scan."""
+    return R.distinct_messages(_on_channel(_raw(spark, data_dir), channel), columns)
+
+
 def message_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message with the publishers' default key and body filled in."""
     typed = R.with_kinds(_messages(spark, data_dir), _exchanges(spark, data_dir))
@@ -89,13 +94,13 @@ def _deliveries(routed: DataFrame, spark, data_dir) -> DataFrame:
 
 def fanout_deliveries(spark: SparkSession, data_dir: str, channel: str = "logs") -> DataFrame:
     """Fanout delivery of one channel's messages to subscribers bound at publish time."""
-    msgs = _on_channel(_messages(spark, data_dir), channel)
+    msgs = _channel_messages(spark, data_dir, channel)
     return _deliveries(R.route_fanout(msgs, _bindings(spark, data_dir)), spark, data_dir)
 
 
 def direct_deliveries(spark: SparkSession, data_dir: str, channel: str = "direct_logs") -> DataFrame:
     """Direct delivery of one channel's messages (null keys become 'info') while bound."""
-    msgs = _on_channel(_messages(spark, data_dir), channel).withColumn(
+    msgs = _channel_messages(spark, data_dir, channel).withColumn(
         "routing_key", F.coalesce("routing_key", F.lit(R.DIRECT_DEFAULT_KEY)))
     return _deliveries(R.route_direct(msgs, _bindings(spark, data_dir)), spark, data_dir)
 
@@ -103,7 +108,7 @@ def direct_deliveries(spark: SparkSession, data_dir: str, channel: str = "direct
 def topic_deliveries(spark: SparkSession, data_dir: str, channel: str = "topic_logs") -> DataFrame:
     """Topic delivery of one channel's messages (null keys become 'anonymous.info') while bound."""
     default = F.coalesce("routing_key", F.lit(R.TOPIC_DEFAULT_KEY))
-    msgs = _on_channel(_messages(spark, data_dir), channel).withColumn("routing_key", default)
+    msgs = _channel_messages(spark, data_dir, channel).withColumn("routing_key", default)
     keys = _on_channel(_keys(spark, data_dir), channel).withColumn("routing_key", default)
     return _deliveries(R.route_topic(msgs, _bindings(spark, data_dir), keys), spark, data_dir)
 
@@ -177,12 +182,12 @@ def channel_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def task_costs(spark: SparkSession, data_dir: str, channel: str = "task_queue") -> DataFrame:
     """Each queued task with its simulated cost in seconds."""
-    return with_costs(_on_channel(_messages(spark, data_dir), channel)).select("msg_id", "body", "cost_seconds")
+    return with_costs(_channel_messages(spark, data_dir, channel)).select("msg_id", "body", "cost_seconds")
 
 
 def task_workload_by_day(spark: SparkSession, data_dir: str, channel: str = "task_queue") -> DataFrame:
     """Tasks and simulated work per UTC day."""
-    return workload_by_day(_on_channel(_messages(spark, data_dir), channel))
+    return workload_by_day(_channel_messages(spark, data_dir, channel))
 
 
 # Reference SQL (DuckDB) for the message jobs, used by the tests to check the Spark plans.
@@ -202,6 +207,11 @@ spans AS (SELECT * FROM subscriptions WHERE unbound_at IS NULL OR bound_at < unb
 kinds AS (SELECT channel, kind FROM exchanges)
 """
 
+def _on_channel_sql(channel: str) -> str:
+    """The message CTEs with the msg_id dedup taken within one channel."""
+    return _MESSAGES_SQL.replace("FROM broker_messages\n", f"FROM broker_messages WHERE channel = '{channel}'\n")
+
+
 _SUBJECT = "CASE WHEN {k} = '' THEN '' ELSE '.' || {k} END"
 _TOPIC_MATCH = "regexp_full_match(" + _SUBJECT.format(k="m.routing_key") + ", p.re)"
 _BOUND = ("EXISTS (SELECT 1 FROM spans s WHERE s.subscriber = d.subscriber AND s.bound_at <= d.ts "
@@ -232,20 +242,20 @@ keys AS (SELECT channel, routing_key, count(*)::BIGINT AS messages FROM msg
 SELECT p.subscriber, p.channel, p.binding_key, m.routing_key, m.messages
 FROM keys m JOIN pat p ON p.channel = m.channel AND {_TOPIC_MATCH}"""
 
-FANOUT_LOG_DELIVERY_SQL = _MESSAGES_SQL + f""",
+FANOUT_LOG_DELIVERY_SQL = _on_channel_sql('logs') + f""",
 d AS (SELECT m.msg_id, b.subscriber, m.ts, m.routing_key, m.body
       FROM msg m JOIN (SELECT DISTINCT channel, subscriber FROM bind) b USING (channel)
       WHERE m.channel = 'logs')
 SELECT * FROM d WHERE {_BOUND}"""
 
-DIRECT_LOG_DELIVERY_SQL = _MESSAGES_SQL + f""",
+DIRECT_LOG_DELIVERY_SQL = _on_channel_sql('direct_logs') + f""",
 d AS (SELECT DISTINCT m.msg_id, b.subscriber, m.ts, m.routing_key, m.body
       FROM (SELECT msg_id, ts, channel, coalesce(routing_key, 'info') AS routing_key, body FROM msg) m
       JOIN bind b ON b.channel = m.channel AND b.binding_key = m.routing_key
       WHERE m.channel = 'direct_logs')
 SELECT * FROM d WHERE {_BOUND}"""
 
-TOPIC_LOG_DELIVERY_SQL = _MESSAGES_SQL + f""",
+TOPIC_LOG_DELIVERY_SQL = _on_channel_sql('topic_logs') + f""",
 d AS (SELECT DISTINCT m.msg_id, p.subscriber, m.ts, m.routing_key, m.body
       FROM (SELECT msg_id, ts, channel, coalesce(routing_key, 'anonymous.info') AS routing_key, body
             FROM msg) m
@@ -290,11 +300,11 @@ SELECT s.subscriber,
        s.spans
 FROM (SELECT subscriber, count(*)::BIGINT AS spans FROM subscriptions GROUP BY subscriber) s"""
 
-TASK_COSTS_SQL = _MESSAGES_SQL + """
+TASK_COSTS_SQL = _on_channel_sql('task_queue') + """
 SELECT msg_id, body, (length(body) - length(replace(body, '.', '')))::BIGINT AS cost_seconds
 FROM msg WHERE channel = 'task_queue'"""
 
-TASK_WORKLOAD_BY_DAY_SQL = _MESSAGES_SQL + """
+TASK_WORKLOAD_BY_DAY_SQL = _on_channel_sql('task_queue') + """
 SELECT (ts AT TIME ZONE 'UTC')::DATE AS day, count(*)::BIGINT AS tasks,
        coalesce(sum(length(body) - length(replace(body, '.', ''))), 0)::BIGINT AS total_cost_seconds,
        max(length(body) - length(replace(body, '.', '')))::BIGINT AS max_cost_seconds
@@ -327,7 +337,7 @@ GROUP BY subscriber"""
 
 MESSAGE_LOG_SQL = "SELECT msg_id, ts, channel, routing_key, body, redelivered FROM broker_messages"
 
-QUEUE_CONSUME_SQL = _MESSAGES_SQL + "SELECT msg_id, ts, routing_key, body FROM msg WHERE channel = 'task_queue'"
+QUEUE_CONSUME_SQL = _on_channel_sql('task_queue') + "SELECT msg_id, ts, routing_key, body FROM msg WHERE channel = 'task_queue'"
 
 LATE_MESSAGES_SQL = _MESSAGES_SQL + """,
 run AS (SELECT msg_id, channel, ts, max(ts) OVER (ORDER BY msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS newest

@@ -140,8 +140,8 @@ def approx_top_words(spark: SparkSession, data_dir: str, share: float = 0.001) -
 
 def log_body_word_counts(spark: SparkSession, data_dir: str, channel: str = "topic_logs") -> DataFrame:
     """Word counts over the bodies of one channel's logged messages (each msg_id once)."""
-    messages = (distinct_messages(read_table(spark, data_dir, "broker_messages"))
-                .where((F.col("channel") == channel) & F.col("body").isNotNull()))
+    on_channel = read_table(spark, data_dir, "broker_messages").where(F.col("channel") == channel)
+    messages = distinct_messages(on_channel, ["body"]).where(F.col("body").isNotNull())
     return W.word_counts(W.words(messages, text_col="body"))
 
 
@@ -217,10 +217,8 @@ INITIAL_LETTER_HISTOGRAM_SQL = WORDS_SQL + """
 SELECT substr(word, 1, 1) AS initial, count(*)::BIGINT AS occurrences FROM words GROUP BY 1"""
 
 LOG_BODY_WORD_COUNTS_SQL = r"""
-WITH msg AS (SELECT * FROM (
-               SELECT DISTINCT ON (msg_id) msg_id, channel, body FROM broker_messages
-               ORDER BY msg_id, redelivered, ts, channel, routing_key NULLS FIRST, body NULLS FIRST)
-             WHERE channel = 'topic_logs'),
+WITH msg AS (SELECT DISTINCT ON (msg_id) msg_id, body FROM broker_messages WHERE channel = 'topic_logs'
+             ORDER BY msg_id, redelivered, ts, body NULLS FIRST),
 lin AS (SELECT unnest(string_split(body, chr(10))) AS line FROM msg WHERE body IS NOT NULL),
 tok AS (SELECT unnest(string_split(line, ' ')) AS token FROM lin)
 SELECT lower(regexp_replace(replace(translate(token, '.,:"''();', ''), 'İ', 'i' || chr(775)),
