@@ -15,9 +15,11 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import materialize
+
 # Ship this module's functions to Python workers by value, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -58,12 +60,10 @@ def heavy_hitters(word_rows: DataFrame, share: float = 0.001,
     """
     bound = min(share / 4.0, max_error_share / 2.0)
     counters = int(math.ceil(1.0 / bound))
-    summaries = word_rows.select("word").mapInPandas(_summarise(counters), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("word").agg(F.sum("counter").alias("estimate"))
-    everything = Window.partitionBy()
-    # The merged table has at most (counters + 1) rows per task, so one window over it is small.
-    total = F.max(F.when(F.col("word").isNull(), F.col("estimate"))).over(everything)
-    return (merged.withColumn("_n", total)
-            .where(F.col("word").isNotNull()
-                   & (F.col("estimate") >= F.lit(share) * F.col("_n") - F.lit(bound) * F.col("_n")))
+    # At most counters + 1 rows per task, stored once so the total and the merge read them.
+    summaries = materialize(word_rows.select("word").mapInPandas(_summarise(counters), _SUMMARY_SCHEMA))
+    total = summaries.where(F.col("word").isNull()).agg(F.sum("counter")).first()[0] or 0
+    threshold = (share - bound) * total
+    merged = summaries.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("counter").alias("estimate"))
+    return (merged.where(F.col("estimate") >= F.lit(threshold))
             .select("word", F.col("estimate").cast("bigint").alias("count_estimate")))
