@@ -346,6 +346,6 @@ SELECT msg_id, channel, ts, newest AS newest_before, (epoch_us(newest) - epoch_u
 FROM run WHERE newest > ts"""
 
 CHANNEL_HOURLY_TRAFFIC_SQL = _MESSAGES_SQL + """
-SELECT channel, date_trunc('hour', ts) AS hour, count(*)::BIGINT AS messages,
+SELECT channel, date_trunc('hour', ts AT TIME ZONE 'UTC') AS hour, count(*)::BIGINT AS messages,
        count(DISTINCT routing_key)::BIGINT AS distinct_keys, coalesce(sum(octet_length(encode(body))), 0)::BIGINT AS body_bytes
-FROM msg GROUP BY channel, date_trunc('hour', ts)"""
+FROM msg GROUP BY channel, date_trunc('hour', ts AT TIME ZONE 'UTC')"""
