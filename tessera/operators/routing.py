@@ -35,17 +35,17 @@ def distinct_messages(messages: DataFrame, columns: list[str] | None = None) ->
     the first copy that arrives, as a consumer that has seen the id would. Naming only the
     columns a job needs keeps wide bodies out of the shuffle and sort.
     """
+    output = messages.columns if columns is None else ["msg_id"] + [c for c in columns if c != "msg_id"]
     if columns is not None:
         keep = [c for c in ("redelivered", "ts") if c in messages.columns and c not in columns]
-        messages = messages.select("msg_id", *keep, *[c for c in columns if c != "msg_id"])
+        messages = messages.select("msg_id", *keep, *output[1:])
     if messages.isStreaming:
-        return messages.dropDuplicates(["msg_id"])
+        return messages.dropDuplicates(["msg_id"]).select(*output)
     preferred = [c for c in ("redelivered", "ts") if c in messages.columns]
     rest = [c for c in messages.columns if c != "msg_id" and c not in preferred]
     best = F.min(F.struct(*preferred, *rest)).alias("_best")
     chosen = messages.groupBy("msg_id").agg(best)
-    return chosen.select(*[F.col("msg_id") if c == "msg_id" else F.col(f"_best.{c}").alias(c)
-                           for c in messages.columns])
+    return chosen.select(*[F.col("msg_id") if c == "msg_id" else F.col(f"_best.{c}").alias(c) for c in output])
 
 
 def with_kinds(messages: DataFrame, exchanges: DataFrame, small: bool | None = None) -> DataFrame:
@@ -59,12 +59,8 @@ def with_defaults(messages: DataFrame, kind: str = "kind") -> DataFrame:
 
     An empty key stays empty; keys on other kinds of channel stay as published.
     """
-    k = F.col(kind)
-    key = (F.when(F.col("routing_key").isNotNull(), F.col("routing_key"))
-           .when(k == "direct", F.lit(DIRECT_DEFAULT_KEY))
-           .when(k == "topic", F.lit(TOPIC_DEFAULT_KEY)))
     body = F.when(F.col("body").isNull() | (F.col("body") == ""), F.lit(DEFAULT_BODY)).otherwise(F.col("body"))
-    return messages.withColumn("routing_key", key).withColumn("body", body)
+    return with_default_keys(messages, kind).withColumn("body", body)
 
 
 def with_default_keys(messages: DataFrame, kind: str = "kind") -> DataFrame:
