@@ -12,7 +12,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from tessera.session import BROADCAST_ROW_LIMIT, broadcast_if
 
 COMMITS = "_commits"
 
@@ -74,8 +75,9 @@ def read_committed(spark: SparkSession, base: str, schema: str) -> DataFrame:
     if commits.isEmpty():
         return spark.createDataFrame([], full).drop("attempt")
     rows = spark.read.schema(full).parquet(base)
-    # One row per batch: always small enough to broadcast.
-    return rows.join(F.broadcast(commits), ["batch_id", "attempt"], "left_semi").drop("attempt")
+    # One row per batch, counted on the driver already: broadcast while under the limit.
+    small = commits.count() <= BROADCAST_ROW_LIMIT
+    return rows.join(broadcast_if(commits, small), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def latest_committed_batch(spark: SparkSession, base: str) -> int | None:
