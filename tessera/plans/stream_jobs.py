@@ -2,7 +2,8 @@
 
 Every job checkpoints into a fresh folder under the session's checkpoint root (or the
 folders given), runs with an available-now trigger, and returns its published result as a
-batch DataFrame. Jobs marked "restarts" stop after consuming everything and start again
+batch DataFrame. ``max_files_per_trigger`` bounds how many landed files one micro-batch
+takes, to keep batches (and their state updates) a steady size. Jobs marked "restarts" stop after consuming everything and start again
 from their checkpoint before reading back, which must neither lose nor repeat anything.
 """
 
@@ -33,8 +34,8 @@ def _records(spark, data_dir, max_files=None):
     return stream_table(spark, data_dir, "line_records", RECORD_SCHEMA, max_files)
 
 
-def _broker(spark, data_dir):
-    return stream_table(spark, data_dir, "broker_messages", MESSAGE_SCHEMA)
+def _broker(spark, data_dir, max_files=None):
+    return stream_table(spark, data_dir, "broker_messages", MESSAGE_SCHEMA, max_files)
 
 
 def _folders(spark, name, report_dir, checkpoint):
@@ -51,28 +52,28 @@ def _finish(query) -> None:
 # ---------------------------------------------------------------- text
 
 def stream_word_count_report(spark: SparkSession, data_dir: str, report_dir: str | None = None,
-                             checkpoint: str | None = None) -> DataFrame:
+                             checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Cumulative word counts of the record stream, read from the latest complete snapshot."""
     report, cp = _folders(spark, "word-report", report_dir, checkpoint)
-    _finish(WR.start_word_count_report(_records(spark, data_dir), report, cp))
+    _finish(WR.start_word_count_report(_records(spark, data_dir, max_files_per_trigger), report, cp))
     return read_snapshot(spark, report)
 
 
 def word_report_snapshot_read(spark: SparkSession, data_dir: str, report_dir: str | None = None,
-                              checkpoint: str | None = None) -> DataFrame:
+                              checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The word-count report after a stop and a restart of its writer (restarts)."""
     report, cp = _folders(spark, "word-report", report_dir, checkpoint)
     for _ in range(2):
-        _finish(WR.start_word_count_report(_records(spark, data_dir), report, cp))
+        _finish(WR.start_word_count_report(_records(spark, data_dir, max_files_per_trigger), report, cp))
     return read_snapshot(spark, report)
 
 
 def stream_word_metrics_report(spark: SparkSession, data_dir: str, report_dir: str | None = None,
-                               checkpoint: str | None = None) -> DataFrame:
+                               checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The cumulative word metrics, from the labelled row of the last batch (restarts)."""
     report, cp = _folders(spark, "word-metrics", report_dir, checkpoint)
     for _ in range(2):
-        _finish(WR.start_word_metrics_report(_records(spark, data_dir), report, cp))
+        _finish(WR.start_word_metrics_report(_records(spark, data_dir, max_files_per_trigger), report, cp))
     schema = ", ".join(f"{c} long" for c in W.METRIC_COLUMNS)
     last = latest_committed_batch(spark, report)
     if last is None:
@@ -128,31 +129,34 @@ def streaming_vector_extremes(spark: SparkSession, data_dir: str, out_dir: str |
 DELIVERY_SCHEMA = "msg_id bigint, subscriber string, ts timestamp, routing_key string, body string"
 
 
-def _delivery_job(spark, data_dir, mode, channel, out_dir, checkpoint) -> DataFrame:
+def _delivery_job(spark, data_dir, mode, channel, out_dir, checkpoint, max_files=None) -> DataFrame:
     out, cp = _folders(spark, f"{mode}-deliveries", out_dir, checkpoint)
     bindings = read_table(spark, data_dir, "bindings")
     spans = read_table(spark, data_dir, "subscriptions")
     for _ in range(2):
-        _finish(D.start_deliveries(_broker(spark, data_dir), bindings, spans, mode, channel, out, cp))
+        _finish(D.start_deliveries(_broker(spark, data_dir, max_files), bindings, spans, mode, channel, out, cp))
     return read_committed(spark, out, DELIVERY_SCHEMA).select(*D.DELIVERY_COLUMNS)
 
 
 def fanout_log_delivery(spark: SparkSession, data_dir: str, channel: str = "logs",
-                        out_dir: str | None = None, checkpoint: str | None = None) -> DataFrame:
+                        out_dir: str | None = None, checkpoint: str | None = None,
+        max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the log's fanout channel to every bound subscriber (restarts)."""
-    return _delivery_job(spark, data_dir, "fanout", channel, out_dir, checkpoint)
+    return _delivery_job(spark, data_dir, "fanout", channel, out_dir, checkpoint, max_files_per_trigger)
 
 
 def direct_log_delivery(spark: SparkSession, data_dir: str, channel: str = "direct_logs",
-                        out_dir: str | None = None, checkpoint: str | None = None) -> DataFrame:
+                        out_dir: str | None = None, checkpoint: str | None = None,
+        max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the log's direct channel to subscribers bound with the message's key (restarts)."""
-    return _delivery_job(spark, data_dir, "direct", channel, out_dir, checkpoint)
+    return _delivery_job(spark, data_dir, "direct", channel, out_dir, checkpoint, max_files_per_trigger)
 
 
 def topic_log_delivery(spark: SparkSession, data_dir: str, channel: str = "topic_logs",
-                       out_dir: str | None = None, checkpoint: str | None = None) -> DataFrame:
+                       out_dir: str | None = None, checkpoint: str | None = None,
+        max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the log's topic channel to subscribers whose patterns match (restarts)."""
-    return _delivery_job(spark, data_dir, "topic", channel, out_dir, checkpoint)
+    return _delivery_job(spark, data_dir, "topic", channel, out_dir, checkpoint, max_files_per_trigger)
 
 
 def message_log_append(spark: SparkSession, data_dir: str, log_dir: str | None = None,

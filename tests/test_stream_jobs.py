@@ -200,7 +200,7 @@ def test_delivery_stream_resumes_across_waves(spark, scratch, data_dir):
         rows = [{"msg_id": i, "ts": stamp[i], "channel": c, "routing_key": k, "body": b, "redelivered": r}
                 for i, c, k, b, r in wave]
         pq.write_table(pa.Table.from_pylist(rows, schema=schema), os.path.join(landing, f"broker_messages-{n}.parquet"))
-        got = S.fanout_log_delivery(spark, landing, out_dir=out, checkpoint=cp)
+        got = S.fanout_log_delivery(spark, landing, out_dir=out, checkpoint=cp, max_files_per_trigger=1)
     want = M.fanout_deliveries(spark, landing)
     assert_same_rows(got.collect(), want.collect())
     assert got.count() == got.select("msg_id", "subscriber").distinct().count()
