@@ -53,8 +53,14 @@ def _finish(query) -> None:
 
 def stream_word_count_report(spark: SparkSession, data_dir: str, report_dir: str | None = None,
                              checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Cumulative word counts of the record stream, read from the latest complete snapshot."""
+    """Cumulative word counts of the record stream, read from the latest complete snapshot.
+
+    Records that cannot become lines go to a quarantine table ``<report>-quarantine``,
+    kept by a second stream over the same records.
+    """
     report, cp = _folders(spark, "word-report", report_dir, checkpoint)
+    _finish(WR.start_record_quarantine(_records(spark, data_dir, max_files_per_trigger),
+                                       f"{report}-quarantine", f"{cp}-quarantine"))
     _finish(WR.start_word_count_report(_records(spark, data_dir, max_files_per_trigger), report, cp))
     return read_snapshot(spark, report)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import words as W
-from tessera.sources.records import valid_texts
+from tessera.sources.records import rejected_records, valid_texts
 from tessera.sources.batches import read_committed, write_batch_once
 from tessera.sources.snapshots import snapshot_writer
 
@@ -27,6 +27,15 @@ def record_lines(records: DataFrame) -> DataFrame:
     return valid_texts(records)
 
 
+def start_record_quarantine(records: DataFrame, quarantine_dir: str, checkpoint: str,
+                            trigger: dict | None = None) -> StreamingQuery:
+    """Append every distinct record that cannot become lines (null or not UTF-8) to a
+    quarantine table, with its reason; the file sink's commit log keeps it exactly-once."""
+    return (rejected_records(records).writeStream.format("parquet").outputMode("append")
+            .option("path", quarantine_dir).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or AVAILABLE_NOW)).start())
+
+
 def stream_word_counts(texts: DataFrame, text_col: str = "text") -> DataFrame:
     """word, count: cumulative counts of every word (use complete or update mode)."""
     return W.word_counts(W.words(texts, text_col))

@@ -239,3 +239,11 @@ def test_one_file_per_batch_equals_one_batch(spark, scratch):
     assert latest_complete_batch(spark, report) == 2
     got = {r.word: r["count"] for r in read_snapshot(spark, report).collect()}
     assert got == {"a": 2, "b": 2, "": 1, "c": 1, "ωμέγα": 1, "οδος": 1}
+
+
+def test_word_report_quarantines_unusable_records(spark, data_dir):
+    from tessera.session import work_dir
+    report, cp = work_dir(spark, "qreport"), work_dir(spark, "qreport-cp")
+    S.stream_word_count_report(spark, data_dir, report_dir=report, checkpoint=cp)
+    quarantined = spark.read.parquet(f"{report}-quarantine").select("topic", "partition", "offset", "reason")
+    assert_same_rows(quarantined.collect(), T.line_record_validation(spark, data_dir).collect())
