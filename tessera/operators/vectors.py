@@ -91,9 +91,12 @@ def merge_extremes(partials: DataFrame, by: Sequence[str] = ("vec_id",)) -> Data
                                      F.max("biggest").alias("biggest"))
 
 
-def two_shard_report(points: DataFrame) -> DataFrame:
-    """Per vector: each half's extremes, then the merge of both (vec_id, s0_*, s1_*, all)."""
-    partial = shard_extremes(points, 2)
+def two_shard_report(points: DataFrame, partials: DataFrame | None = None) -> DataFrame:
+    """Per vector: each half's extremes, then the merge of both (vec_id, s0_*, s1_*, all).
+
+    ``partials`` may pass in already computed (published) two-shard extremes.
+    """
+    partial = shard_extremes(points, 2) if partials is None else partials
     wide = partial.groupBy("vec_id").agg(
         F.min(F.when(F.col("shard") == 0, F.col("smallest"))).alias("s0_smallest"),
         F.max(F.when(F.col("shard") == 0, F.col("biggest"))).alias("s0_biggest"),

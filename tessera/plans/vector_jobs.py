@@ -89,9 +89,17 @@ def shard_extremes(spark: SparkSession, data_dir: str, shards: int = 2) -> DataF
     return V.shard_extremes(_points(spark, data_dir), shards)
 
 
-def sharded_vector_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each half's extremes and their merge, per vector."""
-    return V.two_shard_report(_points(spark, data_dir))
+def sharded_vector_extremes(spark: SparkSession, data_dir: str, partials_dir: str | None = None) -> DataFrame:
+    """Each half's extremes and their merge, per vector.
+
+    The partial extremes of every shard are published first (a table of vec_id, shard,
+    smallest, biggest), and the merge reads them from there, as workers report their
+    halves before the results are combined.
+    """
+    target = partials_dir or work_dir(spark, "shard-partials")
+    V.shard_extremes(_points(spark, data_dir), 2).write.mode("errorifexists").parquet(target)
+    partials = spark.read.schema("vec_id bigint, shard int, smallest float, biggest float").parquet(target)
+    return V.two_shard_report(None, partials)
 
 
 def whole_vector_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
