@@ -3,8 +3,9 @@
 Every job checkpoints into a fresh folder under the session's checkpoint root (or the
 folders given), runs with an available-now trigger, and returns its published result as a
 batch DataFrame. ``max_files_per_trigger`` bounds how many landed files one micro-batch
-takes, to keep batches (and their state updates) a steady size. Jobs marked "restarts" stop after consuming everything and start again
-from their checkpoint before reading back, which must neither lose nor repeat anything.
+takes, to keep batches (and their state updates) a steady size. Jobs marked "restarts"
+stop after consuming everything and start again from their checkpoint before reading
+back, which must neither lose nor repeat anything.
 """
 
 from __future__ import annotations
@@ -52,7 +53,8 @@ def _finish(query) -> None:
 # ---------------------------------------------------------------- text
 
 def stream_word_count_report(spark: SparkSession, data_dir: str, report_dir: str | None = None,
-                             checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                             checkpoint: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Cumulative word counts of the record stream, read from the latest complete snapshot.
 
     Records that cannot become lines go to a quarantine table ``<report>-quarantine``,
@@ -66,7 +68,8 @@ def stream_word_count_report(spark: SparkSession, data_dir: str, report_dir: str
 
 
 def word_report_snapshot_read(spark: SparkSession, data_dir: str, report_dir: str | None = None,
-                              checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                              checkpoint: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """The word-count report after a stop and a restart of its writer (restarts)."""
     report, cp = _folders(spark, "word-report", report_dir, checkpoint)
     for _ in range(2):
@@ -75,7 +78,8 @@ def word_report_snapshot_read(spark: SparkSession, data_dir: str, report_dir: st
 
 
 def stream_word_metrics_report(spark: SparkSession, data_dir: str, report_dir: str | None = None,
-                               checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                               checkpoint: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """The cumulative word metrics, from the labelled row of the last batch (restarts)."""
     report, cp = _folders(spark, "word-metrics", report_dir, checkpoint)
     for _ in range(2):
