@@ -1,0 +1 @@
+"""Column expressions: word rules, number decoding, topic patterns and request parsing."""

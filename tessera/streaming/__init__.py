@@ -1,0 +1 @@
+"""Structured Streaming assemblies: word reports, running extremes and message delivery."""
