@@ -61,9 +61,11 @@ def stream_word_count_report(spark: SparkSession, data_dir: str, report_dir: str
     kept by a second stream over the same records.
     """
     report, cp = _folders(spark, "word-report", report_dir, checkpoint)
-    _finish(WR.start_record_quarantine(_records(spark, data_dir, max_files_per_trigger),
-                                       f"{report}-quarantine", f"{cp}-quarantine"))
-    _finish(WR.start_word_count_report(_records(spark, data_dir, max_files_per_trigger), report, cp))
+    quarantine = WR.start_record_quarantine(_records(spark, data_dir, max_files_per_trigger),
+                                            f"{report}-quarantine", f"{cp}-quarantine")
+    counts = WR.start_word_count_report(_records(spark, data_dir, max_files_per_trigger), report, cp)
+    _finish(quarantine)
+    _finish(counts)
     return read_snapshot(spark, report)
 
 
