@@ -8,7 +8,7 @@ spreads even a busy reply queue over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.fibonacci import fibonacci_table, leading_integer
@@ -16,6 +16,16 @@ from tessera.functions.fibonacci import fibonacci_table, leading_integer
 NAME = ["correlation_id", "reply_to"]
 
 
+def stable_correlation_id(*columns: str) -> Column:
+    """A correlation id hashed from a stable request key (SHA-256 of the key's columns).
+
+    Retries of the same request get the same id, unlike a random one, so replies to any
+    attempt match. Null key columns are kept apart from empty ones.
+    """
+    parts = [F.coalesce(F.concat(F.lit("v"), F.col(c).cast("string")), F.lit("n")) for c in columns]
+    return F.sha2(F.concat_ws("\u0001", *parts), 256)
+
+
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """correlation_id, reply_to, first_ts, attempts (rows, retries included)."""
     return requests.groupBy(*NAME).agg(F.min("ts").alias("first_ts"),

@@ -70,3 +70,11 @@ def test_answers_are_emitted_to_reply_queues(spark, data_dir):
     want = answers.select(F.col("reply_to").alias("channel"), "correlation_id",
                           F.col("result").cast("string").alias("body"))
     assert_same_rows(replies.select("channel", "correlation_id", "body").collect(), want.collect())
+
+
+def test_stable_correlation_ids(spark):
+    rows = [("q1", "30", 1), ("q1", "30", 2), ("q1", None, 3), ("q1", "", 4), ("q2", "30", 5)]
+    df = spark.createDataFrame(rows, "reply_to string, body string, attempt long")
+    ids = {r.attempt: r.cid for r in df.select("attempt", P.stable_correlation_id("reply_to", "body").alias("cid"))
+           .collect()}
+    assert ids[1] == ids[2] and len({ids[1], ids[3], ids[4], ids[5]}) == 4 and len(ids[1]) == 64
