@@ -51,3 +51,10 @@ def test_running_extremes_have_no_unpartitioned_window_over_messages(spark, data
     windows = [line for line in plan.splitlines() if "Window [" in line]
     for line in windows:
         assert "windowspecdefinition(_bucket" in line
+
+
+def test_topic_patterns_never_run_on_the_message_side(spark, data_dir):
+    # Patterns are matched against distinct keys in a stored table; the message pipeline only
+    # equi-joins with it.
+    plan = plan_of(M.route_topic(spark, data_dir))
+    assert "RLIKE" not in plan and "BroadcastHashJoin" in plan
