@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.topics import pattern_regex, topic_matches
+from tessera.operators.skew import hot_keys, salted_join
 from tessera.session import bounded_broadcast, fits_broadcast, materialize
 
 # The defaults the publishers fill in: a direct sender's severity, a topic sender's key
@@ -77,17 +78,32 @@ def with_default_keys(messages: DataFrame, kind: str = "kind") -> DataFrame:
 def route_fanout(messages: DataFrame, bindings: DataFrame, small: bool | None = None) -> DataFrame:
     """Every subscriber with any binding on a message's channel gets it; keys are ignored.
 
-    ``small`` passes on an earlier size check of the bindings (None: check here).
+    ``small`` passes on an earlier size check of the bindings (None: check here). Above the
+    broadcast limit the join is shuffled, with busy channels salted.
     """
-    subscribers = bounded_broadcast(bindings.select("channel", "subscriber").distinct(), small=small)
-    return messages.join(subscribers, "channel")
+    subscribers = bindings.select("channel", "subscriber").distinct()
+    if small is None:
+        small = fits_broadcast(subscribers)
+    if small:
+        return messages.join(F.broadcast(subscribers), "channel")
+    return _salted(messages, subscribers, ["channel"])
+
+
+def _salted(messages: DataFrame, side: DataFrame, keys: list[str]) -> DataFrame:
+    """A shuffle join of messages with a large side, hot keys split (see ``operators.skew``)."""
+    if messages.isStreaming:
+        return messages.join(side, keys)
+    return salted_join(messages, side, keys, hot_keys(messages.select(*keys), keys), salt_by="msg_id")
 
 
 def route_direct(messages: DataFrame, bindings: DataFrame, small: bool | None = None) -> DataFrame:
     """Deliver when the routing key equals one of the subscriber's keys on that channel."""
-    keys = bounded_broadcast(bindings.select("channel", F.col("binding_key").alias("routing_key"),
-                                             "subscriber").distinct(), small=small)
-    return messages.join(keys, ["channel", "routing_key"])
+    keys = bindings.select("channel", F.col("binding_key").alias("routing_key"), "subscriber").distinct()
+    if small is None:
+        small = fits_broadcast(keys)
+    if small:
+        return messages.join(F.broadcast(keys), ["channel", "routing_key"])
+    return _salted(messages, keys, ["channel", "routing_key"])
 
 
 def compiled_patterns(bindings: DataFrame) -> DataFrame:
@@ -134,16 +150,20 @@ def key_routes(keys: DataFrame, bindings: DataFrame, small: bool | None = None)
 
 
 def route_topic(messages: DataFrame, bindings: DataFrame, keys: DataFrame | None = None,
-                small: bool | None = None) -> DataFrame:
+                small: bool | None = None, routes_small: bool | None = None) -> DataFrame:
     """Deliver when the dotted key matches any of the subscriber's patterns on that channel.
 
     Patterns are tested once per distinct key, not once per message; the resulting
     (channel, key, subscriber) table is then equi-joined to the messages, broadcast when
-    small, else shuffled with AQE splitting the hottest keys. ``keys`` can supply the keys
-    from a cheaper projection of the same messages (by default they come from ``messages``).
+    small, else shuffled with the hottest keys salted. ``keys`` can supply the keys from a
+    cheaper projection of the same messages (by default they come from ``messages``).
     """
-    routes = bounded_broadcast(key_routes(messages if keys is None else keys, bindings, small))
-    return messages.join(routes, ["channel", "routing_key"])
+    routes = key_routes(messages if keys is None else keys, bindings, small)
+    if routes_small is None:
+        routes_small = fits_broadcast(routes)
+    if routes_small:
+        return messages.join(F.broadcast(routes), ["channel", "routing_key"])
+    return _salted(messages, routes, ["channel", "routing_key"])
 
 
 # ---------------------------------------------------------------- binding lifetimes
