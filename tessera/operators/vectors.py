@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numbers import (array_biggest, array_smallest, decode_vector,
                                        encode_vector, finite_or_null)
-from tessera.session import bounded_broadcast, materialize
+from tessera.operators.skew import salted_join
+from tessera.session import fits_broadcast, materialize
 
 POINT_KEY = ["vec_id", "idx"]
 
@@ -67,17 +68,25 @@ def shard_of(idx: Column, n: Column, shards: int) -> Column:
     return F.floor(((idx + 1) * F.lit(shards) - 1) / n).cast("int")
 
 
-def assign_shards(points: DataFrame, shards: int = 2) -> DataFrame:
+def assign_shards(points: DataFrame, shards: int = 2, small: bool | None = None) -> DataFrame:
     """vec_id, idx, value, shard for distinct positions, cut into ``shards`` contiguous parts.
 
     The per-vector sizes are one row per vector; they are broadcast when that table is
-    small, else joined by a shuffle that AQE splits when one vector holds most rows.
+    small, else joined by a shuffle in which vectors holding a large share of all positions
+    are salted, so a vector holding most rows is spread over many tasks.
     """
     pts = distinct_points(points)
     # One row per vector, computed once: its size check and the join both read it.
-    sizes = bounded_broadcast(materialize(vector_sizes(pts)))
-    return (pts.join(sizes, "vec_id")
-            .select("vec_id", "idx", "value", shard_of(F.col("idx"), F.col("n"), shards).alias("shard")))
+    sizes = materialize(vector_sizes(pts))
+    if small is None:
+        small = fits_broadcast(sizes)
+    if small:
+        joined = pts.join(F.broadcast(sizes), "vec_id")
+    else:
+        total = sizes.agg(F.sum("n")).first()[0] or 0
+        hot = sizes.where(F.col("n") * 1000 >= F.lit(total)).select("vec_id")
+        joined = salted_join(pts, sizes, ["vec_id"], hot, salt_by="idx")
+    return joined.select("vec_id", "idx", "value", shard_of(F.col("idx"), F.col("n"), shards).alias("shard"))
 
 
 def shard_extremes(points: DataFrame, shards: int = 2) -> DataFrame:

@@ -33,3 +33,10 @@ def test_routing_fallbacks_equal_broadcast_routing(spark, data_dir):
                      R.route_direct(msgs, binds, small=True).select(*cols).collect())
     assert_same_rows(R.route_topic(msgs, binds, routes_small=False).select(*cols).collect(),
                      R.route_topic(msgs, binds, routes_small=True).select(*cols).collect())
+
+
+def test_shard_fallback_equals_broadcast(spark, data_dir):
+    from tessera.operators import vectors as V
+    points = spark.read.parquet(f"{data_dir}/vector_points.parquet")
+    assert_same_rows(V.assign_shards(points, 2, small=False).collect(),
+                     V.assign_shards(points, 2, small=True).collect())
