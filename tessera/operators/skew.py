@@ -23,7 +23,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], max_hot: int = 1000) -> DataF
     """
     counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     total = counts.agg(F.sum("_rows")).first()[0] or 0
-    return counts.where(F.col("_rows") * max_hot >= total).select(*keys) if total else counts.limit(0).select(*keys)
+    return counts.where((F.col("_rows") * max_hot >= F.lit(total)) & (F.lit(total) > 0)).select(*keys)
 
 
 def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], hot: DataFrame,
