@@ -15,13 +15,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import materialize
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], max_hot: int = 1000) -> DataFrame:
     """The keys holding at least 1/max_hot of all rows (at most max_hot of them).
 
-    Counting is a map-side-combined aggregate; the threshold comes from the same counts.
+    Counting is a map-side-combined aggregate; the threshold comes from the same counts,
+    which are stored once in the checkpoint folder.
     """
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    # Stored once: the total and the hot keys both read it without recomputing ``rows``.
+    counts = materialize(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")))
     total = counts.agg(F.sum("_rows")).first()[0] or 0
     return counts.where((F.col("_rows") * max_hot >= F.lit(total)) & (F.lit(total) > 0)).select(*keys)
 
