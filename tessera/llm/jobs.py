@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import jaccard, licenses, mixing, quality_rules, token_counts, url_rules
+from tessera.llm import (jaccard, licenses, mixing, piece_encoding, quality_model, quality_rules, token_counts,
+                         url_rules, vector_search)
 from tessera.llm.tables import read
 
 #: Longest document in tokens that fits a training sequence.
@@ -60,3 +61,24 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by nine tenths of their three-word runs."""
     return jaccard.similar_groups(read(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return vector_search.nearest(read(spark, data_dir, "embeddings"), F.col("id") % 20 == 0, k=20)
+
+
+def piece_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document as the numbers of its pieces.
+
+    The vocabulary file lies in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = piece_encoding.encode(read(spark, data_dir, "documents"), model)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good text, by a classifier trained on all documents."""
+    docs = read(spark, data_dir, "documents")
+    return quality_model.score_texts(docs, quality_model.train(docs))

@@ -73,7 +73,7 @@ def _measure(column: pa.Array) -> dict[str, np.ndarray]:
     symbols = np.zeros(256, bool)
     symbols[list(SYMBOLS)] = True
     filled = np.searchsorted(words.start, lines.end) > np.searchsorted(words.start, lines.start)
-    repeated = _repeated_words(words)
+    repeated = repeated_words(words)
     ratio, odd_chunks = _compression(texts)
     base_failed = (n_words < FEWEST_WORDS) | (100 * repeated > MOST_REPEATED_PERCENT * n_words)
     low, high = _band(np.diff(texts.offsets))
@@ -81,7 +81,7 @@ def _measure(column: pa.Array) -> dict[str, np.ndarray]:
         "n_words": n_words,
         "word_chars": texts.sums(NOT_SPACE[data] & ((data & 0xC0) != 0x80)),
         "n_symbols": texts.sums(symbols[data]),
-        "n_dup_lines": _repeats(lines.row[filled], lines.hash[filled], len(n_words)),
+        "n_dup_lines": repeats(lines.row[filled], lines.hash[filled], len(n_words)),
         "n_repeat_words": repeated,
         "base_failed": base_failed,
         "kept": ~base_failed & (ratio >= low) & (ratio <= high) & (odd_chunks < 0.5),
@@ -95,13 +95,13 @@ def _of_row(row: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return mix(hashes ^ mix(row.astype(np.uint64)))
 
 
-def _repeats(row: np.ndarray, hashes: np.ndarray, n_rows: int) -> np.ndarray:
+def repeats(row: np.ndarray, hashes: np.ndarray, n_rows: int) -> np.ndarray:
     """How many elements of each text equal an earlier one."""
     _, kept = np.unique(_of_row(row, hashes), return_index=True)
     return np.bincount(row, minlength=n_rows) - np.bincount(row[kept], minlength=n_rows)
 
 
-def _repeated_words(words, window: int = 5) -> np.ndarray:
+def repeated_words(words, window: int = 5) -> np.ndarray:
     """How many words of each text lie in a window found twice or more in that text."""
     hashes, at = grams(words, window)
     keys = _of_row(words.row[at], hashes)
