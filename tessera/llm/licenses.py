@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.words import ALPHANUMERIC, find_words, grams, read_texts, slices
+from tessera.session import bounded_broadcast
 
 GRAM = 3
 
@@ -100,7 +101,7 @@ def license_spans(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + N
     rows are scanned one by one; other columns are ignored.
     """
     hits = text_grams(docs, id_column, text_column).join(
-        template_grams(docs.sparkSession, templates), "gram")
+        bounded_broadcast(template_grams(docs.sparkSession, templates)), "gram")
     diagonals = hits.groupBy("row", "template", (F.col("at") - F.coalesce("place", F.lit(0))).alias("start")).agg(
         F.first("id").alias("id"), F.first("label").alias("label"), F.first("phrase").alias("phrase"),
         F.first("size").alias("size"), F.count_distinct("place").alias("found"))
