@@ -7,6 +7,7 @@ differ, only the ranges below that differ are looked at, down to the damaged rec
 
 from __future__ import annotations
 
+import gzip
 import re
 from collections.abc import Iterator
 
@@ -19,6 +20,9 @@ from tessera.llm.tables import stored
 #: Ends a record; also what separates a record's header from its content.
 BREAK = "\r\n\r\n"
 
+#: The first bytes of compressed files.
+GZIP = b"\x1f\x8b"
+
 RANGE_BYTES = 1 << 16
 FANOUT = 16
 
@@ -35,15 +39,20 @@ def resource_record(record_id: Column, uri: Column, date: Column, content: Colum
 
 
 def write_archives(records: DataFrame, path: str) -> None:
-    """Write columns archive, place and record (text) as one file for each archive, by place."""
-    (records.repartition("archive").sortWithinPartitions("archive", "place").select("archive", "record")
-     .write.partitionBy("archive").option("lineSep", BREAK).text(path))
+    """Write columns archive, place and record (text) as one compressed file for each archive.
+
+    Records are ordered by place. An archive's rows must lie in one partition, as they do when
+    each task numbers the archives that it fills.
+    """
+    (records.sortWithinPartitions("archive", "place").select("archive", "record")
+     .write.partitionBy("archive").option("lineSep", BREAK).option("compression", "gzip").text(path))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every record below ``path``: archive, offset, uri and content, the record's bytes.
 
-    A record whose stated length is wrong ends where the next one begins.
+    Offsets count uncompressed bytes. A record whose stated length is wrong ends where the
+    next one begins.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
     files = files.select(F.regexp_extract("path", "archive=([^/]*)/", 1).alias("archive"), "content")
@@ -52,6 +61,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for archive, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                 data = content.as_buffer().to_pybytes()
+                data = gzip.decompress(data) if data.startswith(GZIP) else data
                 spans = list(record_spans(data))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([archive] * len(spans), pa.string()), pa.array([a for a, _ in spans], pa.int64()),
