@@ -14,6 +14,7 @@ two groups leave a task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,10 +33,10 @@ MOST_NEEDED = 4
 COMPARISON_COST = 8
 
 #: Tokens held by more texts than this put them into one family instead of pairing them.
-PAIRED_HOLDERS = 16
+PAIRED_HOLDERS = 32
 
 #: Texts of one family that a task compares with as many others.
-BLOCK = 128
+BLOCK = 256
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id",
@@ -76,7 +77,7 @@ def _sets(docs: DataFrame, words: int, percent: int, id_column: str, text_column
     """Each text's node (equal sets, equal nodes), set size and the tokens its prefix can hold."""
     rows = docs.select(docs[id_column].alias("id"), F.xxhash64(docs[text_column]).alias("text_key"),
                        docs[text_column].alias("text"))
-    border = counted_border(percent)
+    border = counted_border(words, percent)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,13 +99,13 @@ def _sets(docs: DataFrame, words: int, percent: int, id_column: str, text_column
                                  "n_shingles long, counted long, tokens array<long>")
 
 
-def counted_border(percent: int) -> int:
+def counted_border(words: int, percent: int) -> int:
     """Tokens below this hash have their holders counted: enough of them to fill a prefix.
 
-    All others come after them in the order, so a set needs its other tokens only if it has
-    few below the border.
+    Shorter runs are shared by chance more often, so more of them are counted. All others come
+    after them in the order, so a set needs its other tokens only if it has few below the border.
     """
-    return int(min(1.0, 1.6 * (100 - percent) / 100) * (2 ** 64 - 1)) - 2 ** 63
+    return int(min(1.0, (1 + 4 / words) * (100 - percent) / 100) * (2 ** 64 - 1)) - 2 ** 63
 
 
 def _shingles(column: pa.Array, words: int) -> list[np.ndarray]:
@@ -124,8 +125,8 @@ def _links(docs: DataFrame, rows: DataFrame, words: int, percent: int, text_colu
     """Links between nodes that connect every group of similar texts."""
     nodes = rows.where("node IS NOT NULL").groupBy("node").agg(
         F.first(F.struct("text_key", "n_shingles", "counted")).alias("of"), F.first("tokens").alias("tokens"))
-    prefixes = stored(_prefixes(nodes, rows, percent), "prefixes")
-    families = components(_family_links(prefixes))
+    prefixes = stored(_prefixes(nodes, rows, words, percent), "prefixes")
+    families = components(_family_links(prefixes, percent))
     members = stored(prefixes.join(families.withColumnRenamed("root", "family"), "node"), "members")
     sizes = members.groupBy("family").count()
     members = members.join(sizes, "family").withColumn("blocks", F.ceil(F.col("count") / BLOCK).cast("int"))
@@ -152,13 +153,13 @@ def _links(docs: DataFrame, rows: DataFrame, words: int, percent: int, text_colu
         lambda cell: compare(cell, percent), "a long, b long")
 
 
-def _prefixes(nodes: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+def _prefixes(nodes: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
     """The prefixes of all nodes that may have a partner: tokens that other nodes hold too.
 
     ``needed`` is how many prefix tokens a partner must share, unless it needs fewer itself.
     """
     tokens = nodes.select("node", F.explode("tokens").alias("token"))
-    border = F.lit(counted_border(percent))
+    border = F.lit(counted_border(words, percent))
     holders = tokens.where(F.col("token") < border).groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
     common = tokens.where(F.col("token") < border).join(holders, "token").select("node", "holders", "token")
     uncounted = tokens.where(F.col("token") >= border).select("node", F.lit(2 ** 62).alias("holders"), "token")
@@ -182,21 +183,28 @@ def _prefixes(nodes: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     best = F.array_min(F.filter(F.array(*map(cost, range(1, MOST_NEEDED + 1))), lambda c: c.isNotNull()))
     return (shared.join(sizes, "node").where(length(1) > 0).withColumn("needed", best["needed"])
             .withColumn("prefix", F.slice("shared", 1, F.greatest(F.lit(0), F.col("size") - least + F.col("needed") - own).cast("int")))
-            .select("node", "text_key", "needed", F.transform("prefix", lambda t: t["token"]).alias("prefix")))
+            .select("node", "text_key", "size", "needed", F.transform("prefix", lambda t: t["token"]).alias("prefix")))
 
 
-def _family_links(prefixes: DataFrame) -> DataFrame:
+def _family_links(prefixes: DataFrame, percent: int) -> DataFrame:
     """Links that put all possible partners into one family."""
-    held = prefixes.select(F.explode("prefix").alias("token"), "node", "needed")
-    tokens = held.groupBy("token").agg(F.count("*").alias("holders"), F.min("node").alias("first")).where("holders > 1")
+    held = prefixes.select(F.explode("prefix").alias("token"), "node", "needed", "size")
+    tokens = held.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
     held = stored(held.join(tokens, "token"), "held")
     rare = held.where(F.col("holders") <= PAIRED_HOLDERS)
-    partners = rare.select("token", F.col("node").alias("other"), F.col("needed").alias("other_needed"))
-    pairs = (rare.join(partners, "token").where("node < other").groupBy("node", "other")
+    partners = rare.select("token", *(F.col(c).alias(f"other_{c}") for c in ("node", "needed", "size")))
+    close = 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
+    pairs = (rare.join(partners, "token").where((F.col("node") < F.col("other_node")) & close)
+             .groupBy(F.col("node").alias("a"), F.col("other_node").alias("b"))
              .agg(F.count("*").alias("shared"), F.first(F.least("needed", "other_needed")).alias("needed"))
-             .where("shared >= needed").select(F.col("node").alias("a"), F.col("other").alias("b")))
-    common = held.where(F.col("holders") > PAIRED_HOLDERS).select(F.col("node").alias("a"), F.col("first").alias("b"))
-    return pairs.unionByName(common)
+             .where("shared >= needed").select("a", "b"))
+    # Partners differ by one size class at most, so each text joins its own and the next one.
+    size_class = F.floor(F.log(F.col("size")) / (math.log(100 / percent) + 1e-9)) if percent < 100 else F.col("size")
+    common = held.where(F.col("holders") > PAIRED_HOLDERS).select(
+        "token", "node", F.explode(F.array(size_class, size_class + 1)).alias("class"))
+    first = common.groupBy("token", "class").agg(F.min("node").alias("b"))
+    stars = common.join(first, ["token", "class"]).select(F.col("node").alias("a"), "b")
+    return pairs.unionByName(stars)
 
 
 def compare(cell: pa.Table, percent: int) -> pa.Table:
