@@ -161,7 +161,9 @@ def encode(docs: DataFrame, model: str, id_column: str = "doc_id", text_column:
 
     pieces = Pieces(model)
     words = rows.mapInArrow(vocabulary, "part long, word string")
-    encoded = encode_words(words.select("word").distinct(), pieces)
+    # A word's edges take many times its own space, so tasks get fewer words than usual.
+    partitions = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    encoded = encode_words(words.select("word").repartition(partitions, "word").distinct(), pieces)
     lookup = words.join(encoded, "word").select("part", "word", "ids")
     texts = rows.mapInArrow(pack, "part long, texts binary")
     kind = rows.schema["id"].dataType.simpleString()
