@@ -10,7 +10,6 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from functools import cached_property
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -62,11 +61,6 @@ class Vocabulary:
             self.merges.setdefault((number[left], number[right]), (rank, joined))
         self.special = [token["content"] for token in content["added_tokens"]]
 
-    @cached_property
-    def counter(self) -> TokenCounter:
-        """One counter for all tasks of a worker process."""
-        return TokenCounter(self)
-
 
 def merged_length(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> int:
     """How many symbols are left once no rule applies; equal ranks merge from the left."""
@@ -117,9 +111,9 @@ class _Counts(dict):
 class TokenCounter:
     """Counts the tokens of texts and remembers the counts of words it has seen."""
 
-    def __init__(self, vocabulary: Vocabulary):
-        self.special = re.compile("|".join(map(re.escape, vocabulary.special)) or r"(?!)")
-        self.pre_tokens = _Counts(lambda word: merged_length(list(word.encode("utf-8")), vocabulary.merges))
+    def __init__(self, merges: dict[tuple[int, int], tuple[int, int]], special: list[str]):
+        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
+        self.pre_tokens = _Counts(lambda word: merged_length(list(word.encode("utf-8")), merges))
         self.words = _Counts(lambda word: self._count(word if word[0] == "\n" else " " + word))
 
     def count(self, text: str) -> int:
@@ -146,12 +140,15 @@ def count_tokens(docs: DataFrame, vocabulary: str, id_column: str = "doc_id",
     tokens count as one each where they occur in a text. A null text counts as empty;
     repeated rows are counted alike; other columns are ignored.
     """
-    rules = docs.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary))
+    rules = docs.sparkSession.sparkContext.broadcast(vars(Vocabulary(vocabulary)))
     rows = docs.select(docs[id_column].alias(id_column), docs[text_column].alias("text"))
     kind = rows.schema[id_column].dataType.simpleString()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = rules.value.counter
+        # Kept with the rules, so that all tasks of a worker process share what it remembers.
+        if "counter" not in rules.value:
+            rules.value["counter"] = TokenCounter(rules.value["merges"], rules.value["special"])
+        counter = rules.value["counter"]
         for batch in batches:
             found = np.zeros(len(batch), np.int64)
             for row, text in enumerate(batch.column(1)):
