@@ -1,69 +1,30 @@
-"""Approximate heavy hitters with mergeable Misra-Gries summaries.
+"""Approximate heavy hitters with Spark's frequency sketch.
 
-Each task summarises its own words with at most ``counters`` counters; the summaries of
-all tasks are then added up by word in one small shuffle. A Misra-Gries summary never
-overcounts and undercounts any word by at most N / (counters + 1), N being the number of
-items summarised, and that bound still holds after summaries are merged. With
-``counters + 1 >= 4 / share`` the error stays below share * N / 4, which is enough to
-report every word at or above the share and none below half of it.
+Each task sketches its own words and the sketches are merged, so one small row per task is
+shuffled whatever the size of the vocabulary.
 """
 
 from __future__ import annotations
 
 import math
-import sys
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import materialize
-
-# Ship this module's functions to Python workers by value, so executors need no install.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_SUMMARY_SCHEMA = "word string, counter long"
-
-
-def _reduce(summary: pd.Series, counters: int) -> pd.Series:
-    """Keep at most ``counters`` counters: subtract the next largest counter from all."""
-    if len(summary) <= counters:
-        return summary
-    cut = summary.nlargest(counters + 1).iloc[-1]
-    kept = summary - cut
-    return kept[kept > 0]
-
-
-def _summarise(counters: int):
-    def summarise(batches):
-        summary = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            words = batch["word"]
-            seen += len(words)
-            summary = summary.add(words.value_counts(), fill_value=0).astype("int64")
-            summary = _reduce(summary, counters)
-        out = pd.DataFrame({"word": summary.index.astype(object), "counter": summary.values})
-        # The row with a null word carries the number of items this task summarised.
-        total = pd.DataFrame({"word": [None], "counter": [seen]})
-        yield pd.concat([out, total], ignore_index=True)
-    return summarise
-
 
 def heavy_hitters(word_rows: DataFrame, share: float = 0.001,
                   max_error_share: float = 0.0005) -> DataFrame:
     """word, count_estimate for every word whose count is at least ``share`` of all tokens.
 
     No word below half the share is reported, and every estimate is within
-    ``max_error_share`` of all tokens of the true count.
+    ``max_error_share`` of all tokens of the true count: the sketch's error is at most 3.5
+    divided by the number of words it can track.
     """
-    bound = min(share / 4.0, max_error_share / 2.0)
-    counters = int(math.ceil(1.0 / bound))
-    # At most counters + 1 rows per task, stored once so the total and the merge read them.
-    summaries = materialize(word_rows.select("word").mapInPandas(_summarise(counters), _SUMMARY_SCHEMA))
-    total = summaries.where(F.col("word").isNull()).agg(F.sum("counter")).first()[0] or 0
-    threshold = (share - bound) * total
-    merged = summaries.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("counter").alias("estimate"))
-    return (merged.where(F.col("estimate") >= F.lit(threshold))
-            .select("word", F.col("estimate").cast("bigint").alias("count_estimate")))
+    error = min(share / 4.0, max_error_share / 2.0)
+    tracked = 1 << math.ceil(math.log2(3.5 / error / 0.75))
+    sketched = word_rows.agg(
+        F.count("word").alias("total"),
+        F.approx_top_k("word", F.lit(math.ceil(2 / share)), F.lit(tracked)).alias("top"))
+    return (sketched.select("total", F.inline("top"))
+            .where(F.col("count") >= (share - error) * F.col("total"))
+            .select(F.col("item").alias("word"), F.col("count").alias("count_estimate")))

@@ -84,7 +84,8 @@ def assign_shards(points: DataFrame, shards: int = 2, small: bool | None = None)
         joined = pts.join(F.broadcast(sizes), "vec_id")
     else:
         total = sizes.agg(F.sum("n")).first()[0] or 0
-        hot = sizes.where(F.col("n") * 1000 >= F.lit(total)).select("vec_id")
+        hot = (sizes.where(F.col("n") * 1000 >= F.lit(total))
+               .select("vec_id", (F.col("n") / F.lit(total)).alias("share")))
         joined = salted_join(pts, sizes, ["vec_id"], hot, salt_by="idx")
     return joined.select("vec_id", "idx", "value", shard_of(F.col("idx"), F.col("n"), shards).alias("shard"))
 
@@ -109,8 +110,8 @@ def two_shard_report(points: DataFrame, partials: DataFrame | None = None) -> Da
     wide = partial.groupBy("vec_id").agg(
         F.min(F.when(F.col("shard") == 0, F.col("smallest"))).alias("s0_smallest"),
         F.max(F.when(F.col("shard") == 0, F.col("biggest"))).alias("s0_biggest"),
-        F.min(F.when(F.col("shard") == 1, F.col("smallest"))).alias("s1_smallest"),
-        F.max(F.when(F.col("shard") == 1, F.col("biggest"))).alias("s1_biggest"),
+        F.min(F.when(F.col("shard") >= 1, F.col("smallest"))).alias("s1_smallest"),
+        F.max(F.when(F.col("shard") >= 1, F.col("biggest"))).alias("s1_biggest"),
         F.min("smallest").alias("smallest"), F.max("biggest").alias("biggest"))
     return wide
 

@@ -81,8 +81,9 @@ def route_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_pattern_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each binding pattern with the distinct keys of its channel that it matches."""
-    keys = (_messages(spark, data_dir, ["channel", "routing_key"]).where(F.col("routing_key").isNotNull())
-            .groupBy("channel", "routing_key").agg(F.count(F.lit(1)).alias("messages")))
+    # An id used for several messages counts under each of its keys, so raw rows are counted.
+    keys = (read_table(spark, data_dir, "broker_messages").where(F.col("routing_key").isNotNull())
+            .groupBy("channel", "routing_key").agg(F.count_distinct("msg_id").alias("messages")))
     matched = R.key_pattern_matches(keys, _bindings(spark, data_dir))
     return matched.select("subscriber", "channel", "binding_key", "routing_key", "messages")
 
@@ -237,7 +238,7 @@ SELECT DISTINCT m.msg_id, m.channel, p.subscriber, m.routing_key
 FROM msg m JOIN pat p ON p.channel = m.channel AND {_TOPIC_MATCH}"""
 
 TOPIC_PATTERN_MATCHES_SQL = _MESSAGES_SQL + f""",
-keys AS (SELECT channel, routing_key, count(*)::BIGINT AS messages FROM msg
+keys AS (SELECT channel, routing_key, count(DISTINCT msg_id)::BIGINT AS messages FROM broker_messages
          WHERE routing_key IS NOT NULL GROUP BY channel, routing_key)
 SELECT p.subscriber, p.channel, p.binding_key, m.routing_key, m.messages
 FROM keys m JOIN pat p ON p.channel = m.channel AND {_TOPIC_MATCH}"""

@@ -24,17 +24,19 @@ RECOMMENDED_CONF = {
 # Largest number of rows a side may have before it is broadcast to every task.
 BROADCAST_ROW_LIMIT = 1_000_000
 
+# Largest size of such a side, measured as text.
+BROADCAST_BYTE_LIMIT = 256 << 20
+
 
 def cluster_conf(total_cores: int, input_bytes: int | None = None) -> dict[str, str]:
     """Partition settings for a cluster run over ``input_bytes`` of input.
 
-    Scans split files into 128 MB pieces. Shuffles start with about one partition per GB of
-    input (at least three per core, at most 100,000) and AQE merges them toward 128 MB, so
-    a partition fits in executor memory without spilling at any size; a partition five
-    times the median is split by the skew-join rule.
+    Scans split files into 128 MB pieces. Shuffles start with one partition for each 256 MB of
+    input (at least three per core), so that a partition fits in executor memory at any
+    size; AQE merges small ones toward 128 MB, and the skew-join rule splits a partition five
+    times the median.
     """
-    per_gb = (input_bytes or 0) // (1 << 30)
-    partitions = max(3 * total_cores, min(per_gb, 100_000))
+    partitions = max(3 * total_cores, (input_bytes or 0) // (256 << 20))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": "128m",
@@ -96,8 +98,13 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def fits_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``df`` has at most ``limit`` rows (reads at most limit + 1 of them)."""
-    return df.limit(limit + 1).count() <= limit
+    """Whether ``df`` has at most ``limit`` rows and BROADCAST_BYTE_LIMIT bytes.
+
+    At most limit + 1 rows are read.
+    """
+    size = F.octet_length(F.to_json(F.struct(*(df[f"`{c}`"] for c in df.columns))))
+    rows, size = df.select(size.alias("size")).limit(limit + 1).agg(F.count("*"), F.sum("size")).first()
+    return rows <= limit and (size or 0) <= BROADCAST_BYTE_LIMIT
 
 
 def broadcast_if(df: DataFrame, small: bool) -> DataFrame:

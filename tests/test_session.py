@@ -9,7 +9,7 @@ def test_cluster_conf_scales_with_input():
     small = cluster_conf(8)
     big = cluster_conf(4000, 100 << 40)
     assert small["spark.sql.shuffle.partitions"] == "24"
-    assert big["spark.sql.shuffle.partitions"] == "100000"
+    assert big["spark.sql.shuffle.partitions"] == str((100 << 40) // (256 << 20))
     assert big["spark.sql.files.maxPartitionBytes"] == "128m"
 
 
