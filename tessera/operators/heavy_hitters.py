@@ -24,7 +24,7 @@ def heavy_hitters(word_rows: DataFrame, share: float = 0.001,
     tracked = 1 << math.ceil(math.log2(3.5 / error / 0.75))
     sketched = word_rows.agg(
         F.count("word").alias("total"),
-        F.approx_top_k("word", F.lit(math.ceil(2 / share)), F.lit(tracked)).alias("top"))
+        F.expr(f"approx_top_k(word, {math.ceil(2 / share)}, {tracked})").alias("top"))
     return (sketched.select("total", F.inline("top"))
             .where(F.col("count") >= (share - error) * F.col("total"))
             .select(F.col("item").alias("word"), F.col("count").alias("count_estimate")))
