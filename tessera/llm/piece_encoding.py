@@ -143,6 +143,8 @@ def encode(docs: DataFrame, model: str, id_column: str = "doc_id", text_column:
                                              ["part", "texts"])
 
     def unpack(packed: pa.Table, words: pa.Table) -> pa.Table:
+        if "ids" not in words.column_names:  # no text has words; a side without rows lacks its columns
+            words = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.list_(pa.int32()))})
         ids = words["ids"].combine_chunks()
         starts, sizes = ids.offsets.to_numpy(), ids.value_lengths().to_numpy()
         values, place = ids.values.to_numpy(), dict(zip(words["word"].to_pylist(), range(len(words))))

@@ -52,8 +52,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, scale: float = 64
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     asked = queries.withColumn("block", at(blocks)).withColumn("slab", every(slabs))
     offered = rows.withColumn("slab", at(slabs)).withColumn("block", every(blocks))
+    schema = "query long, query_id long, row long, vec_id long, score long"
     found = asked.groupBy("slab", "block").cogroup(offered.groupBy("slab", "block")).applyInArrow(
-        lambda some, slab: search(some, slab, k), "query long, query_id long, row long, vec_id long, score long")
+        lambda some, slab: search(some, slab, k), schema)
     best = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("vec_id"), "row")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
@@ -69,6 +70,8 @@ def _matrix(column: pa.ChunkedArray, dimensions: int) -> np.ndarray:
 
 def search(queries: pa.Table, slab: pa.Table, k: int) -> pa.Table:
     """Each query's ``k`` best candidates of one slab."""
+    if not all("vector" in side.column_names for side in (queries, slab)):  # a side without rows lacks them
+        return pa.table({c: pa.array([], pa.int64()) for c in ("query", "query_id", "row", "vec_id", "score")})
     sizes = [int(pc.max(pc.list_value_length(t["vector"])).as_py() or 0) for t in (queries, slab)]
     asked, offered = _matrix(queries["vector"], max(sizes)), _matrix(slab["vector"], max(sizes))
     largest = [int(np.abs(m.astype(float)).max(initial=0)) for m in (asked, offered)]

@@ -54,6 +54,7 @@ def test_pieces_equal_the_library_and_decode_to_the_text(docs, scratch):
         assert got[i]["ids"] == library.encode(text or "")
         assert back[i]["text"] == (text or "")
     assert piece_encoding.encode(docs[1], model).count() == 0
+    assert [r.ids for r in piece_encoding.encode(docs[0].where("doc_id < 2"), model).collect()] == [[], []]
 
 
 def test_quality_rules_keep_prose_and_drop_junk(docs):
@@ -143,6 +144,8 @@ def test_nearest_vectors_equal_brute_force(spark):
     want = {(q, rank + 1, i, -s) for q in whole if q % 20 == 0 for rank, (s, i) in enumerate(
         sorted((-int(whole[q] @ whole[i]), i) for i in whole if i != q)[:5])}
     assert set(map(tuple, vector_search.nearest(table, F.col("id") % 20 == 0, k=5).collect())) == want
+    assert vector_search.nearest(table, F.col("id") < 0).count() == 0
+    assert vector_search.nearest(table.where("vec_id = 0"), F.col("id") == 0).count() == 0
 
 
 def test_archive_audit_finds_each_damaged_record(spark):
