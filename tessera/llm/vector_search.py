@@ -55,6 +55,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, scale: float = 64
     schema = "query long, query_id long, row long, vec_id long, score long"
     found = asked.groupBy("slab", "block").cogroup(offered.groupBy("slab", "block")).applyInArrow(
         lambda some, slab: search(some, slab, k), schema)
+    found = stored(found, "found")  # else a mere count would drop the vectors before the search
     best = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("vec_id"), "row")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
