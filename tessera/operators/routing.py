@@ -49,6 +49,15 @@ def distinct_messages(messages: DataFrame, columns: list[str] | None = None) ->
     return chosen.select(*[F.col("msg_id") if c == "msg_id" else F.col(f"_best.{c}").alias(c) for c in output])
 
 
+def published_messages(messages: DataFrame) -> DataFrame:
+    """Each published message once; works on tables and streams.
+
+    Only rows that agree in every message column are copies, so an id that was used again for
+    other content names another message, and the order of arrival changes nothing.
+    """
+    return messages.select(*MESSAGE_COLUMNS).dropDuplicates(MESSAGE_COLUMNS)
+
+
 def with_kinds(messages: DataFrame, exchanges: DataFrame, small: bool | None = None) -> DataFrame:
     """Add each message's channel ``kind`` (null for channels that were never declared)."""
     kinds = bounded_broadcast(exchanges.select("channel", "kind").dropDuplicates(["channel"]), small=small)
@@ -93,7 +102,8 @@ def _salted(messages: DataFrame, side: DataFrame, keys: list[str]) -> DataFrame:
     """A shuffle join of messages with a large side, hot keys split (see ``operators.skew``)."""
     if messages.isStreaming:
         return messages.join(side, keys)
-    return salted_join(messages, side, keys, hot_keys(messages.select(*keys), keys), salt_by="msg_id")
+    return salted_join(messages, side, keys, hot_keys(messages.select(*keys), keys),
+                       salt_by="msg_id" if "msg_id" in messages.columns else "ts")
 
 
 def route_direct(messages: DataFrame, bindings: DataFrame, small: bool | None = None) -> DataFrame:
@@ -214,76 +224,104 @@ def _day(ts):
     return F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("long")
 
 
-def bound_message_counts(messages: DataFrame, subscriptions: DataFrame,
-                         times: DataFrame | None = None) -> DataFrame:
+#: Later than any message: where intervals that are still open end.
+_NEVER = 2 ** 63 - 1
+
+
+def segment_starts(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """``messages`` with each ``ts`` replaced by the start of its time segment.
+
+    Segments are cut wherever a span begins or ends, and at midnight. All messages of a segment
+    meet the same bound subscribers, so they can be counted before they are routed. A message
+    is joined to one row, the sorted cuts of its day.
+    """
+    cuts = (live_spans(subscriptions).select(F.explode(F.array("bound_at", "unbound_at")).alias("_cut"))
+            .where(F.col("_cut").isNotNull())
+            .groupBy(_day(F.col("_cut")).alias("_day")).agg(F.collect_set("_cut").alias("_cuts")))
+    midnight = F.timestamp_micros(F.col("_day") * F.lit(86_400_000_000))
+    last_cut = F.array_max(F.filter("_cuts", lambda cut: cut <= F.col("ts")))
+    return (messages.withColumn("_day", _day(F.col("ts"))).join(bounded_broadcast(cuts), "_day", "left")
+            .withColumn("ts", F.coalesce(last_cut, midnight)).drop("_day", "_cuts"))
+
+
+def bound_message_counts(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """subscriber, messages published while bound (0 if none), spans = its span rows.
 
-    Spans are merged into disjoint intervals, so a message counts once per subscriber.
-    Intervals are cut into the days they cover and equi-joined to the messages on their
-    day (a range join): every message is compared only with intervals touching its day.
-    ``times`` may supply the messages' ts from a cheaper source (any superset of their
-    publish times) to bound the days.
+    Messages are counted for each time segment. An interval then holds the messages before its
+    end less those before its start, so messages are never joined to subscribers.
     """
-    islands = merged_spans(subscriptions)
-    stamped = messages.select("msg_id", "ts", _day(F.col("ts")).alias("_day"))
-    bounds = (messages if times is None else times).select(_day(F.col("ts")).alias("_day"))
-    first_day, last_day = bounds.agg(F.min("_day"), F.max("_day")).first()
-    counts_schema = "subscriber string, messages long"
-    if last_day is None:
-        counted = messages.sparkSession.createDataFrame([], counts_schema)
-    else:
-        # Only the days that hold messages matter, so intervals are clipped to them.
-        lo = F.greatest(_day(F.col("start")), F.lit(first_day))
-        hi = F.least(F.coalesce(_day(F.col("end")), F.lit(last_day)), F.lit(last_day))
-        days = (islands.where(lo <= hi)
-                .select("subscriber", "start", "end", F.explode(F.sequence(lo, hi)).alias("_day")))
-        days = bounded_broadcast(days)
-        hits = stamped.join(days, "_day").where(
-            (F.col("start") <= F.col("ts")) & (F.col("end").isNull() | (F.col("ts") < F.col("end"))))
-        counted = hits.groupBy("subscriber").agg(F.count(F.lit(1)).alias("messages"))
+    islands = merged_spans(subscriptions).select(
+        "subscriber", "start", F.coalesce("end", F.timestamp_micros(F.lit(_NEVER))).alias("end"))
+    counted = (segment_starts(messages.where(F.col("ts").isNotNull()).select("ts"), subscriptions)
+               .groupBy("ts").agg(F.count(F.lit(1)).alias("n")))
+    borders = islands.select(F.explode(F.array("start", "end")).alias("ts"), F.lit(0).cast("long").alias("n"))
+    points = materialize(counted.unionByName(borders).groupBy(_day(F.col("ts")).alias("_day"), "ts")
+                         .agg(F.sum("n").alias("n")))
+    earlier = lambda window: F.coalesce(F.sum("n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # One row per day: the only window that sees them all.
+    days = points.groupBy("_day").agg(F.sum("n").alias("n")).select(
+        "_day", earlier(Window.orderBy("_day")).alias("_days"))
+    before = (points.withColumn("_hours", earlier(Window.partitionBy("_day").orderBy("ts"))).join(days, "_day")
+              .select("ts", (F.col("_days") + F.col("_hours")).alias("before")))
+    ends = (islands.select("subscriber", F.explode(F.map_from_arrays(F.array(F.lit(-1), F.lit(1)), F.array("start", "end")))
+                           .alias("sign", "ts")))
+    totals = ends.join(before, "ts").groupBy("subscriber").agg(F.sum(F.col("sign") * F.col("before")).alias("messages"))
     span_rows = subscriptions.groupBy("subscriber").agg(F.count(F.lit(1)).alias("spans"))
-    return (span_rows.join(counted, "subscriber", "left")
+    return (span_rows.join(totals, "subscriber", "left")
             .select("subscriber", F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages"),
                     F.col("spans").cast("bigint")))
 
 
 # ---------------------------------------------------------------- declared routing
 
+def declared_routes(keys: DataFrame, bindings: DataFrame, exchanges: DataFrame, small_exchanges: bool) -> DataFrame:
+    """channel, match, subscriber for channels of every kind, stored once.
+
+    ``match`` is the routing key that a subscriber gets on direct and topic channels, and
+    empty on fanout channels, where keys do not count. ``keys`` holds the (channel,
+    routing_key) rows to route, repeats included; only distinct ones are tested.
+    """
+    small = fits_broadcast(bindings)
+    bound = with_kinds(bindings.select("channel", "subscriber", "binding_key").distinct(), exchanges, small_exchanges)
+    exact = bound.where(F.col("kind").isin("fanout", "direct")).select(
+        "channel", F.when(F.col("kind") == "direct", F.col("binding_key")).otherwise("").alias("match"), "subscriber")
+    topic_keys = (with_default_keys(with_kinds(keys.select("channel", "routing_key").distinct(), exchanges, small_exchanges))
+                  .where(F.col("kind") == "topic").select("channel", "routing_key").distinct())
+    matched = key_pattern_matches(topic_keys, bindings, small).select(
+        "channel", F.col("routing_key").alias("match"), "subscriber")
+    return materialize(exact.unionByName(matched).distinct())
+
+
+def _with_match(messages: DataFrame, exchanges: DataFrame, small: bool) -> DataFrame:
+    """Add ``kind`` and what ``declared_routes`` calls ``match``; null if the channel does not route."""
+    match = (F.when(F.col("kind") == "fanout", F.lit(""))
+             .when(F.col("kind").isin("direct", "topic"), F.col("routing_key")))
+    return with_default_keys(with_kinds(messages, exchanges, small)).withColumn("match", match)
+
+
 def route_by_kind(messages: DataFrame, bindings: DataFrame, exchanges: DataFrame,
                   keys: DataFrame | None = None) -> DataFrame:
     """Route every message by its channel's declared kind (fanout, direct or topic).
 
     Null keys take the direct and topic defaults first; queue channels and channels that
-    were never declared are not routed. Returns the message columns (those of
-    msg_id, ts, channel, routing_key, body that ``messages`` has) plus ``subscriber``.
+    were never declared are not routed. Returns the columns of ``messages`` and ``subscriber``.
     ``keys`` optionally supplies (channel, routing_key) rows of the same messages from a
-    cheaper source than ``messages`` for matching topic patterns.
+    cheaper source than ``messages``. All kinds share one table of routes and one join.
     """
-    small_exchanges = fits_broadcast(exchanges)
-    small_bindings = fits_broadcast(bindings)
-    typed = with_default_keys(with_kinds(messages, exchanges, small_exchanges))
-    topic_keys = with_default_keys(with_kinds(messages if keys is None else keys, exchanges, small_exchanges))
-    fanout = route_fanout(typed.where(F.col("kind") == "fanout"), bindings, small_bindings)
-    direct = route_direct(typed.where(F.col("kind") == "direct"), bindings, small_bindings)
-    topic = route_topic(typed.where(F.col("kind") == "topic"), bindings,
-                        topic_keys.where(F.col("kind") == "topic"), small_bindings)
-    cols = [c for c in MESSAGE_COLUMNS if c in messages.columns] + ["subscriber"]
-    return fanout.select(*cols).unionByName(direct.select(*cols)).unionByName(topic.select(*cols))
+    small = fits_broadcast(exchanges)
+    routes = declared_routes(messages if keys is None else keys, bindings, exchanges, small)
+    typed = _with_match(messages, exchanges, small)
+    if fits_broadcast(routes):
+        routed = typed.join(F.broadcast(routes), ["channel", "match"])
+    else:
+        routed = _salted(typed, routes, ["channel", "match"])
+    return routed.select(*messages.columns, "subscriber")
 
 
 def undelivered(messages: DataFrame, bindings: DataFrame, exchanges: DataFrame,
                 keys: DataFrame | None = None) -> DataFrame:
     """Messages on direct and topic channels that no binding of their channel matches."""
-    small_exchanges = fits_broadcast(exchanges)
-    small_bindings = fits_broadcast(bindings)
-    typed = (with_default_keys(with_kinds(messages, exchanges, small_exchanges))
-             .where(F.col("kind").isin("direct", "topic")))
-    direct_keys = bounded_broadcast(bindings.select("channel", F.col("binding_key").alias("routing_key"))
-                                    .distinct(), small=small_bindings)
-    direct = typed.where(F.col("kind") == "direct").join(direct_keys, ["channel", "routing_key"], "left_anti")
-    topics = typed.where(F.col("kind") == "topic")
-    topic_keys = with_default_keys(with_kinds(messages if keys is None else keys, exchanges, small_exchanges))
-    matched = bounded_broadcast(key_routes(topic_keys.where(F.col("kind") == "topic"), bindings, small_bindings)
-                                .select("channel", "routing_key").distinct())
-    topic = topics.join(matched, ["channel", "routing_key"], "left_anti")
-    return direct.unionByName(topic)
+    small = fits_broadcast(exchanges)
+    routes = declared_routes(messages if keys is None else keys, bindings, exchanges, small)
+    typed = _with_match(messages, exchanges, small).where(F.col("kind").isin("direct", "topic"))
+    return typed.join(bounded_broadcast(routes.select("channel", "match").distinct()), ["channel", "match"], "left_anti")

@@ -75,9 +75,13 @@ def assign_shards(points: DataFrame, shards: int = 2, small: bool | None = None)
     small, else joined by a shuffle in which vectors holding a large share of all positions
     are salted, so a vector holding most rows is spread over many tasks.
     """
-    pts = distinct_points(points)
+    return _with_shards(distinct_points(points), points, shards, small)
+
+
+def _with_shards(pts: DataFrame, points: DataFrame, shards: int, small: bool | None = None) -> DataFrame:
+    """The rows of ``pts`` with their shards, by the vectors' distinct positions in ``points``."""
     # One row per vector, computed once: its size check and the join both read it.
-    sizes = materialize(vector_sizes(pts))
+    sizes = materialize(vector_sizes(points.select(*POINT_KEY).distinct()))
     if small is None:
         small = fits_broadcast(sizes)
     if small:
@@ -91,14 +95,11 @@ def assign_shards(points: DataFrame, shards: int = 2, small: bool | None = None)
 
 
 def shard_extremes(points: DataFrame, shards: int = 2) -> DataFrame:
-    """vec_id, shard, smallest, biggest for every non-empty shard."""
-    return extremes(assign_shards(points, shards), by=("vec_id", "shard"))
+    """vec_id, shard, smallest, biggest for every non-empty shard.
 
-
-def merge_extremes(partials: DataFrame, by: Sequence[str] = ("vec_id",)) -> DataFrame:
-    """The least of the smallest and the greatest of the biggest partial results."""
-    return partials.groupBy(*by).agg(F.min("smallest").alias("smallest"),
-                                     F.max("biggest").alias("biggest"))
+    Repeated rows do not change extremes, so only the sizes need distinct positions.
+    """
+    return extremes(_with_shards(points, points, shards), by=("vec_id", "shard"))
 
 
 def two_shard_report(points: DataFrame, partials: DataFrame | None = None) -> DataFrame:
@@ -130,11 +131,10 @@ def points_to_arrays(points: DataFrame, chunk: int = 4096) -> DataFrame:
     """
     pts = distinct_points(points)
     chunks = (pts.groupBy("vec_id", F.floor(F.col("idx") / chunk).alias("_chunk"))
-              .agg(F.sort_array(F.collect_list(F.struct("idx", "value"))).alias("_part")))
+              .agg(F.transform(F.sort_array(F.collect_list(F.struct("idx", "value"))), lambda e: e["value"]).alias("_part")))
     whole = (chunks.groupBy("vec_id")
              .agg(F.sort_array(F.collect_list(F.struct("_chunk", "_part"))).alias("_parts")))
-    return whole.select("vec_id", F.transform(
-        F.flatten(F.transform("_parts", lambda p: p["_part"])), lambda e: e["value"]).alias("values"))
+    return whole.select("vec_id", F.flatten(F.transform("_parts", lambda p: p["_part"])).alias("values"))
 
 
 def generate_vector(spark, end: int, begin: int = 0, center: int = 5, vec_id: int = 0,

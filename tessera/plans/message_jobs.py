@@ -54,6 +54,11 @@ def _channel_messages(spark, data_dir, channel: str, columns: list[str] | None =
     return R.distinct_messages(_on_channel(_raw(spark, data_dir), channel), columns)
 
 
+def _channel_log(spark, data_dir, channel: str):
+    """What was published on one channel, without redelivered copies."""
+    return R.published_messages(_on_channel(_raw(spark, data_dir), channel))
+
+
 def message_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message with the publishers' default key and body filled in."""
     typed = R.with_kinds(_messages(spark, data_dir), _exchanges(spark, data_dir))
@@ -95,13 +100,13 @@ def _deliveries(routed: DataFrame, spark, data_dir) -> DataFrame:
 
 def fanout_deliveries(spark: SparkSession, data_dir: str, channel: str = "logs") -> DataFrame:
     """Fanout delivery of one channel's messages to subscribers bound at publish time."""
-    msgs = _channel_messages(spark, data_dir, channel)
+    msgs = _channel_log(spark, data_dir, channel)
     return _deliveries(R.route_fanout(msgs, _bindings(spark, data_dir)), spark, data_dir)
 
 
 def direct_deliveries(spark: SparkSession, data_dir: str, channel: str = "direct_logs") -> DataFrame:
     """Direct delivery of one channel's messages (null keys become 'info') while bound."""
-    msgs = _channel_messages(spark, data_dir, channel).withColumn(
+    msgs = _channel_log(spark, data_dir, channel).withColumn(
         "routing_key", F.coalesce("routing_key", F.lit(R.DIRECT_DEFAULT_KEY)))
     return _deliveries(R.route_direct(msgs, _bindings(spark, data_dir)), spark, data_dir)
 
@@ -109,26 +114,33 @@ def direct_deliveries(spark: SparkSession, data_dir: str, channel: str = "direct
 def topic_deliveries(spark: SparkSession, data_dir: str, channel: str = "topic_logs") -> DataFrame:
     """Topic delivery of one channel's messages (null keys become 'anonymous.info') while bound."""
     default = F.coalesce("routing_key", F.lit(R.TOPIC_DEFAULT_KEY))
-    msgs = _channel_messages(spark, data_dir, channel).withColumn("routing_key", default)
+    msgs = _channel_log(spark, data_dir, channel).withColumn("routing_key", default)
     keys = _on_channel(_keys(spark, data_dir), channel).withColumn("routing_key", default)
     return _deliveries(R.route_topic(msgs, _bindings(spark, data_dir), keys), spark, data_dir)
 
 
-def _declared_deliveries(spark, data_dir) -> DataFrame:
-    routed = R.route_by_kind(_messages(spark, data_dir, _ROUTING_COLUMNS), _bindings(spark, data_dir),
-                             _exchanges(spark, data_dir), keys=_keys(spark, data_dir))
+def _declared_deliveries(messages: DataFrame, spark, data_dir) -> DataFrame:
+    routed = R.route_by_kind(messages, _bindings(spark, data_dir), _exchanges(spark, data_dir),
+                             keys=_keys(spark, data_dir))
     return R.within_subscription(routed, _spans(spark, data_dir))
 
 
 def route_by_exchange_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message routed by its channel's declared kind to subscribers bound at the time."""
-    return _declared_deliveries(spark, data_dir).select("msg_id", "channel", "subscriber")
+    messages = _messages(spark, data_dir, _ROUTING_COLUMNS)
+    return _declared_deliveries(messages, spark, data_dir).select("msg_id", "channel", "subscriber")
 
 
 def subscriber_delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliveries and distinct delivered keys per subscriber and channel."""
-    return (_declared_deliveries(spark, data_dir).groupBy("subscriber", "channel")
-            .agg(F.count(F.lit(1)).alias("deliveries"),
+    """Deliveries and distinct delivered keys per subscriber and channel.
+
+    Messages with one key are counted for each time segment, and only the counts are routed.
+    """
+    counts = (R.segment_starts(_messages(spark, data_dir, _ROUTING_COLUMNS), _spans(spark, data_dir))
+              .groupBy("ts", "channel", "routing_key").agg(F.count(F.lit(1)).alias("messages")))
+    typed = R.with_default_keys(R.with_kinds(counts, _exchanges(spark, data_dir))).drop("kind")
+    return (_declared_deliveries(typed, spark, data_dir).groupBy("subscriber", "channel")
+            .agg(F.sum("messages").alias("deliveries"),
                  F.count_distinct("routing_key").alias("distinct_keys")))
 
 
@@ -141,8 +153,7 @@ def undelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscriber_bound_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages each subscriber's queue was bound for, and its number of spans."""
-    return R.bound_message_counts(_messages(spark, data_dir, ["ts"]), _spans(spark, data_dir),
-                                  times=_raw(spark, data_dir).select("ts"))
+    return R.bound_message_counts(_messages(spark, data_dir, ["ts"]), _spans(spark, data_dir))
 
 
 def subscriber_vector_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,10 +186,12 @@ def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel and UTC hour: messages, distinct routing keys and body bytes published."""
     hour = F.timestamp_micros(F.floor(F.unix_micros("ts") / F.lit(3_600_000_000)) * F.lit(3_600_000_000))
-    return (_messages(spark, data_dir).groupBy("channel", hour.alias("hour"))
+    # Bodies are measured in the scan, so they are not shuffled.
+    measured = _raw(spark, data_dir).withColumn("body", F.octet_length("body"))
+    return (R.distinct_messages(measured).groupBy("channel", hour.alias("hour"))
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count_distinct("routing_key").alias("distinct_keys"),
-                 F.coalesce(F.sum(F.octet_length("body")), F.lit(0)).cast("bigint").alias("body_bytes")))
+                 F.coalesce(F.sum("body"), F.lit(0)).cast("bigint").alias("body_bytes")))
 
 
 def task_costs(spark: SparkSession, data_dir: str, channel: str = "task_queue") -> DataFrame:
@@ -213,6 +226,14 @@ def _on_channel_sql(channel: str) -> str:
     return _MESSAGES_SQL.replace("FROM broker_messages\n", f"FROM broker_messages WHERE channel = '{channel}'\n")
 
 
+def _channel_log_sql(channel: str) -> str:
+    """The message CTEs with every published message of one channel."""
+    head, tail = _MESSAGES_SQL.split("bind AS", 1)
+    return f"""
+WITH msg AS (SELECT DISTINCT msg_id, ts, channel, routing_key, body FROM broker_messages WHERE channel = '{channel}'),
+bind AS{tail}"""
+
+
 _SUBJECT = "CASE WHEN {k} = '' THEN '' ELSE '.' || {k} END"
 _TOPIC_MATCH = "regexp_full_match(" + _SUBJECT.format(k="m.routing_key") + ", p.re)"
 _BOUND = ("EXISTS (SELECT 1 FROM spans s WHERE s.subscriber = d.subscriber AND s.bound_at <= d.ts "
@@ -243,20 +264,20 @@ keys AS (SELECT channel, routing_key, count(DISTINCT msg_id)::BIGINT AS messages
 SELECT p.subscriber, p.channel, p.binding_key, m.routing_key, m.messages
 FROM keys m JOIN pat p ON p.channel = m.channel AND {_TOPIC_MATCH}"""
 
-FANOUT_LOG_DELIVERY_SQL = _on_channel_sql('logs') + f""",
+FANOUT_LOG_DELIVERY_SQL = _channel_log_sql('logs') + f""",
 d AS (SELECT m.msg_id, b.subscriber, m.ts, m.routing_key, m.body
       FROM msg m JOIN (SELECT DISTINCT channel, subscriber FROM bind) b USING (channel)
       WHERE m.channel = 'logs')
 SELECT * FROM d WHERE {_BOUND}"""
 
-DIRECT_LOG_DELIVERY_SQL = _on_channel_sql('direct_logs') + f""",
+DIRECT_LOG_DELIVERY_SQL = _channel_log_sql('direct_logs') + f""",
 d AS (SELECT DISTINCT m.msg_id, b.subscriber, m.ts, m.routing_key, m.body
       FROM (SELECT msg_id, ts, channel, coalesce(routing_key, 'info') AS routing_key, body FROM msg) m
       JOIN bind b ON b.channel = m.channel AND b.binding_key = m.routing_key
       WHERE m.channel = 'direct_logs')
 SELECT * FROM d WHERE {_BOUND}"""
 
-TOPIC_LOG_DELIVERY_SQL = _on_channel_sql('topic_logs') + f""",
+TOPIC_LOG_DELIVERY_SQL = _channel_log_sql('topic_logs') + f""",
 d AS (SELECT DISTINCT m.msg_id, p.subscriber, m.ts, m.routing_key, m.body
       FROM (SELECT msg_id, ts, channel, coalesce(routing_key, 'anonymous.info') AS routing_key, body
             FROM msg) m
@@ -338,7 +359,7 @@ GROUP BY subscriber"""
 
 MESSAGE_LOG_SQL = "SELECT msg_id, ts, channel, routing_key, body, redelivered FROM broker_messages"
 
-QUEUE_CONSUME_SQL = _on_channel_sql('task_queue') + "SELECT msg_id, ts, routing_key, body FROM msg WHERE channel = 'task_queue'"
+QUEUE_CONSUME_SQL = _channel_log_sql('task_queue') + "SELECT msg_id, ts, routing_key, body FROM msg WHERE channel = 'task_queue'"
 
 LATE_MESSAGES_SQL = _MESSAGES_SQL + """,
 run AS (SELECT msg_id, channel, ts, max(ts) OVER (ORDER BY msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS newest
@@ -346,7 +367,7 @@ run AS (SELECT msg_id, channel, ts, max(ts) OVER (ORDER BY msg_id ROWS BETWEEN U
 SELECT msg_id, channel, ts, newest AS newest_before, (epoch_us(newest) - epoch_us(ts))::BIGINT AS behind_us
 FROM run WHERE newest > ts"""
 
-CHANNEL_HOURLY_TRAFFIC_SQL = _MESSAGES_SQL + """
+CHANNEL_HOURLY_TRAFFIC_SQL = _MESSAGES_SQL.replace("body NULLS FIRST", "octet_length(encode(body)) NULLS FIRST") + """
 SELECT channel, date_trunc('hour', ts AT TIME ZONE 'UTC') AS hour, count(*)::BIGINT AS messages,
        count(DISTINCT routing_key)::BIGINT AS distinct_keys, coalesce(sum(octet_length(encode(body))), 0)::BIGINT AS body_bytes
 FROM msg GROUP BY channel, date_trunc('hour', ts AT TIME ZONE 'UTC')"""

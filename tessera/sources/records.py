@@ -74,9 +74,9 @@ def valid_texts(records: DataFrame, dedupe: bool = True, extra: list[str] | None
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """topic, partition, offset, reason for each distinct record that cannot become lines."""
-    return (distinct_records(records.select(*RECORD_KEY, "value"))
-            .select(*RECORD_KEY, rejection_reason(F.col("value")).alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    rejected = (records.select(*RECORD_KEY, rejection_reason(F.col("value")).alias("reason"))
+                .where(F.col("reason").isNotNull()))
+    return distinct_records(rejected)  # a stream remembers only the names of rejected records
 
 
 def replayed_records(records: DataFrame) -> DataFrame:

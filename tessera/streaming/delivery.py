@@ -1,6 +1,6 @@
 """Streaming delivery of logged messages to subscribers, and consuming one queue.
 
-The message stream is deduplicated by msg_id in the state store. ``stream_deliveries``
+Redelivered copies are dropped in the state store. ``stream_deliveries``
 routes it with stream-static joins (any sink can take the result); ``start_deliveries``
 routes each micro-batch with the batch routing code instead, so topic patterns are tested
 once per distinct key of the batch, and writes each batch once (see
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import routing as R
-from tessera.session import fits_broadcast
+from tessera.session import fits_broadcast, materialize
 from tessera.sources.batches import write_batch_once
 
 DELIVERY_COLUMNS = ["msg_id", "subscriber", "ts", "routing_key", "body"]
@@ -23,7 +23,7 @@ DELIVERY_COLUMNS = ["msg_id", "subscriber", "ts", "routing_key", "body"]
 def stream_deliveries(messages: DataFrame, bindings: DataFrame, subscriptions: DataFrame,
                       mode: str, channel: str) -> DataFrame:
     """Deliveries of one channel's messages by ``mode`` ('fanout', 'direct' or 'topic')."""
-    msgs = R.distinct_messages(messages.where(F.col("channel") == channel))
+    msgs = R.published_messages(messages.where(F.col("channel") == channel))
     if mode == "fanout":
         routed = R.route_fanout(msgs, bindings)
     elif mode == "direct":
@@ -64,9 +64,11 @@ def start_deliveries(messages: DataFrame, bindings: DataFrame, subscriptions: Da
     """Route one channel's message stream batch by batch into write-once folders of ``out_dir``."""
     small_bindings = fits_broadcast(bindings)
     small_spans = fits_broadcast(subscriptions)
-    msgs = _with_default_key(R.distinct_messages(messages.where(F.col("channel") == channel)), mode)
+    msgs = _with_default_key(R.published_messages(messages.where(F.col("channel") == channel)), mode)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if mode == "topic":  # reads the batch for its keys and for its messages
+            batch = materialize(batch)
         deliveries = route_batch(batch, bindings, subscriptions, mode, small_bindings, small_spans)
         write_batch_once(deliveries, out_dir, batch_id)
 
@@ -85,6 +87,6 @@ def append_stream(rows: DataFrame, path: str, checkpoint: str, trigger: dict | N
 
 
 def consume_queue(messages: DataFrame, channel: str) -> DataFrame:
-    """One channel's messages, each msg_id once: msg_id, ts, routing_key, body."""
-    return (R.distinct_messages(messages.where(F.col("channel") == channel))
+    """One channel's messages, each once: msg_id, ts, routing_key, body."""
+    return (R.published_messages(messages.where(F.col("channel") == channel))
             .select("msg_id", "ts", "routing_key", "body"))

@@ -90,6 +90,19 @@ def test_binding_lifetime(spark, spans, expected):
     assert [(r.messages, r.spans) for r in counts] == [(len(expected), len(spans))]
 
 
+def test_bound_messages_at_borders_and_far_in_the_future(spark):
+    spans = _spans(spark, [(3, 6), (6, 7), (90_000, None)])
+    at = [START + dt.timedelta(seconds=s) for s in (2, 3, 6, 7, 90_000)] + [dt.datetime(9000, 1, 1), None]
+    messages = spark.createDataFrame(list(enumerate(at)), "msg_id long, ts timestamp")
+    assert [(r.messages, r.spans) for r in R.bound_message_counts(messages, spans).collect()] == [(4, 3)]
+
+
+def test_ids_used_again_name_other_messages(spark):
+    rows = [(1, START, "c", "k", None), (1, START, "c", "k", None), (1, START, "c", "k", "x")]
+    messages = spark.createDataFrame(rows, "msg_id long, ts timestamp, channel string, routing_key string, body string")
+    assert sorted(r.body or "" for r in R.published_messages(messages).collect()) == ["", "x"]
+
+
 def test_merged_spans(spark):
     got = R.merged_spans(_spans(spark, [(1, 3), (2, 5), (5, 6), (8, 9), (10, None), (12, 13), (4, 4)])) \
         .orderBy("start").collect()
