@@ -2,16 +2,20 @@
 
 Each distinct word is encoded once. Its substrings up to the longest piece's length are
 joined to the piece table; the matches are the edges of the word's lattice, which are grouped
-by word and folded: the best-scored piece that joins two neighbours is merged until none is
-left. A set of bits marks where pieces begin, so each step is a few operations on a number.
+by word and folded, best score first: an edge that spans exactly two neighbours merges them.
+One pass is enough where no piece scores better than the pieces it is merged from; the few
+words that hold one of the exceptions, such as long runs of spaces, and very long words are
+merged one by one instead, where the texts are put together. A set of bits marks where pieces
+begin, so each step is a few operations on a number.
 Texts are then put together from their words' pieces, many texts at a time.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -47,13 +51,29 @@ class Pieces:
         if any(len(WORDS.findall(piece)) != 1 for piece, _, _ in self.rows):
             raise ValueError("the vocabulary has pieces that reach across words")
         self.known = {piece: (-score, i) for piece, i, score in self.rows}
+        early = sorted((piece for piece in self.known if not self.merges_last(piece)), key=len)
+        #: Pieces that score better than their parts, without those that contain another one.
+        self.early = [piece for i, piece in enumerate(early) if not any(other in piece for other in early[:i])]
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The pieces with their numbers and scores."""
         return spark.createDataFrame(self.rows, "piece string, id int, score double")
 
+    def merges_last(self, piece: str) -> bool:
+        """Whether a piece, written alone, is merged after all the pieces that it is made of."""
+        borders, costs = list(range(len(piece) + 1)), [float("-inf")]
+        while len(borders) > 2:
+            joins = [(self.known[part][0], i) for i in range(1, len(borders) - 1)
+                     if (part := piece[borders[i - 1]:borders[i + 1]]) in self.known]
+            if not joins:
+                return True
+            cost, at = min(joins)
+            costs.append(cost)
+            del borders[at]
+        return len(costs) == 1 or costs[-1] > max(costs[:-1])
+
     def encode_word(self, word: str) -> list[int]:
-        """The pieces of one word, for words too long to fold."""
+        """The pieces of one word, for words that cannot be folded."""
         known = self.known
 
         class Rules:
@@ -74,13 +94,19 @@ def split_words(text: str) -> list[str]:
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """Each row's ``word`` with ``ids``, the numbers of its pieces. Words must be distinct."""
+    """``word``, ``parts`` and ``ids``, the numbers of the word's pieces, for all words that can be folded.
+
+    Words must be distinct; ``parts`` is any array that goes with them.
+    """
     spark = words.sparkSession
     length = F.length("word")
-    edges = (words.where(length <= FOLDED_LENGTH)
-             .select("word", F.explode(F.sequence(F.lit(0), length - 1)).alias("start"))
-             .select("word", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(pieces.longest), length - F.col("start"))))
-                     .alias("size"))
+    folds = length <= FOLDED_LENGTH
+    for piece in pieces.early:
+        folds &= ~F.contains("word", F.lit(piece))
+    edges = (words.where(folds)
+             .select("word", "parts", F.explode(F.sequence(F.lit(0), length - 1)).alias("start"))
+             .select("word", "parts", "start",
+                     F.explode(F.sequence(F.lit(1), F.least(F.lit(pieces.longest), length - F.col("start")))).alias("size"))
              .withColumn("piece", F.expr("substring(word, start + 1, size)"))
              .join(bounded_broadcast(pieces.table(spark)), "piece", "left")
              .where("id IS NOT NULL OR size = 1"))
@@ -89,15 +115,17 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
         F.expr("shiftleft(1L, start) | shiftleft(1L, start + size)").alias("ends"),
         F.expr("shiftleft(shiftleft(1L, size - 1) - 1, start + 1)").alias("inside"),
         F.when(F.col("id").isNull(), F.hex(F.encode("piece", "UTF-8"))).alias("bytes"))
-    lattices = edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+    # The first character's edge alone carries the word's parts.
+    parts = F.when((F.col("start") == 0) & (F.col("size") == 1), F.col("parts"))
+    lattices = edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"),
+                                         F.first(parts, ignorenulls=True).alias("parts"))
 
-    def merge(borders: Column, _: Column) -> Column:
-        joins = F.filter("edges", lambda e: (borders.bitwiseAND(e["ends"]) == e["ends"])
-                         & (F.bit_count(borders.bitwiseAND(e["inside"])) == 1))
-        return borders.bitwiseAND(F.bitwise_not(F.coalesce(F.get(joins, F.lit(0))["inside"], F.lit(0).cast("long"))))
+    def merge(borders: Column, e: Column) -> Column:
+        joins = (borders.bitwiseAND(e["ends"]) == e["ends"]) & (F.bit_count(borders.bitwiseAND(e["inside"])) == 1)
+        return F.when(joins, borders.bitwiseAND(F.bitwise_not(e["inside"]))).otherwise(borders)
 
     everywhere = F.expr("shiftleft(1L, length(word) + 1) - 1")
-    folded = lattices.withColumn("borders", F.aggregate(F.sequence(F.lit(1), F.length("word")), everywhere, merge))
+    folded = lattices.withColumn("borders", F.aggregate("edges", everywhere, merge))
     chosen = F.filter("edges", lambda e: (F.col("borders").bitwiseAND(e["ends"]) == e["ends"])
                       & (F.col("borders").bitwiseAND(e["inside"]) == 0))
     in_order = F.array_sort(F.transform(chosen, lambda e: F.struct(e["start"], e["id"], e["bytes"])))
@@ -106,14 +134,7 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
         lambda i: F.conv(F.substring(e["bytes"], i * 2 + 1, F.lit(2)), 16, 10).cast("int") + pieces.first_byte)
     ids = F.flatten(F.transform(in_order, lambda e: F.when(e["id"].isNotNull(), F.array(e["id"])).otherwise(by_bytes(e))))
 
-    def encode_long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(map(pieces.encode_word, batch.column(0).to_pylist()), pa.list_(pa.int32()))],
-                ["word", "ids"])
-
-    long_words = words.where(length > FOLDED_LENGTH).select("word").mapInArrow(encode_long, "word string, ids array<int>")
-    return folded.select("word", ids.alias("ids")).unionByName(long_words)
+    return folded.select("word", "parts", ids.alias("ids"))
 
 
 def encode(docs: DataFrame, model: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -145,18 +166,22 @@ def encode(docs: DataFrame, model: str, id_column: str = "doc_id", text_column:
     def unpack(packed: pa.Table, words: pa.Table) -> pa.Table:
         if "ids" not in words.column_names:  # no text has words; a side without rows lacks its columns
             words = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.list_(pa.int32()))})
-        ids = words["ids"].combine_chunks()
-        starts, sizes = ids.offsets.to_numpy(), ids.value_lengths().to_numpy()
-        values, place = ids.values.to_numpy(), dict(zip(words["word"].to_pylist(), range(len(words))))
-        owners, found = [], []
+        place = defaultdict(None, zip(words["word"].to_pylist(), range(len(words))))
+        place.default_factory = place.__len__  # words that were not folded follow the others
+        owners, places = [], []
         for blob in packed["texts"]:
             batch = pa.ipc.open_stream(blob.as_buffer()).read_next_batch()
             owners.append(batch.column("id"))
-            for text in texts_of(batch):
-                at = np.fromiter(map(place.__getitem__, split_words(text)), np.int64)
-                size = sizes[at]
-                ends = np.cumsum(size)
-                found.append(values[np.repeat(starts[at] - ends + size, size) + np.arange(size.sum())])
+            places += [np.fromiter(map(place.__getitem__, split_words(text)), np.int64) for text in texts_of(batch)]
+        merged = [pieces.encode_word(word) for word in islice(place, len(words), None)]
+        ids = words["ids"].combine_chunks()
+        sizes = np.concatenate([ids.value_lengths().to_numpy(), np.array([len(m) for m in merged], np.int32)])
+        values = np.concatenate([ids.flatten().to_numpy(), np.fromiter(chain.from_iterable(merged), np.int32)])
+        starts, found = np.cumsum(sizes, dtype=np.int64) - sizes, []
+        for at in places:
+            size = sizes[at]
+            ends = np.cumsum(size)
+            found.append(values[np.repeat(starts[at] - ends + size, size) + np.arange(size.sum())])
         offsets = np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32)
         return pa.table({"id": pa.chunked_array(owners),
                          "ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found)))})
@@ -165,8 +190,8 @@ def encode(docs: DataFrame, model: str, id_column: str = "doc_id", text_column:
     words = rows.mapInArrow(vocabulary, "part long, word string")
     # A word's edges take many times its own space, so tasks get fewer words than usual.
     partitions = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    encoded = encode_words(words.select("word").repartition(partitions, "word").distinct(), pieces)
-    lookup = words.join(encoded, "word").select("part", "word", "ids")
+    owners = words.repartition(partitions, "word").groupBy("word").agg(F.collect_list("part").alias("parts"))
+    lookup = encode_words(owners, pieces).select(F.explode("parts").alias("part"), "word", "ids")
     texts = rows.mapInArrow(pack, "part long, texts binary")
     kind = rows.schema["id"].dataType.simpleString()
     return texts.groupBy("part").cogroup(lookup.groupBy("part")).applyInArrow(
