@@ -5,9 +5,9 @@ joined to the piece table; the matches are the edges of the word's lattice, whic
 by word and folded, best score first: an edge that spans exactly two neighbours merges them.
 One pass is enough where no piece scores better than the pieces it is merged from; the few
 words that hold one of the exceptions, such as long runs of spaces, and very long words are
-merged one by one instead, where the texts are put together. A set of bits marks where pieces
-begin, so each step is a few operations on a number.
-Texts are then put together from their words' pieces, many texts at a time.
+merged one by one instead. A set of bits marks where pieces begin, so each step is a few
+operations on a number. Texts travel as the numbers of their words, many texts at a time, and
+are put together from their words' pieces.
 """
 
 from __future__ import annotations
@@ -15,11 +15,12 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+from pyarrow import parquet
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,6 +73,10 @@ class Pieces:
             del borders[at]
         return len(costs) == 1 or costs[-1] > max(costs[:-1])
 
+    def folds(self, word: str) -> bool:
+        """Whether one pass over its lattice encodes the word."""
+        return len(word) <= FOLDED_LENGTH and not any(piece in word for piece in self.early)
+
     def encode_word(self, word: str) -> list[int]:
         """The pieces of one word, for words that cannot be folded."""
         known = self.known
@@ -93,17 +98,35 @@ def split_words(text: str) -> list[str]:
     return WORDS.findall(SPACE + text.replace(" ", SPACE)) if text else []
 
 
+def number_words(texts: list[str]) -> tuple[dict[str, int], list[np.ndarray]]:
+    """The distinct words of some texts, numbered as they appear, and each text as such numbers."""
+    number = defaultdict(None)
+    number.default_factory = number.__len__
+    return number, [np.fromiter(map(number.__getitem__, split_words(text)), np.int32) for text in texts]
+
+
+def lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    """Arrays of numbers as one column."""
+    offsets = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(arrays).astype(np.int32)))
+
+
+def to_bytes(table: pa.Table) -> bytes:
+    """A table with a column ``numbers`` of lists, compressed."""
+    sink = pa.BufferOutputStream()
+    parquet.write_table(table, sink, compression="zstd", use_dictionary=False, write_statistics=False,
+                        column_encoding={"numbers.list.element": "BYTE_STREAM_SPLIT"})
+    return sink.getvalue().to_pybytes()
+
+
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """``word``, ``parts`` and ``ids``, the numbers of the word's pieces, for all words that can be folded.
+    """``parts`` and ``ids``, the numbers of the word's pieces, for distinct words that can be folded.
 
-    Words must be distinct; ``parts`` is any array that goes with them.
+    ``parts`` is any array that goes with a word.
     """
     spark = words.sparkSession
     length = F.length("word")
-    folds = length <= FOLDED_LENGTH
-    for piece in pieces.early:
-        folds &= ~F.contains("word", F.lit(piece))
-    edges = (words.where(folds)
+    edges = (words
              .select("word", "parts", F.explode(F.sequence(F.lit(0), length - 1)).alias("start"))
              .select("word", "parts", "start",
                      F.explode(F.sequence(F.lit(1), F.least(F.lit(pieces.longest), length - F.col("start")))).alias("size"))
@@ -134,7 +157,7 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
         lambda i: F.conv(F.substring(e["bytes"], i * 2 + 1, F.lit(2)), 16, 10).cast("int") + pieces.first_byte)
     ids = F.flatten(F.transform(in_order, lambda e: F.when(e["id"].isNotNull(), F.array(e["id"])).otherwise(by_bytes(e))))
 
-    return folded.select("word", "parts", ids.alias("ids"))
+    return folded.select("parts", ids.alias("ids"))
 
 
 def encode(docs: DataFrame, model: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -152,47 +175,49 @@ def encode(docs: DataFrame, model: str, id_column: str = "doc_id", text_column:
 
     def vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            words = pa.array(set(chain.from_iterable(map(split_words, texts_of(batch)))), pa.string())
-            yield pa.RecordBatch.from_arrays([pa.repeat(batch.column(0)[0], len(words)), words], ["part", "word"])
+            words = {word: i for word, i in number_words(texts_of(batch))[0].items() if pieces.folds(word)}
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(batch.column(0)[0], len(words)), pa.array(words.values(), pa.int32()),
+                 pa.array(words, pa.string())], ["part", "number", "word"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-                writer.write_batch(batch)
-            yield pa.RecordBatch.from_arrays([batch.column(0)[:1], pa.array([sink.getvalue().to_pybytes()])],
-                                             ["part", "texts"])
+            words, texts = number_words(texts_of(batch))
+            merged = {i: pieces.encode_word(word) for word, i in words.items() if not pieces.folds(word)}
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0)[:1], pa.array([to_bytes(pa.table({"id": batch.column("id"), "numbers": lists(texts)}))]),
+                 pa.array([list(merged)], pa.list_(pa.int32())),
+                 pa.array([list(merged.values())], pa.list_(pa.list_(pa.int32())))],
+                ["part", "texts", "number", "ids"])
 
     def unpack(packed: pa.Table, words: pa.Table) -> pa.Table:
-        if "ids" not in words.column_names:  # no text has words; a side without rows lacks its columns
-            words = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.list_(pa.int32()))})
-        place = defaultdict(None, zip(words["word"].to_pylist(), range(len(words))))
-        place.default_factory = place.__len__  # words that were not folded follow the others
-        owners, places = [], []
-        for blob in packed["texts"]:
-            batch = pa.ipc.open_stream(blob.as_buffer()).read_next_batch()
-            owners.append(batch.column("id"))
-            places += [np.fromiter(map(place.__getitem__, split_words(text)), np.int64) for text in texts_of(batch)]
-        merged = [pieces.encode_word(word) for word in islice(place, len(words), None)]
-        ids = words["ids"].combine_chunks()
-        sizes = np.concatenate([ids.value_lengths().to_numpy(), np.array([len(m) for m in merged], np.int32)])
-        values = np.concatenate([ids.flatten().to_numpy(), np.fromiter(chain.from_iterable(merged), np.int32)])
-        starts, found = np.cumsum(sizes, dtype=np.int64) - sizes, []
-        for at in places:
+        # A part is one batch of texts; its words were either folded or merged.
+        sides = [words] if "ids" in words.column_names else []  # a side without rows lacks its columns
+        number, ids = packed["number"].combine_chunks().flatten(), packed["ids"].combine_chunks().flatten()
+        numbers = np.concatenate([number.to_numpy(), *(side["number"].to_numpy() for side in sides)])
+        found = [ids, *(side["ids"].combine_chunks() for side in sides)]
+        length = np.concatenate([f.value_lengths().to_numpy() for f in found])
+        values = np.concatenate([f.flatten().to_numpy() for f in found])
+        starts, sizes = np.zeros(len(numbers), np.int64), np.zeros(len(numbers), np.int64)
+        starts[numbers], sizes[numbers] = np.cumsum(length, dtype=np.int64) - length, length
+        texts = parquet.read_table(pa.BufferReader(packed["texts"][0].as_buffer()))
+        column, encoded = texts["numbers"].combine_chunks(), []
+        places, borders = column.values.to_numpy(), column.offsets.to_numpy()
+        for begin, end in zip(borders[:-1], borders[1:]):
+            at = places[begin:end]
             size = sizes[at]
             ends = np.cumsum(size)
-            found.append(values[np.repeat(starts[at] - ends + size, size) + np.arange(size.sum())])
-        offsets = np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32)
-        return pa.table({"id": pa.chunked_array(owners),
-                         "ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found)))})
+            encoded.append(values[np.repeat(starts[at] - ends + size, size) + np.arange(size.sum())])
+        return pa.table({"id": texts["id"], "ids": lists(encoded)})
 
     pieces = Pieces(model)
-    words = rows.mapInArrow(vocabulary, "part long, word string")
+    words = rows.mapInArrow(vocabulary, "part long, number int, word string")
     # A word's edges take many times its own space, so tasks get fewer words than usual.
     partitions = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    owners = words.repartition(partitions, "word").groupBy("word").agg(F.collect_list("part").alias("parts"))
-    lookup = encode_words(owners, pieces).select(F.explode("parts").alias("part"), "word", "ids")
-    texts = rows.mapInArrow(pack, "part long, texts binary")
+    owners = (words.repartition(partitions, "word").groupBy("word")
+              .agg(F.collect_list(F.struct("part", "number")).alias("parts")))
+    lookup = encode_words(owners, pieces).select(F.inline("parts"), "ids")
+    texts = rows.mapInArrow(pack, "part long, texts binary, number array<int>, ids array<array<int>>")
     kind = rows.schema["id"].dataType.simpleString()
     return texts.groupBy("part").cogroup(lookup.groupBy("part")).applyInArrow(
         unpack, f"id {kind}, ids array<int>").withColumnRenamed("id", id_column)
