@@ -8,10 +8,11 @@ spreads even a busy reply queue over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.fibonacci import fibonacci_table, leading_integer
+from tessera.session import materialize
 
 NAME = ["correlation_id", "reply_to"]
 
@@ -67,6 +68,39 @@ def round_trip_latency(requests: DataFrame, replies: DataFrame) -> DataFrame:
                     "replies")
 
 
+def _ranked_latencies(latencies: DataFrame, percents: dict[str, int]) -> DataFrame:
+    """day and, for each name and percentage p of a day's n latencies, the one at rank ceil(p * n / 100).
+
+    Latencies are counted, then ranked within each second; the counts of whole seconds add what
+    lies before, so one busy day is ranked by many tasks.
+    """
+    counts = materialize(latencies.groupBy("day", "latency_us").agg(F.count(F.lit(1)).alias("n"))
+                         .withColumn("second", F.floor(F.col("latency_us") / 1_000_000)))
+    earlier = Window.partitionBy("day").orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
+    seconds = (counts.groupBy("day", "second").agg(F.sum("n").alias("n"))
+               .select("day", "second", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
+                       F.sum("n").over(Window.partitionBy("day")).alias("total")))
+    rank = F.col("before") + F.sum("n").over(Window.partitionBy("day", "second").orderBy("latency_us"))
+    ranked = counts.join(seconds, ["day", "second"]).withColumn("rank", rank)
+    return ranked.groupBy("day").agg(*[
+        F.min(F.when(F.col("rank") * 100 >= F.col("total") * p, F.col("latency_us"))).alias(name)
+        for name, p in percents.items()])
+
+
+def daily_service(requests: DataFrame, replies: DataFrame, timeout_us: int) -> DataFrame:
+    """Per UTC day of sending: requests, those answered in time, late or never, median_us and p95_us."""
+    latency = round_trip_latency(requests, replies).select(*NAME, "latency_us")
+    day = F.date_from_unix_date(F.floor(F.unix_micros("first_ts") / 86_400_000_000).cast("int"))
+    # Null names match no reply, as in every other report.
+    sent = materialize(distinct_requests(requests).join(latency, NAME, "left").select(day.alias("day"), "latency_us"))
+    totals = sent.groupBy("day").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("latency_us") <= timeout_us).alias("in_time"),
+        F.count_if(F.col("latency_us") > timeout_us).alias("late"),
+        F.count_if(F.col("latency_us").isNull()).alias("unanswered"))
+    ranks = _ranked_latencies(sent.where(F.col("latency_us").isNotNull()), {"median_us": 50, "p95_us": 95})
+    return totals.join(ranks, "day", "left")
+
+
 def duplicate_replies(requests: DataFrame, replies: DataFrame) -> DataFrame:
     """Requests answered two or more times on their own queue."""
     return (reply_summary(requests, replies).where(F.col("replies") >= 2)

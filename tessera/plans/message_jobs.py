@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.topics import pattern_regex, topic_matches
 from tessera.operators import routing as R
+from tessera.operators.incidents import incidents
 from tessera.operators.tasks import with_costs, workload_by_day
 from tessera.operators.vectors import running_extremes
 from tessera.plans.vector_jobs import distinct_messages as distinct_vector_messages
@@ -194,6 +196,14 @@ def channel_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.coalesce(F.sum("body"), F.lit(0)).cast("bigint").alias("body_bytes")))
 
 
+def critical_log_incidents(spark: SparkSession, data_dir: str, channel: str = "topic_logs",
+                           pattern: str = "*.critical", gap_minutes: int = 10) -> DataFrame:
+    """Critical log messages that follow each other closely, grouped into incidents per routing key."""
+    matching = _channel_log(spark, data_dir, channel).where(
+        topic_matches(F.col("routing_key"), pattern_regex(F.lit(pattern))))
+    return incidents(matching, "routing_key", gap_minutes * 60_000_000)
+
+
 def task_costs(spark: SparkSession, data_dir: str, channel: str = "task_queue") -> DataFrame:
     """Each queued task with its simulated cost in seconds."""
     return with_costs(_channel_messages(spark, data_dir, channel)).select("msg_id", "body", "cost_seconds")
@@ -264,6 +274,16 @@ keys AS (SELECT channel, routing_key, count(DISTINCT msg_id)::BIGINT AS messages
 SELECT p.subscriber, p.channel, p.binding_key, m.routing_key, m.messages
 FROM keys m JOIN pat p ON p.channel = m.channel AND {_TOPIC_MATCH}"""
 
+CRITICAL_LOG_INCIDENTS_SQL = r"""
+WITH log AS (SELECT DISTINCT msg_id, ts, channel, routing_key, body FROM broker_messages
+             WHERE channel = 'topic_logs' AND regexp_full_match(routing_key, '[^.]*\.critical')),
+     flagged AS (SELECT *, coalesce(ts - lag(ts) OVER w > INTERVAL 10 MINUTE, true)::INT AS new
+                 FROM log WINDOW w AS (PARTITION BY routing_key ORDER BY ts, msg_id, body)),
+     runs AS (SELECT *, sum(new) OVER (PARTITION BY routing_key ORDER BY ts, msg_id, body ROWS UNBOUNDED PRECEDING) AS run
+              FROM flagged)
+SELECT routing_key, min(ts) AS started_at, max(ts) AS ended_at, count(*)::BIGINT AS messages
+FROM runs GROUP BY routing_key, run"""
+
 FANOUT_LOG_DELIVERY_SQL = _channel_log_sql('logs') + f""",
 d AS (SELECT m.msg_id, b.subscriber, m.ts, m.routing_key, m.body
       FROM msg m JOIN (SELECT DISTINCT channel, subscriber FROM bind) b USING (channel)

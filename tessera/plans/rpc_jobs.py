@@ -56,6 +56,11 @@ def rpc_round_trip_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.round_trip_latency(_requests(spark, data_dir), _replies(spark, data_dir))
 
 
+def rpc_daily_service_report(spark: SparkSession, data_dir: str, timeout_seconds: int = 25) -> DataFrame:
+    """How well requests were answered each day: in time, late or never, and how fast."""
+    return P.daily_service(_requests(spark, data_dir), _replies(spark, data_dir), timeout_seconds * 1_000_000)
+
+
 def rpc_orphan_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replies that match no request, with the reason."""
     return P.orphan_replies(_requests(spark, data_dir), _replies(spark, data_dir))
@@ -108,6 +113,16 @@ SELECT q.correlation_id, q.reply_to, (epoch_us(min(r.ts)) - epoch_us(q.first_ts)
        count(*)::BIGINT AS replies
 FROM req q JOIN rpc_replies r USING (correlation_id, reply_to) GROUP BY q.correlation_id, q.reply_to, q.first_ts"""
 
+RPC_DAILY_SERVICE_REPORT_SQL = _REQ_SQL + """,
+timed AS (SELECT q.first_ts::DATE AS day, epoch_us(min(r.ts)) - epoch_us(q.first_ts) AS us
+          FROM req q LEFT JOIN rpc_replies r USING (correlation_id, reply_to)
+          GROUP BY q.correlation_id, q.reply_to, q.first_ts),
+days AS (SELECT day, count(*) AS requests, count(*) FILTER (us <= 25000000) AS in_time,
+                count(*) FILTER (us > 25000000) AS late, count(*) FILTER (us IS NULL) AS unanswered,
+                list_sort(list(us) FILTER (us IS NOT NULL)) AS sorted FROM timed GROUP BY day)
+SELECT day, requests, in_time, late, unanswered, sorted[(len(sorted) + 1) // 2] AS median_us,
+       sorted[(len(sorted) * 95 + 99) // 100] AS p95_us FROM days"""
+
 RPC_ORPHAN_REPLIES_SQL = _REQ_SQL + """
 SELECT r.correlation_id, r.reply_to, r.ts, r.body,
        CASE WHEN EXISTS (SELECT 1 FROM req q WHERE q.correlation_id = r.correlation_id)

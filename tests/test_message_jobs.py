@@ -13,6 +13,7 @@ from tests.compare import assert_same_rows
 
 ORACLES = [
     (M.message_defaults, M.MESSAGE_DEFAULTS_SQL),
+    (M.critical_log_incidents, M.CRITICAL_LOG_INCIDENTS_SQL),
     (M.route_fanout, M.ROUTE_FANOUT_SQL),
     (M.route_direct, M.ROUTE_DIRECT_SQL),
     (M.route_topic, M.ROUTE_TOPIC_SQL),

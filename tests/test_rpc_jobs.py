@@ -15,6 +15,7 @@ ORACLES = [
     (J.rpc_reply_correlation, J.RPC_REPLY_CORRELATION_SQL),
     (J.rpc_pending_requests, J.RPC_PENDING_REQUESTS_SQL),
     (J.rpc_round_trip_latency, J.RPC_ROUND_TRIP_LATENCY_SQL),
+    (J.rpc_daily_service_report, J.RPC_DAILY_SERVICE_REPORT_SQL),
     (J.rpc_orphan_replies, J.RPC_ORPHAN_REPLIES_SQL),
     (J.rpc_duplicate_replies, J.RPC_DUPLICATE_REPLIES_SQL),
     (J.rpc_retry_report, J.RPC_RETRY_REPORT_SQL),
