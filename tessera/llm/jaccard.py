@@ -64,10 +64,11 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column
 def drop_similar(docs: DataFrame, words: int = 5, percent: int = 80, text_column: str = "text") -> DataFrame:
     """One row of each group of similar texts, with all its columns.
 
-    ``docs`` must come from stored files, so that reading them again gives the same order. The
-    first row of each group stays; null and blank texts all stay.
+    The first row of each group stays; null and blank texts all stay. Rows are numbered once and
+    stored, because a second scan may split the files, and so number the rows, differently.
     """
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc"))
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")),
+                      "numbered")
     groups = similar_groups(numbered.select("row", f"doc.`{text_column}`"), words, percent, "row", text_column)
     dropped = stored(groups.where("row != component_id").select("row"), "dropped")
     return numbered.join(dropped, "row", "left_anti").select("doc.*")

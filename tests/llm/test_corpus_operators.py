@@ -106,6 +106,28 @@ def test_similar_groups_equal_brute_force(spark, docs):
     assert jaccard.similar_groups(docs[1]).count() == 0
 
 
+def test_dropping_similar_texts_survives_other_file_splits(spark, scratch, monkeypatch):
+    # Made-up texts: every one is there twice and shares no words with the others.
+    rows = [(i, " ".join(f"w{i // 2}x{j}" for j in range(20))) for i in range(40)]
+    path = os.path.join(scratch, "split-docs")
+    spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(8, "doc_id").write.parquet(path)
+    size, find = "spark.sql.files.maxPartitionBytes", jaccard.similar_groups
+    before = spark.conf.get(size)
+
+    def find_then_split(*args):
+        groups = find(*args).localCheckpoint()
+        spark.conf.set(size, "4k")
+        return groups
+
+    monkeypatch.setattr(jaccard, "similar_groups", find_then_split)
+    spark.conf.set(size, "1g")
+    try:
+        kept = [r.doc_id // 2 for r in jaccard.drop_similar(spark.read.parquet(path)).collect()]
+    finally:
+        spark.conf.set(size, before)
+    assert sorted(kept) == list(range(20))
+
+
 def test_mix_meets_its_targets(spark, docs):
     rows = [(i, "w " * (1 + i % 37), f"s{i % 3}" if i % 4 else None) for i in range(3000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
