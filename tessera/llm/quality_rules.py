@@ -20,8 +20,14 @@ from tessera.llm.words import NOT_NEWLINE, NOT_SPACE, find_words, grams, mix, re
 SYMBOLS = b"#*$%&|<>"
 CHUNK_BYTES = 4096
 
-#: Smallest and largest compressed share allowed for texts from so many bytes on.
-BANDS = ((0, 0.0, 9.0), (100, 0.35, 1.2), (300, 0.25, 0.95), (1000, 0.2, 0.85), (10_000, 0.15, 0.8))
+#: Smallest and largest compressed share allowed for texts from so many bytes on. The largest
+#: lie just above good prose and, from 130 bytes on, below base64 text.
+BANDS = ((0, 0.0, 9.0), (100, 0.35, 1.1), (130, 0.35, 0.98), (160, 0.35, 0.93), (200, 0.35, 0.88), (300, 0.25, 0.81),
+         (500, 0.25, 0.74), (700, 0.25, 0.69), (1000, 0.2, 0.65), (2000, 0.2, 0.58), (4096, 0.2, 0.54),
+         (10_000, 0.15, 0.5))
+
+#: Added to the largest share for text wholly outside ASCII, whose scripts have more letters.
+WIDE_ALLOWANCE = 0.2
 
 FEWEST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
@@ -76,7 +82,8 @@ def _measure(column: pa.Array) -> dict[str, np.ndarray]:
     repeated = repeated_words(words)
     ratio, odd_chunks = _compression(texts)
     base_failed = (n_words < FEWEST_WORDS) | (100 * repeated > MOST_REPEATED_PERCENT * n_words)
-    low, high = _band(np.diff(texts.offsets))
+    sizes = np.diff(texts.offsets)
+    low, high = _band(sizes, texts.sums(data >= 0x80) / np.maximum(sizes, 1))
     return {
         "n_words": n_words,
         "word_chars": texts.sums(NOT_SPACE[data] & ((data & 0xC0) != 0x80)),
@@ -115,10 +122,10 @@ def repeated_words(words, window: int = 5) -> np.ndarray:
     return np.bincount(words.row[covered], minlength=len(words.first) - 1)
 
 
-def _band(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The allowed ratios of texts of these sizes in bytes."""
+def _band(sizes: np.ndarray, wide: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The allowed ratios of texts of these sizes in bytes and shares of bytes outside ASCII."""
     level = np.searchsorted([b[0] for b in BANDS], sizes, side="right") - 1
-    return np.array([b[1] for b in BANDS])[level], np.array([b[2] for b in BANDS])[level]
+    return np.array([b[1] for b in BANDS])[level], np.array([b[2] for b in BANDS])[level] + WIDE_ALLOWANCE * wide
 
 
 def _compression(texts) -> tuple[np.ndarray, np.ndarray]:
@@ -133,6 +140,7 @@ def _compression(texts) -> tuple[np.ndarray, np.ndarray]:
         if sizes[row] > CHUNK_BYTES:
             starts = np.arange(begin, end - CHUNK_BYTES + 1, CHUNK_BYTES)
             shares = np.array([len(compress(data[a:a + CHUNK_BYTES])) for a in starts]) / CHUNK_BYTES
-            low, high = _band(np.array([CHUNK_BYTES]))
+            wide = np.array([np.mean(texts.data[a:a + CHUNK_BYTES] >= 0x80) for a in starts])
+            low, high = _band(np.full(len(starts), CHUNK_BYTES), wide)
             odd[row] = np.mean((shares < low) | (shares > high))
     return ratio, odd

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -67,6 +69,41 @@ def test_quality_rules_keep_prose_and_drop_junk(docs):
     assert quality_rules.judge_texts(docs[1]).count() == 0
 
 
+# Made-up stories in scripts whose letters take two or three bytes, and one in English.
+STORIES = [
+    "清晨的雾还没有散， 河边的老桥上已经站满了卖菜的人。\n"
+    "王婶把新摘的黄瓜摆在竹篮里， 一边吆喝， 一边跟隔壁摊子的年轻人聊起昨夜的暴雨。\n"
+    "她说屋顶漏了三处， 孩子们用脸盆接水， 整晚都没睡好。\n"
+    "太阳慢慢升起来， 照在湿漉漉的石板路上， 远处传来火车的汽笛声。\n"
+    "镇上的小学今天开学， 几个背着书包的孩子踩着水洼跑过去， 笑声惊飞了屋檐下的麻雀。\n"
+    "中午时分， 茶馆里坐满了客人， 说书先生敲响醒木， 讲起一百年前修桥的故事：那时候木匠李师傅带着徒弟， 从山里运来最结实的松木， 花了整整两个冬天才把桥修好。\n"
+    "听众们喝着热茶， 嗑着瓜子， 谁也不愿意提前离开。\n"
+    "傍晚又下起了小雨， 灯笼一盏一盏亮起来， 映在河面上轻轻摇晃。",
+    "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью и "
+    "должны поступать в отношении друг друга в духе братства. Утренний туман ещё не рассеялся, а на старом "
+    "мосту уже толпились торговцы овощами. Бабушка раскладывала свежие огурцы в корзине и рассказывала соседу "
+    "о вчерашнем ливне: крыша протекла в трёх местах, дети подставляли тазы и почти не спали. Солнце медленно "
+    "поднималось над мокрой мостовой, вдалеке послышался гудок поезда. Сегодня начинались занятия в школе, и "
+    "дети с ранцами бежали, перепрыгивая через лужи.",
+    "The morning fog had not lifted yet, but the old bridge by the river was already crowded with people "
+    "selling vegetables. Grandmother laid fresh cucumbers in her basket and told the young man at the next "
+    "stall about last night's storm: the roof leaked in three places, the children caught water in basins, and "
+    "hardly anyone slept. Slowly the sun climbed above the wet paving stones, and far away a train blew its "
+    "whistle. School began today, so pupils with heavy satchels ran past, jumping over puddles and frightening "
+    "sparrows from the eaves. At noon the tea house filled up; a storyteller struck the table and spoke of "
+    "how, a hundred years ago, a carpenter named Lee hauled the toughest pine from the mountains and needed "
+    "two whole winters to finish the bridge.",
+]
+
+
+def test_base64_text_is_rejected_and_prose_of_any_script_kept():
+    data = np.random.default_rng(1).bytes(40_000)
+    dumps = [base64.encodebytes(data[:n]).decode() for n in (600, 1000, 3000, 9000, 40_000)]
+    assert not any(quality_rules.measure(pa.array(dumps))["kept"].to_pylist())
+    prose = [story[:n] for story in STORIES for n in (150, 300, 600)]
+    assert all(quality_rules.measure(pa.array(prose))["kept"].to_pylist())
+
+
 def test_licences_are_found_whole_and_changed(spark, docs):
     got = by_id(licenses.license_spans(docs[0]))
     assert sorted((s["label"], s["start"]) for s in got[9]["spans"]) == [("cc-by-nc", 4), ("mit", 0), ("mit", 7)]
