@@ -22,7 +22,7 @@ CHUNK_BYTES = 4096
 
 #: Smallest and largest compressed share allowed for texts from so many bytes on. The largest
 #: lie just above good prose and, from 130 bytes on, below base64 text.
-BANDS = ((0, 0.0, 9.0), (100, 0.35, 1.1), (130, 0.35, 0.98), (160, 0.35, 0.93), (200, 0.35, 0.88), (300, 0.25, 0.81),
+BANDS = ((0, 0.0, np.inf), (100, 0.35, 1.1), (130, 0.35, 0.98), (160, 0.35, 0.93), (200, 0.35, 0.88), (300, 0.25, 0.81),
          (500, 0.25, 0.74), (700, 0.25, 0.69), (1000, 0.2, 0.65), (2000, 0.2, 0.58), (4096, 0.2, 0.54),
          (10_000, 0.15, 0.5))
 
@@ -40,7 +40,7 @@ def judge_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     """Counts, compression ratios and a verdict for every row.
 
     ``ratio`` is the whole text's compressed share (null without text) and ``odd_chunks`` the
-    share of its chunks outside their band. A null text counts as empty and is rejected.
+    share of its bytes in chunks outside their band. A null text counts as empty and is rejected.
     Repeated rows are judged alike; other columns are ignored.
     """
     rows = docs.select(docs[id_column].alias(id_column), docs[text_column].alias("text"))
@@ -129,7 +129,7 @@ def _band(sizes: np.ndarray, wide: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _compression(texts) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's compressed share and the share of its chunks outside their band."""
+    """Each text's compressed share and the share of its bytes in chunks outside their band."""
     compress = zstandard.ZstdCompressor(level=3).compress
     data = memoryview(texts.data)
     sizes = np.diff(texts.offsets)
@@ -138,9 +138,9 @@ def _compression(texts) -> tuple[np.ndarray, np.ndarray]:
         begin, end = texts.offsets[row], texts.offsets[row + 1]
         ratio[row] = len(compress(data[begin:end])) / sizes[row]
         if sizes[row] > CHUNK_BYTES:
-            starts = np.arange(begin, end - CHUNK_BYTES + 1, CHUNK_BYTES)
-            shares = np.array([len(compress(data[a:a + CHUNK_BYTES])) for a in starts]) / CHUNK_BYTES
-            wide = np.array([np.mean(texts.data[a:a + CHUNK_BYTES] >= 0x80) for a in starts])
-            low, high = _band(np.full(len(starts), CHUNK_BYTES), wide)
-            odd[row] = np.mean((shares < low) | (shares > high))
+            chunks = [texts.data[a:min(a + CHUNK_BYTES, end)] for a in range(begin, end, CHUNK_BYTES)]
+            length = np.array([len(c) for c in chunks])
+            shares = np.array([len(compress(c)) for c in chunks]) / length
+            low, high = _band(length, np.array([np.mean(c >= 0x80) for c in chunks]))
+            odd[row] = np.average((shares < low) | (shares > high), weights=length)
     return ratio, odd

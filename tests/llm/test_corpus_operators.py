@@ -104,6 +104,15 @@ def test_base64_text_is_rejected_and_prose_of_any_script_kept():
     assert all(quality_rules.measure(pa.array(prose))["kept"].to_pylist())
 
 
+def test_the_end_of_a_text_counts_by_its_bytes():
+    random = np.random.default_rng(2)
+    words = ["".join(random.choice(list("abcdefghij"), 6)) for _ in range(400)]
+    prose = " ".join(random.choice(words, 3000))
+    text = prose[:4096] + " " + "x" * 4094 + " " + prose[4096:8104]
+    got = {name: column[0].as_py() for name, column in quality_rules.measure(pa.array([text])).items()}
+    assert got["odd_chunks"] == pytest.approx(4096 / 12_200) and got["kept"]
+
+
 def test_licences_are_found_whole_and_changed(spark, docs):
     got = by_id(licenses.license_spans(docs[0]))
     assert sorted((s["label"], s["start"]) for s in got[9]["spans"]) == [("cc-by-nc", 4), ("mit", 0), ("mit", 7)]
