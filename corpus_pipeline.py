@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.llm import jaccard, mixing, piece_encoding, quality_model, quality_rules
 from tessera.llm.tables import read, stored
@@ -30,8 +31,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or drop documents so that the sources get their weights."""
-    return mixing.sample_mix(docs)
+    """Repeat or drop documents so that the sources get their weights, long ones dropped less often."""
+    return mixing.sample_mix(docs, preference=mixing.longer_first(F.col("text")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -19,8 +19,11 @@ URL_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"),
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix takes that weighs the sources 3, 1, 2 in turn."""
-    mixed = mixing.mix_sources(read(spark, data_dir, "documents"))
+    """How many words of each document a mix takes that weighs the sources 3, 1, 2 in turn.
+
+    Within a source, long documents are more likely to be taken.
+    """
+    mixed = mixing.mix_sources(read(spark, data_dir, "documents"), preference=mixing.longer_first(F.col("text")))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 

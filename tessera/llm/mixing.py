@@ -57,6 +57,11 @@ def draw(id_column: Column, text: Column) -> Column:
     return (F.shiftrightunsigned(hashed, 12) + F.lit(0.5)) / F.lit(float(1 << 52))
 
 
+def longer_first(text: Column) -> Column:
+    """A preference for long documents, which hold more context: the square root of their length."""
+    return F.sqrt(F.greatest(F.length(text), F.lit(1)))
+
+
 def rank(chance: Column, rest: Column, preference: Column) -> Column:
     """Place in the order of random odds divided by odds of inclusion, from 0 on.
 
@@ -137,11 +142,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
 
 
 def sample_mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
-               id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
-    """The mix itself: every document as often as it was taken, with all its columns."""
-    _, plan = _plan(docs, weights, share, most, id_column, text_column, source_column, None)
+               id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
+               preference: Column | None = None) -> DataFrame:
+    """The mix itself: every document as often as ``mix_sources`` takes it, with all its columns."""
+    _, plan = _plan(docs, weights, share, most, id_column, text_column, source_column, preference)
     whole = docs.select(F.struct(*docs.columns).alias("doc"), docs[source_column].alias("source"),
-                        draw(docs[id_column], docs[text_column]).alias("chance"), F.lit(1.0).alias("preference"),
+                        draw(docs[id_column], docs[text_column]).alias("chance"), _odds(preference).alias("preference"),
                         docs[text_column].rlike(WORD).cast("int").alias("size"))
     joined = whole.join(plan, whole["source"].eqNullSafe(plan["source"]))
     repeated = joined.select("doc", F.explode(F.array_repeat(F.lit(1), _copies().cast("int"))))
@@ -154,10 +160,13 @@ def _copies() -> Column:
     return F.col("copies") + F.coalesce(taken, F.lit(False)).cast("long")
 
 
+def _odds(preference: Column | None) -> Column:
+    return F.lit(1.0) if preference is None else F.coalesce(preference, F.lit(1.0))
+
+
 def _plan(docs, weights, share, most, id_column, text_column, source_column, preference):
-    preference = F.coalesce(preference, F.lit(1.0)) if preference is not None else F.lit(1.0)
     sized = stored(docs.select(
         docs[id_column].alias("id"), docs[source_column].alias("source"), word_count(docs[text_column]).alias("size"),
-        draw(docs[id_column], docs[text_column]).alias("chance"), preference.alias("preference")), "sizes")
+        draw(docs[id_column], docs[text_column]).alias("chance"), _odds(preference).alias("preference")), "sizes")
     targets = source_targets(source_sizes(sized, weights), share, most).withColumnRenamed("size", "source_size")
     return sized, cut_offs(sized, stored(targets, "targets"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -14,7 +15,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm import (jaccard, licenses, mixing, piece_encoding, quality_model, quality_rules, token_counts,
+from tessera.llm import (jaccard, jobs, licenses, mixing, piece_encoding, quality_model, quality_rules, token_counts,
                          url_rules, vector_search, warc)
 
 PROSE = ("The river rose slowly over the old stone bridge while traders packed their carts, and nobody in "
@@ -191,6 +192,18 @@ def test_mix_meets_its_targets(spark, docs):
     assert mixing.mix_sources(docs[1]).count() == 0
 
 
+def test_mixes_prefer_long_documents(spark, scratch):
+    # Made-up texts of one source, half of them a hundred times as long as the others.
+    table = spark.createDataFrame([(i, "word " * (1 + i % 2 * 99), "s") for i in range(2000)],
+                                  "doc_id long, text string, source string")
+    table.write.parquet(os.path.join(scratch, "mixed", "documents.parquet"))
+    twice = [r for r in jobs.source_mix(spark, os.path.join(scratch, "mixed")).collect() if r["taken"] == 2 * r["size"]]
+    assert sum(r["size"] == 100 for r in twice) > 2 * sum(r["size"] == 1 for r in twice) > 0
+    preference = mixing.longer_first(F.col("text"))
+    taken = {r["doc_id"]: r["copies"] for r in mixing.mix_sources(table, preference=preference).collect()}
+    assert Counter(r["doc_id"] for r in mixing.sample_mix(table, preference=preference).collect()) == taken
+
+
 def test_longest_url_rule_wins(spark):
     rules = [("net", "/", "block"), ("a.net", "/en/", "allow"), ("a.net", "/en/x", "block"), ("org", "/fr/", "allow")]
     urls = [None, "", "a.net/en/", "http://A.net/en/1?q", "https://b.a.net/en/xy#t", "ftp://net/", "http://xnet/",
