@@ -3,7 +3,8 @@
 Every run of three words of a text is joined by its hash to the places where the same run
 stands in a template. A copy of the template puts all its hits on one diagonal (place in the
 text minus place in the template); a word added or left out moves the rest to a neighbouring
-diagonal. Neighbours are merged and a span counts when enough of the template is found there.
+diagonal. Neighbours are merged, and where enough different places of the template were hit,
+the span is verified: enough of these runs must follow each other as they do in the template.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.words import ALPHANUMERIC, find_words, grams, read_texts, slices
@@ -104,19 +105,65 @@ def license_spans(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + N
         bounded_broadcast(template_grams(docs.sparkSession, templates)), "gram")
     diagonals = hits.groupBy("row", "template", (F.col("at") - F.coalesce("place", F.lit(0))).alias("start")).agg(
         F.first("id").alias("id"), F.first("label").alias("label"), F.first("phrase").alias("phrase"),
-        F.first("size").alias("size"), F.count_distinct("place").alias("found"))
+        F.first("size").alias("size"), F.collect_set("place").alias("places"))
     order = Window.partitionBy("row", "template").orderBy("start")
     apart = F.col("phrase") | (F.col("start") - F.lag("start").over(order) > DRIFT)
     spans = (diagonals
+             .withColumn("hits", F.transform("places", lambda p: F.struct((F.col("start") + p).alias("at"), p.alias("place"))))
              .withColumn("span", F.sum(F.coalesce(apart, F.lit(False)).cast("int")).over(order))
              .groupBy("row", "template", "span")
-             .agg(F.first("id").alias("id"), F.first("label").alias("label"), F.first("phrase").alias("phrase"),
-                  F.min("start").alias("start"),
-                  F.least(F.lit(1.0), F.sum("found") / F.first("size")).alias("share")))
+            .agg(F.first("id").alias("id"), F.first("label").alias("label"), F.first("phrase").alias("phrase"),
+                 F.first("size").alias("size"), F.min("start").alias("start"),
+                 F.flatten(F.collect_list("hits")).alias("hits")))
     header = F.col("template") == -1
-    found = F.col("share") >= F.when(F.col("phrase"), 1.0).otherwise(NEEDED_SHARE)
+    places = F.size(F.array_distinct(F.transform("hits", lambda h: h["place"])))
+    enough = ~header & (places >= F.when(F.col("phrase"), 1.0).otherwise(NEEDED_SHARE) * F.col("size"))
+    # A phrase's hits lie on one diagonal, so they are in order.
+    whole = F.array(F.struct("start", F.col("size").alias("found")))
+    copies = F.when(F.col("phrase"), whole).otherwise(
+        _verified(F.when(enough & ~F.col("phrase"), F.array_sort("hits")), F.col("size")))
+    spans = spans.withColumn("copies", F.when(enough, copies))
     return spans.groupBy("row").agg(
         F.first("id").alias(id_column),
         F.max(F.when(header, F.col("start"))).alias("n_words"),
-        F.collect_list(F.when(~header & found, F.struct("label", "start", "share", "phrase"))).alias("spans"),
+        F.flatten(F.collect_list(F.transform("copies", lambda c: F.struct(
+            F.col("label"), c["start"].alias("start"), (c["found"] / F.col("size")).alias("share"),
+            F.col("phrase"))))).alias("spans"),
     ).drop("row")
+
+
+def _verified(hits: Column, size: Column) -> Column:
+    """The copies of a template among a span's hits: start and runs found. No hits, no copies."""
+
+    def verify(hits: pa.Array, size: pa.Array) -> pa.Array:
+        found = [None if h is None else [{"start": start, "found": n} for start, n in ordered_copies(
+            [(hit["at"], hit["place"]) for hit in h], runs)] for h, runs in zip(hits.to_pylist(), size.to_pylist())]
+        return pa.array(found, pa.list_(pa.struct([("start", pa.int64()), ("found", pa.int64())])))
+
+    return F.arrow_udf(verify, "array<struct<start: long, found: long>>")(hits, size)
+
+
+def ordered_copies(hits: list[tuple[int, int]], size: int) -> list[tuple[int, int]]:
+    """Where copies of a template of ``size`` runs begin, and how many runs each has in order.
+
+    ``hits`` are places in the text and in the template, sorted. Each hit continues the longest
+    chain of earlier ones that rise in both and lie no further back than the template is long;
+    the longest chains that do not overlap are the copies.
+    """
+    length, first = [1] * len(hits), list(range(len(hits)))
+    for i, (at, place) in enumerate(hits):
+        for j in range(i - 1, -1, -1):
+            if at - hits[j][0] > size + DRIFT:
+                break
+            if hits[j][0] < at and hits[j][1] < place and length[j] >= length[i]:
+                length[i], first[i] = length[j] + 1, first[j]
+    copies = []
+    taken = np.zeros(len(hits), bool)
+    for i in sorted(range(len(hits)), key=lambda i: -length[i]):
+        if length[i] < NEEDED_SHARE * size:
+            break
+        if not taken[first[i]:i + 1].any():
+            taken[first[i]:i + 1] = True
+            at, place = hits[first[i]]
+            copies.append((max(0, at - place), length[i]))
+    return copies

@@ -124,6 +124,17 @@ def test_licences_are_found_whole_and_changed(spark, docs):
     assert [s["label"] for s in found["spans"]] == ["bsd"]
 
 
+def test_licence_spans_have_the_notice_in_order(spark):
+    # Made-up texts: repeated and reversed parts of a notice, then whole and changed copies.
+    notice = licenses.NOTICES[0].text
+    runs = [" ".join(notice.split()[i:i + 3]) for i in range(0, 18, 3)]
+    texts = ["free of charge " * 11, " ".join(reversed(notice.split())), " ".join(f"{r} {r} {r}" for r in reversed(runs)),
+             "free of charge " * 11 + notice, f"see: {notice} and {notice.replace('any person', 'any other person')}"]
+    found = by_id(licenses.license_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    got = {i: sorted((s["start"], round(18 * s["share"])) for s in r["spans"]) for i, r in found.items()}
+    assert got == {0: [], 1: [], 2: [], 3: [(33, 18)], 4: [(1, 18), (22, 16)]}
+
+
 def brute_groups(texts, k, percent):
     sets = []
     for text in texts:
