@@ -72,13 +72,17 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def piece_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document as the numbers of its pieces.
+    """Each document as the numbers of its pieces, and whether these decode to the same text.
 
+    A null text counts as empty.
     The vocabulary file lies in the folder that the environment variable TOKENIZER_DIR names.
     """
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = piece_encoding.encode(read(spark, data_dir, "documents"), model)
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids")
+    key = lambda text: F.xxhash64(F.coalesce(text, F.lit("")))
+    docs = read(spark, data_dir, "documents").select(F.struct("doc_id", key(F.col("text")).alias("key")).alias("doc"), "text")
+    decoded = piece_encoding.decode(piece_encoding.encode(docs, model, "doc"), model)
+    return decoded.select("doc.doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids",
+                          (key(F.col("text")) == F.col("doc.key")).alias("unchanged"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,8 +23,8 @@ import sentencepiece
 from pyarrow import parquet
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tessera.llm.tables import stored
 from tessera.llm.token_counts import merged_length
 from tessera.session import bounded_broadcast
 
@@ -167,7 +167,9 @@ def encode(docs: DataFrame, model: str, id_column: str = "doc_id", text_column:
     Null and empty texts have no pieces; repeated rows are encoded one by one; other columns
     are ignored.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), docs[id_column].alias("id"),
+    kind = docs.select(docs[id_column]).schema[0].dataType.simpleString()
+    # The cast lets the fields of an id that is a struct be null, as they are in the result.
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), docs[id_column].cast(kind).alias("id"),
                        docs[text_column].alias("text"))
 
     def texts_of(batch: pa.RecordBatch) -> list[str]:
@@ -218,21 +220,22 @@ def encode(docs: DataFrame, model: str, id_column: str = "doc_id", text_column:
               .agg(F.collect_list(F.struct("part", "number")).alias("parts")))
     lookup = encode_words(owners, pieces).select(F.inline("parts"), "ids")
     texts = rows.mapInArrow(pack, "part long, texts binary, number array<int>, ids array<array<int>>")
-    kind = rows.schema["id"].dataType.simpleString()
     return texts.groupBy("part").cogroup(lookup.groupBy("part")).applyInArrow(
         unpack, f"id {kind}, ids array<int>").withColumnRenamed("id", id_column)
 
 
-def decode(encoded: DataFrame, model: str, id_column: str = "doc_id") -> DataFrame:
-    """Each row's id and the ``text`` that its ``ids`` stand for; no pieces give empty text."""
+def decode(encoded: DataFrame, model: str) -> DataFrame:
+    """Add to every row the ``text`` that its ``ids`` stand for; no pieces give empty text."""
     pieces = Pieces(model)
-    spark = encoded.sparkSession
-    as_bytes = [(i, piece.replace(SPACE, " ").encode("utf-8").hex()) for piece, i, _ in pieces.rows]
-    as_bytes += [(pieces.first_byte + b, f"{b:02x}") for b in range(256)]
-    table = bounded_broadcast(spark.createDataFrame(as_bytes, "piece int, bytes string"))
-    rows = stored(encoded.select(F.monotonically_increasing_id().alias("row"), encoded[id_column].alias("id"), "ids"), "ids")
-    spelled = (rows.select("row", F.posexplode("ids").alias("place", "piece")).join(table, "piece").groupBy("row")
-               .agg(F.sort_array(F.collect_list(F.struct("place", "bytes"))).alias("spelled")))
-    joined = F.decode(F.unhex(F.array_join(F.transform("spelled", lambda s: s["bytes"]), "")), "UTF-8")
-    return rows.join(spelled, "row", "left").select(
-        F.col("id").alias(id_column), F.coalesce(F.substring(joined, 2, 2 ** 31 - 1), F.lit("")).alias("text"))
+    spelled = {i: piece.replace(SPACE, " ").encode("utf-8") for piece, i, _ in pieces.rows}
+    spelled |= {pieces.first_byte + b: bytes([b]) for b in range(256)}
+    table = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
+    at = encoded.columns.index("ids")
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [None if ids is None else b"".join(map(table.__getitem__, ids.values.to_numpy()))[1:]
+                     .decode("utf-8", "replace") for ids in batch.column(at)]
+            yield batch.append_column("text", pa.array(texts, pa.string()))
+
+    return encoded.mapInArrow(spell, StructType([*encoded.schema, StructField("text", StringType())]))

@@ -60,6 +60,15 @@ def test_pieces_equal_the_library_and_decode_to_the_text(docs, scratch):
     assert [r.ids for r in piece_encoding.encode(docs[0].where("doc_id < 2"), model).collect()] == [[], []]
 
 
+def test_encoded_documents_tell_whether_they_decode_to_their_text(spark, scratch):
+    # Made-up texts, the last with the sign that stands for a space in pieces.
+    texts = [*TEXTS, "a\u2581b"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    table.write.parquet(os.path.join(scratch, "encoded", "documents.parquet"))
+    got = by_id(jobs.piece_encoded(spark, os.path.join(scratch, "encoded")))
+    assert [got[i]["unchanged"] for i in range(len(texts))] == [True] * len(TEXTS) + [False]
+
+
 def test_quality_rules_keep_prose_and_drop_junk(docs):
     got = by_id(quality_rules.judge_texts(docs[0]))
     assert [i for i in got if got[i]["kept"]] and all(got[i]["kept"] for i in (5, 7))
