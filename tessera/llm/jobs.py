@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (jaccard, licenses, mixing, piece_encoding, quality_model, quality_rules, token_counts,
-                         url_rules, vector_search)
+from tessera.llm import (jaccard, lexical_search, licenses, line_dedup, mixing, piece_encoding, quality_model,
+                         quality_rules, token_counts, url_rules, vector_search)
 from tessera.llm.tables import read
 
 #: Longest document in tokens that fits a training sequence.
@@ -89,3 +89,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is good text, by a classifier trained on all documents."""
     docs = read(spark, data_dir, "documents")
     return quality_model.score_texts(docs, quality_model.train(docs))
+
+
+def common_lines_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's lines, how many of them it loses because others share them, and its digest after that."""
+    kept = line_dedup.drop_common_lines(read(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents most like each benchmark item, to find items that leaked into the corpus."""
+    return lexical_search.rank_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))

@@ -1,8 +1,9 @@
-"""Reading input tables and storing intermediate ones."""
+"""Reading input tables, storing intermediate ones, and expressions that several operators use."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.session import work_dir
 
@@ -21,3 +22,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{work_dir(df.sparkSession, name)}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def lower_ascii(text: Column) -> Column:
+    """``text`` with A-Z in lower case and all other characters as they are."""
+    plain = F.char_length(text) == F.octet_length(text)
+    return F.when(plain, F.lower(text)).otherwise(
+        F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
