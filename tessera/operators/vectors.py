@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tessera.functions.numbers import (array_biggest, array_smallest, decode_vector,
                                        encode_vector, finite_or_null)
 from tessera.operators.skew import salted_join
-from tessera.session import fits_broadcast, materialize
+from tessera.session import bounded_broadcast, fits_broadcast, materialize
 
 POINT_KEY = ["vec_id", "idx"]
 
@@ -209,10 +209,10 @@ def item_report(messages: DataFrame, body: str = "body", keep: Sequence[str] = (
 
 def running_extremes(rows: DataFrame, order: Sequence[str], smallest: str = "smallest",
                      biggest: str = "biggest", buckets: int | None = None,
-                     seed: tuple[float, float] | None = None) -> DataFrame:
+                     seed: tuple[float, float] | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Add running ``smallest`` and ``biggest`` over all earlier rows in ``order``.
 
-    ``order`` must be unique. A window without a partition would move every row into one
+    With ``by``, each group has running values of its own. ``order`` must be unique. A window without a partition would move every row into one
     task, so the rows are range-partitioned by ``order`` into buckets (ties of a hot value
     are split by the rest of the order): the running values are computed inside each
     bucket, then combined with the extremes of all earlier buckets (one row per bucket,
@@ -223,17 +223,17 @@ def running_extremes(rows: DataFrame, order: Sequence[str], smallest: str = "sma
     # The bucket of a row comes from sampled range bounds; storing the bucketed rows once
     # makes every later read (the in-bucket windows and the per-bucket totals) agree on
     # them, even when a task is retried after an executor is lost.
-    ranged = materialize(rows.repartitionByRange(n, *order).withColumn("_bucket", F.spark_partition_id()))
-    upto = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding,
+    ranged = materialize(rows.repartitionByRange(n, *by, *order).withColumn("_bucket", F.spark_partition_id()))
+    upto = Window.partitionBy("_bucket", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding,
                                                                       Window.currentRow)
     local = (ranged.withColumn("_lo", F.min(smallest).over(upto))
              .withColumn("_hi", F.max(biggest).over(upto)))
-    totals = ranged.groupBy("_bucket").agg(F.min(smallest).alias("_blo"), F.max(biggest).alias("_bhi"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per bucket: a window over it is a few hundred rows at most.
-    prior = totals.select("_bucket", F.min("_blo").over(before).alias("_plo"),
+    totals = ranged.groupBy("_bucket", *by).agg(F.min(smallest).alias("_blo"), F.max(biggest).alias("_bhi"))
+    before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per bucket and group in it: a group's window over them is a few hundred rows at most.
+    prior = totals.select("_bucket", *by, F.min("_blo").over(before).alias("_plo"),
                           F.max("_bhi").over(before).alias("_phi"))
-    joined = local.join(F.broadcast(prior), "_bucket")
+    joined = local.join(bounded_broadcast(prior) if by else F.broadcast(prior), ["_bucket", *by])
     lo = F.least(F.col("_lo"), F.col("_plo"))
     hi = F.greatest(F.col("_hi"), F.col("_phi"))
     if seed is not None:

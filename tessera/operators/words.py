@@ -143,3 +143,21 @@ def approx_distinct_words(word_rows: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of the number of distinct words (deterministic for an input)."""
     return word_rows.agg(F.approx_count_distinct("word", rsd).cast("bigint")
                          .alias("distinct_words_estimate"))
+
+
+def next_words(texts: DataFrame, k: int = 3, text_col: str = "text") -> DataFrame:
+    """For each word, the k words that most often follow it in a line: word, rank, next_word, count.
+
+    Empty words are left out before neighbours are paired. Pairs are counted in tasks of their
+    own, whatever the first word, and every task passes on only its k best for each word, so a
+    word that starts a large part of all pairs doesn't burden one task. Ties go to the word that
+    is smaller in UTF-8 byte order.
+    """
+    in_line = F.filter(F.transform(split_tokens(F.col("line")), normalize_word), lambda word: word != "")
+    lines = texts.select(F.explode(split_lines(F.col(text_col))).alias("line")).select(in_line.alias("words"))
+    count = F.size("words") - 1
+    pairs = lines.where(count > 0).select(F.inline(F.arrays_zip(
+        F.slice("words", 1, count).alias("word"), F.slice("words", 2, count).alias("next_word"))))
+    counts = pairs.toDF("word", "next_word").groupBy("word", "next_word").agg(F.count(F.lit(1)).alias("count"))
+    rank = F.row_number().over(Window.partitionBy("word").orderBy(F.desc("count"), "next_word"))
+    return counts.withColumn("rank", rank).where(F.col("rank") <= k).select("word", "rank", "next_word", "count")

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from tessera.functions.topics import pattern_regex, topic_matches
 from tessera.operators import routing as R
 from tessera.operators.incidents import incidents
+from tessera.operators.missed import missed_messages
+from tessera.operators.span_extremes import span_extremes
 from tessera.operators.tasks import with_costs, workload_by_day
 from tessera.operators.vectors import running_extremes
+from tessera.plans.vector_jobs import DECODED_SQL, message_extremes
 from tessera.plans.vector_jobs import distinct_messages as distinct_vector_messages
-from tessera.plans.vector_jobs import message_extremes
 from tessera.sources.tables import read_table
 
 
@@ -204,6 +206,19 @@ def critical_log_incidents(spark: SparkSession, data_dir: str, channel: str = "t
     return incidents(matching, "routing_key", gap_minutes * 60_000_000)
 
 
+def missed_message_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages each subscriber missed while its queue was unbound, and when they can be delivered."""
+    missed = missed_messages(R.published_messages(_raw(spark, data_dir)), _bindings(spark, data_dir),
+                             _exchanges(spark, data_dir), _spans(spark, data_dir), keys=_keys(spark, data_dir))
+    return missed.select("subscriber", "replay_at", "msg_id", "ts", "channel", "routing_key", "body")
+
+
+def subscription_span_extremes(spark: SparkSession, data_dir: str, channel: str = "vec_in") -> DataFrame:
+    """What a vector receiver would have reported for each subscription span, and the messages that set it."""
+    messages = _on_channel(read_table(spark, data_dir, "vector_messages"), channel)
+    return span_extremes(message_extremes(distinct_vector_messages(messages)), _spans(spark, data_dir))
+
+
 def task_costs(spark: SparkSession, data_dir: str, channel: str = "task_queue") -> DataFrame:
     """Each queued task with its simulated cost in seconds."""
     return with_costs(_channel_messages(spark, data_dir, channel)).select("msg_id", "body", "cost_seconds")
@@ -391,3 +406,31 @@ CHANNEL_HOURLY_TRAFFIC_SQL = _MESSAGES_SQL.replace("body NULLS FIRST", "octet_le
 SELECT channel, date_trunc('hour', ts AT TIME ZONE 'UTC') AS hour, count(*)::BIGINT AS messages,
        count(DISTINCT routing_key)::BIGINT AS distinct_keys, coalesce(sum(octet_length(encode(body))), 0)::BIGINT AS body_bytes
 FROM msg GROUP BY channel, date_trunc('hour', ts AT TIME ZONE 'UTC')"""
+
+
+_SPANS = "(SELECT DISTINCT subscriber, bound_at, unbound_at FROM subscriptions)"
+
+MISSED_MESSAGE_REPLAY_SQL = _MESSAGES_SQL + f""",
+log AS (SELECT DISTINCT msg_id, ts, channel, routing_key, body FROM broker_messages),
+typed AS (SELECT l.*, k.kind, coalesce(l.routing_key, CASE k.kind WHEN 'direct' THEN 'info' WHEN 'topic' THEN 'anonymous.info' END) AS k
+          FROM log l JOIN kinds k USING (channel)),
+meant AS (
+  SELECT DISTINCT b.subscriber, m.* FROM typed m JOIN bind b ON b.channel = m.channel
+  WHERE m.kind = 'fanout' OR (m.kind = 'direct' AND b.binding_key = m.k)
+  UNION
+  SELECT p.subscriber, m.* FROM typed m JOIN pat p ON p.channel = m.channel
+  WHERE m.kind = 'topic' AND regexp_full_match({_SUBJECT.format(k="m.k")}, p.re))
+SELECT subscriber, (SELECT min(s.bound_at) FROM subscriptions s WHERE s.subscriber = d.subscriber AND s.bound_at > d.ts) AS replay_at,
+       msg_id, ts, channel, routing_key, body
+FROM meant d
+WHERE NOT {_BOUND}
+  AND EXISTS (SELECT 1 FROM subscriptions s WHERE s.subscriber = d.subscriber AND s.bound_at < d.ts)
+  AND EXISTS (SELECT 1 FROM subscriptions s WHERE s.subscriber = d.subscriber AND s.bound_at > d.ts)"""
+
+SUBSCRIPTION_SPAN_EXTREMES_SQL = DECODED_SQL + f"""
+SELECT s.subscriber, s.bound_at, s.unbound_at, count(e.msg_id)::BIGINT AS received,
+       min(e.smallest) AS smallest, arg_min(e.msg_id, (e.smallest, e.ts, e.msg_id)) FILTER (e.smallest IS NOT NULL) AS smallest_id,
+       max(e.biggest) AS biggest, arg_min(e.msg_id, (-e.biggest, e.ts, e.msg_id)) FILTER (e.biggest IS NOT NULL) AS biggest_id
+FROM {_SPANS} s LEFT JOIN ext e
+  ON e.channel = 'vec_in' AND s.bound_at <= e.ts AND (s.unbound_at IS NULL OR e.ts < s.unbound_at)
+GROUP BY ALL"""

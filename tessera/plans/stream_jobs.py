@@ -44,7 +44,8 @@ def _folders(spark, name, report_dir, checkpoint):
     return report_dir or f"{base}/out", checkpoint or f"{base}/checkpoint"
 
 
-def _finish(query) -> None:
+def finish(query) -> None:
+    """Wait until a query has consumed all its input; raise if it failed."""
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
@@ -61,9 +62,9 @@ def stream_word_count_report(spark: SparkSession, data_dir: str, report_dir: str
     kept by a second stream over the same records.
     """
     report, cp = _folders(spark, "word-report", report_dir, checkpoint)
-    _finish(WR.start_record_quarantine(_records(spark, data_dir, max_files_per_trigger),
+    finish(WR.start_record_quarantine(_records(spark, data_dir, max_files_per_trigger),
                                        f"{report}-quarantine", f"{cp}-quarantine"))
-    _finish(WR.start_word_count_report(_records(spark, data_dir, max_files_per_trigger), report, cp))
+    finish(WR.start_word_count_report(_records(spark, data_dir, max_files_per_trigger), report, cp))
     return read_snapshot(spark, report)
 
 
@@ -73,7 +74,7 @@ def word_report_snapshot_read(spark: SparkSession, data_dir: str, report_dir: st
     """The word-count report after a stop and a restart of its writer (restarts)."""
     report, cp = _folders(spark, "word-report", report_dir, checkpoint)
     for _ in range(2):
-        _finish(WR.start_word_count_report(_records(spark, data_dir, max_files_per_trigger), report, cp))
+        finish(WR.start_word_count_report(_records(spark, data_dir, max_files_per_trigger), report, cp))
     return read_snapshot(spark, report)
 
 
@@ -83,7 +84,7 @@ def stream_word_metrics_report(spark: SparkSession, data_dir: str, report_dir: s
     """The cumulative word metrics, from the labelled row of the last batch (restarts)."""
     report, cp = _folders(spark, "word-metrics", report_dir, checkpoint)
     for _ in range(2):
-        _finish(WR.start_word_metrics_report(_records(spark, data_dir, max_files_per_trigger), report, cp))
+        finish(WR.start_word_metrics_report(_records(spark, data_dir, max_files_per_trigger), report, cp))
     schema = ", ".join(f"{c} long" for c in W.METRIC_COLUMNS)
     last = latest_committed_batch(spark, report)
     if last is None:
@@ -97,7 +98,7 @@ def socket_word_count_report(spark: SparkSession, data_dir: str, report_dir: str
     """Word counts and total of a plain line stream (the decoded values only)."""
     report, cp = _folders(spark, "line-report", report_dir, checkpoint)
     lines = WR.record_lines(_records(spark, data_dir)).select(F.col("text").alias("line"))
-    _finish(WR.start_counts_report(WR.stream_word_counts(lines, "line"), report, cp))
+    finish(WR.start_counts_report(WR.stream_word_counts(lines, "line"), report, cp))
     metrics = read_report_metrics(spark, report).select("total")
     return _with_total(read_snapshot(spark, report), metrics)
 
@@ -112,7 +113,7 @@ def console_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> DataF
     """Print the running word counts, most frequent first, after each batch; return them."""
     counts = WR.stream_word_counts(WR.record_lines(_records(spark, data_dir)))
     ordered = counts.orderBy(F.col("count").desc(), F.col("word").asc())
-    _finish(preview(ordered, "complete", rows, checkpoint=work_dir(spark, "console") + "/checkpoint",
+    finish(preview(ordered, "complete", rows, checkpoint=work_dir(spark, "console") + "/checkpoint",
                     trigger={"availableNow": True}))
     batch = W.word_counts(W.words(WR.record_lines(read_table(spark, data_dir, "line_records"))))
     return W.top_words(batch, rows)
@@ -126,7 +127,7 @@ def streaming_vector_extremes(spark: SparkSession, data_dir: str, out_dir: str |
     out, cp = _folders(spark, "vector-extremes", out_dir, checkpoint)
     for _ in range(2):
         messages = stream_table(spark, data_dir, "vector_messages", VECTOR_MESSAGE_SCHEMA)
-        _finish(start_stream_extremes(messages, out, cp))
+        finish(start_stream_extremes(messages, out, cp))
     schema = "smallest double, biggest double, messages long"
     last = latest_committed_batch(spark, out)
     if last is None:
@@ -144,7 +145,7 @@ def _delivery_job(spark, data_dir, mode, channel, out_dir, checkpoint, max_files
     bindings = read_table(spark, data_dir, "bindings")
     spans = read_table(spark, data_dir, "subscriptions")
     for _ in range(2):
-        _finish(D.start_deliveries(_broker(spark, data_dir, max_files), bindings, spans, mode, channel, out, cp))
+        finish(D.start_deliveries(_broker(spark, data_dir, max_files), bindings, spans, mode, channel, out, cp))
     return read_committed(spark, out, DELIVERY_SCHEMA).select(*D.DELIVERY_COLUMNS)
 
 
@@ -174,7 +175,7 @@ def message_log_append(spark: SparkSession, data_dir: str, log_dir: str | None =
     """Append every logged message to a channel-partitioned log and read it back (restarts)."""
     log, cp = _folders(spark, "message-log", log_dir, checkpoint)
     for _ in range(2):
-        _finish(append_messages(_broker(spark, data_dir), log, cp))
+        finish(append_messages(_broker(spark, data_dir), log, cp))
     return read_messages(spark, log)
 
 
@@ -183,5 +184,5 @@ def queue_consume(spark: SparkSession, data_dir: str, channel: str = "task_queue
     """Consume one queue of the log, each message once, across a restart."""
     out, cp = _folders(spark, f"queue-{channel}", out_dir, checkpoint)
     for _ in range(2):
-        _finish(D.append_stream(D.consume_queue(_broker(spark, data_dir), channel), out, cp))
+        finish(D.append_stream(D.consume_queue(_broker(spark, data_dir), channel), out, cp))
     return spark.read.schema("msg_id bigint, ts timestamp, routing_key string, body string").parquet(out)

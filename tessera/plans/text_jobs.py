@@ -123,6 +123,11 @@ def top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     return W.top_words(word_counts(spark, data_dir), k)
 
 
+def next_word_suggestions(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The k words that most often follow each word in a line, to suggest while someone types."""
+    return W.next_words(valid_texts(_records(spark, data_dir)), k)
+
+
 def distinct_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact numbers of distinct words and of tokens."""
     return W.distinct_word_count(word_counts(spark, data_dir))
@@ -216,6 +221,18 @@ FROM words GROUP BY 1"""
 INITIAL_LETTER_HISTOGRAM_SQL = WORDS_SQL + """
 SELECT substr(word, 1, 1) AS initial, count(*)::BIGINT AS occurrences FROM words GROUP BY 1"""
 
+NEXT_WORD_SUGGESTIONS_SQL = r"""
+WITH rec AS (SELECT DISTINCT topic, "partition", "offset", value FROM line_records),
+lin AS (SELECT unnest(string_split(try(decode(value)), chr(10))) AS line FROM rec WHERE value IS NOT NULL),
+wrd AS (SELECT list_filter(list_transform(string_split(line, ' '), lambda t:
+                 lower(regexp_replace(replace(translate(t, '.,:"''();', ''), 'İ', 'i' || chr(775)),
+                                      '(\pL)Σ(\PL|$)', '\1ς\2', 'g'))), lambda w: w <> '') AS w FROM lin),
+pairs AS (SELECT unnest(w[:-2]) AS word, unnest(w[2:]) AS next_word FROM wrd WHERE len(w) > 1),
+ranked AS (SELECT word, next_word, count(*)::BIGINT AS "count",
+                  row_number() OVER (PARTITION BY word ORDER BY count(*) DESC, encode(next_word)) AS rank
+           FROM pairs GROUP BY word, next_word)
+SELECT word, rank::INTEGER AS rank, next_word, "count" FROM ranked WHERE rank <= 3"""
+
 LOG_BODY_WORD_COUNTS_SQL = r"""
 WITH msg AS (SELECT DISTINCT ON (msg_id) msg_id, body FROM broker_messages WHERE channel = 'topic_logs'
              ORDER BY msg_id, redelivered, ts, body NULLS FIRST),

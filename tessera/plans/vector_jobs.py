@@ -171,7 +171,7 @@ def zero_seeded_running_extremes(spark: SparkSession, data_dir: str, first_items
 
 
 # Reference SQL (DuckDB) for the vector jobs, used by the tests to check the Spark plans.
-_DECODED_SQL = r"""
+DECODED_SQL = r"""
 WITH msg AS (SELECT DISTINCT msg_id, ts, channel, body FROM vector_messages),
 dec AS (
   SELECT msg_id, ts, channel, body,
@@ -195,31 +195,31 @@ ext AS (SELECT msg_id, ts, channel, body, len(v)::BIGINT AS items,
         FROM dec)
 """
 
-MESSAGES_TO_VECTORS_SQL = _DECODED_SQL + "SELECT msg_id, v AS \"values\" FROM ext WHERE body IS NOT NULL"
+MESSAGES_TO_VECTORS_SQL = DECODED_SQL + "SELECT msg_id, v AS \"values\" FROM ext WHERE body IS NOT NULL"
 
-MESSAGE_VECTOR_EXTREMES_SQL = _DECODED_SQL + (
+MESSAGE_VECTOR_EXTREMES_SQL = DECODED_SQL + (
     "SELECT msg_id, items, smallest, biggest FROM ext WHERE body IS NOT NULL")
 
-VECTOR_MESSAGE_VALIDATION_SQL = _DECODED_SQL + """
+VECTOR_MESSAGE_VALIDATION_SQL = DECODED_SQL + """
 SELECT msg_id, items, len(list_filter(v, lambda x: x IS NULL))::BIGINT AS bad_items
 FROM ext WHERE body IS NOT NULL AND len(list_filter(v, lambda x: x IS NULL)) > 0"""
 
-VECTOR_EXTREMES_BY_CHANNEL_SQL = _DECODED_SQL + """
+VECTOR_EXTREMES_BY_CHANNEL_SQL = DECODED_SQL + """
 SELECT channel, count(*)::BIGINT AS messages, min(smallest) AS smallest, max(biggest) AS biggest
 FROM ext GROUP BY channel"""
 
-RUNNING_EXTREMES_PER_MESSAGE_SQL = _DECODED_SQL + """
+RUNNING_EXTREMES_PER_MESSAGE_SQL = DECODED_SQL + """
 SELECT msg_id, ts,
        min(smallest) OVER w AS smallest, max(biggest) OVER w AS biggest
 FROM ext WINDOW w AS (ORDER BY ts, msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
 
-ZERO_SEEDED_RUNNING_EXTREMES_SQL = _DECODED_SQL + """
+ZERO_SEEDED_RUNNING_EXTREMES_SQL = DECODED_SQL + """
 SELECT msg_id,
        least(0.0, min(smallest100) OVER w) AS smallest, greatest(0.0, max(biggest100) OVER w) AS biggest
 FROM ext WHERE body IS NOT NULL
 WINDOW w AS (ORDER BY ts, msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
 
-STREAMING_VECTOR_EXTREMES_SQL = _DECODED_SQL + """
+STREAMING_VECTOR_EXTREMES_SQL = DECODED_SQL + """
 SELECT min(smallest) AS smallest, max(biggest) AS biggest,
        count(*) FILTER (WHERE body IS NOT NULL)::BIGINT AS messages FROM ext"""
 
@@ -277,7 +277,7 @@ FROM pts WHERE idx >= 0 AND idx < 5000 GROUP BY vec_id"""
 VECTOR_POINTS_TO_ARRAYS_SQL = _POINTS_SQL + """
 SELECT vec_id, list(value ORDER BY idx) AS "values" FROM pts GROUP BY vec_id"""
 
-VECTOR_LENGTH_HISTOGRAM_SQL = _DECODED_SQL + """
+VECTOR_LENGTH_HISTOGRAM_SQL = DECODED_SQL + """
 SELECT channel, items, count(*)::BIGINT AS messages,
        count(*) FILTER (WHERE len(list_filter(v, lambda x: x IS NULL)) > 0)::BIGINT AS with_bad_items
 FROM ext WHERE body IS NOT NULL GROUP BY channel, items"""

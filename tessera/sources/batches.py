@@ -3,8 +3,9 @@
 A micro-batch may run again after a failure. Instead of replacing what an earlier attempt
 wrote, every attempt writes a fresh folder ``<base>/batch_id=N/attempt=<id>`` and, once
 that write has committed, an empty marker file ``<base>/_commits/batch_id=N/attempt=<id>``.
-Readers take one committed attempt per batch, so a half-written attempt is never read and
-nothing is ever deleted. Markers are listed, not read by a job: there is one per batch.
+Readers take one committed attempt per batch, so a half-written attempt is never read. Nothing
+is deleted, except by ``Replacement``, which keeps only the newest batch. Markers are listed,
+not read by a job: there is one per batch.
 """
 
 from __future__ import annotations
@@ -47,11 +48,20 @@ def committed_attempt(spark: SparkSession, base: str, batch_id: int) -> str | No
     return min(attempts) if attempts else None
 
 
+def run_through(rows: DataFrame) -> None:
+    """Compute a batch without storing it.
+
+    A stream that runs a stored batch again after a crash must still bring its state up to date.
+    """
+    rows.write.format("noop").mode("overwrite").save()
+
+
 def write_batch_once(rows: DataFrame, base: str, batch_id: int) -> str:
     """Write a batch's rows unless an attempt of it is committed; returns the attempt read."""
     spark = rows.sparkSession
     done = committed_attempt(spark, base, batch_id)
     if done is not None:
+        run_through(rows)
         return done
     attempt = "a" + uuid.uuid4().hex
     rows.write.mode("errorifexists").parquet(f"{base}/batch_id={batch_id}/attempt={attempt}")
@@ -96,3 +106,42 @@ def read_batch(spark: SparkSession, base: str, batch_id: int, schema: str) -> Da
 
 def attempt_rows(spark: SparkSession, base: str, batch_id: int, attempt: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{base}/batch_id={batch_id}/attempt={attempt}")
+
+
+class Replacement:
+    """Keeps one stored batch: each new one replaces the one before.
+
+    An old batch is removed once the new one is committed, its marker first, so readers that look
+    for the newest marker always find a complete batch. Only what this object wrote is removed; a
+    batch that an earlier process left stays stored, though readers no longer use it.
+    """
+
+    def __init__(self, base: str):
+        self.base = base
+        self.written: list[tuple[int, str]] = []
+
+    def __call__(self, rows: DataFrame, batch_id: int) -> None:
+        """Store ``rows`` as the current batch."""
+        spark = rows.sparkSession
+        known = {attempt for _, attempt in _markers(spark, self.base, str(batch_id))}
+        current = (batch_id, write_batch_once(rows, self.base, batch_id))
+        for place in self.written:
+            if place != current:
+                self._remove(spark, *place)
+        self.written = [current] if current[1] not in known or current in self.written else []
+
+    def _remove(self, spark: SparkSession, batch_id: int, attempt: str) -> None:
+        for folder in (f"{self.base}/{COMMITS}/batch_id={batch_id}", f"{self.base}/batch_id={batch_id}"):
+            fs, path = _fs(spark, f"{folder}/attempt={attempt}")
+            fs.delete(path, True)
+            if not fs.listStatus(path.getParent()):
+                fs.delete(path.getParent(), False)
+
+
+def stored_batches(spark: SparkSession, base: str, schema: str) -> DataFrame:
+    """The rows of everything stored under ``base``, committed or not, with batch_id and attempt."""
+    full = f"{schema}, batch_id long, attempt string"
+    fs, pattern = _fs(spark, f"{base}/batch_id=*/attempt=*")
+    if not fs.globStatus(pattern):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(base)

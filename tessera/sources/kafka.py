@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.sources.records import as_kafka_records
+from tessera.sources.records import as_kafka_records, as_keyed_records
 
 
 def kafka_records(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest",
@@ -42,3 +42,10 @@ def publish_lines(lines: DataFrame, servers: str, topic: str, checkpoint: str |
                 .option("topic", topic).option("checkpointLocation", checkpoint).start())
     records.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
     return None
+
+
+def publish_word_counts(counts: DataFrame, servers: str, topic: str, checkpoint: str) -> StreamingQuery:
+    """Send the changed counts of a running (word, count) aggregate to ``topic``, keyed by word."""
+    return (as_keyed_records(counts, topic).drop("topic").writeStream.format("kafka").outputMode("update")
+            .option("kafka.bootstrap.servers", servers).option("topic", topic)
+            .option("checkpointLocation", checkpoint).start())

@@ -95,3 +95,9 @@ def as_kafka_records(lines: DataFrame, topic: str, line_col: str = "line") -> Da
     return lines.select(F.lit(topic).alias("topic"),
                         F.lit(None).cast("binary").alias("key"),
                         F.encode(F.col(line_col), "UTF-8").alias("value"))
+
+
+def as_keyed_records(counts: DataFrame, topic: str) -> DataFrame:
+    """Word counts as records: topic, key (the word) and value (its count in decimal digits)."""
+    return counts.select(F.lit(topic).alias("topic"), F.encode("word", "UTF-8").alias("key"),
+                         F.encode(F.col("count").cast("string"), "UTF-8").alias("value"))

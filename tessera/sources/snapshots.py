@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.words import metrics_from_counts
 from tessera.sources.batches import (attempt_rows, is_committed, latest_committed_batch, read_batch,
-                                     write_batch_once)
+                                     run_through, write_batch_once)
 
 COUNTS_SCHEMA = "word string, count long"
 METRICS_SCHEMA = ("total long, starts_s long, starts_p long, starts_r long, "
@@ -46,6 +46,7 @@ def snapshot_writer(report_dir: str, started_at: dt.datetime):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if is_committed(spark, metrics_dir, batch_id):
+            run_through(batch)
             return
         attempt = write_batch_once(batch.select("word", "count"), counts_dir, batch_id)
         # One small job: the metrics of the stored counts (every count is at least 1, so a

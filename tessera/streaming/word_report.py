@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import words as W
-from tessera.sources.records import rejected_records, valid_texts
-from tessera.sources.batches import read_committed, write_batch_once
+from tessera.session import materialize
+from tessera.sources.batches import Replacement, read_committed, write_batch_once
+from tessera.sources.records import as_keyed_records, rejected_records, valid_texts
 from tessera.sources.snapshots import snapshot_writer
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -110,3 +111,41 @@ def read_latest_counts(spark, changes_dir: str) -> DataFrame:
     """word, count: the newest stored change of every word."""
     changes = read_committed(spark, changes_dir, "word string, count long")
     return changes.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
+
+
+def start_word_count_publishing(records: DataFrame, log_dir: str, checkpoint: str, target_topic: str = "word-counts",
+                                topics: tuple[str, ...] | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Publish each word's running count as a keyed record whenever a batch changes it.
+
+    Only records of ``topics`` are read (default: all). The key is the word and the value its
+    count, both as text. The records are stored in ``log_dir``;
+    ``tessera.sources.kafka.publish_word_counts`` sends the same rows to a Kafka broker.
+    """
+    if topics is not None:
+        records = records.where(F.col("topic").isin(*topics))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch_once(as_keyed_records(batch, target_topic), log_dir, batch_id)
+
+    return (stream_word_counts(record_lines(records)).writeStream.outputMode("update").foreachBatch(write)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
+
+
+def read_newest_records(spark, log_dir: str) -> DataFrame:
+    """topic, key, value: the newest published record of every key."""
+    published = read_committed(spark, log_dir, "topic string, key binary, value binary")
+    return published.groupBy("topic", "key").agg(F.max_by("value", "batch_id").alias("value"))
+
+
+def start_current_word_report(records: DataFrame, report_dir: str, checkpoint: str,
+                              trigger: dict | None = None) -> StreamingQuery:
+    """Keep one report of all word counts, replaced after every batch that has words."""
+    replace = Replacement(report_dir)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = materialize(batch.select("word", "count"))
+        if not counts.isEmpty():
+            replace(counts, batch_id)
+
+    return (stream_word_counts(record_lines(records)).writeStream.outputMode("complete").foreachBatch(write)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())

@@ -11,7 +11,7 @@ import pytest
 from tessera.session import build_session
 
 TABLES = ["line_records", "broker_messages", "exchanges", "bindings", "subscriptions",
-          "vector_messages", "vector_arrays", "vector_points", "rpc_requests", "rpc_replies"]
+          "vector_messages", "vector_arrays", "vector_points", "rpc_requests", "rpc_replies", "timed_records"]
 
 
 def _data_root() -> str:

@@ -12,6 +12,8 @@ from tessera.plans import message_jobs as M
 from tests.compare import assert_same_rows
 
 ORACLES = [
+    (M.missed_message_replay, M.MISSED_MESSAGE_REPLAY_SQL),
+    (M.subscription_span_extremes, M.SUBSCRIPTION_SPAN_EXTREMES_SQL),
     (M.message_defaults, M.MESSAGE_DEFAULTS_SQL),
     (M.critical_log_incidents, M.CRITICAL_LOG_INCIDENTS_SQL),
     (M.route_fanout, M.ROUTE_FANOUT_SQL),

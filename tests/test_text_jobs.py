@@ -29,6 +29,7 @@ ORACLES = [
     (T.normalize_words, T.NORMALIZE_WORDS_SQL),
     (T.log_body_word_counts, T.LOG_BODY_WORD_COUNTS_SQL),
     (T.daily_word_counts, T.DAILY_WORD_COUNTS_SQL),
+    (T.next_word_suggestions, T.NEXT_WORD_SUGGESTIONS_SQL),
 ]
 
 
