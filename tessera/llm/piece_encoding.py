@@ -6,26 +6,28 @@ by word and folded, best score first: an edge that spans exactly two neighbours
 One pass is enough where no piece scores better than the pieces it is merged from; the few
 words that hold one of the exceptions, such as long runs of spaces, and very long words are
 merged one by one instead. A set of bits marks where pieces begin, so each step is a few
-operations on a number. Texts travel as the numbers of their words, many texts at a time, and
-are put together from their words' pieces.
+operations on a number. Texts are split once, some megabytes at a time. They are stored as the
+numbers of their words, and put together again from their words' pieces.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyarrow import parquet
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tessera.llm.tables import stored
 from tessera.llm.token_counts import merged_length
+from tessera.llm.words import hash_spans, read_texts, slices
 from tessera.session import bounded_broadcast
 
 SPACE = "▁"
@@ -36,6 +38,15 @@ WORDS = re.compile(f"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
 #: Characters of the longest word whose piece borders fit in 64 bits.
 FOLDED_LENGTH = 62
 
+#: Bytes of the texts that are split together. They share one list of distinct words.
+PART_BYTES = 16 << 20
+
+#: Texts decoded together.
+DECODED_AT_ONCE = 1000
+
+#: Parts in which a word's numbers are collected into one row.
+PARTS_PER_SHARE = 4096
+
 
 class Pieces:
     """A vocabulary file's pieces: text, number and score; and the number of the byte 0."""
@@ -73,9 +84,12 @@ class Pieces:
             del borders[at]
         return len(costs) == 1 or costs[-1] > max(costs[:-1])
 
-    def folds(self, word: str) -> bool:
-        """Whether one pass over its lattice encodes the word."""
-        return len(word) <= FOLDED_LENGTH and not any(piece in word for piece in self.early)
+    def folds(self, words: pa.Array) -> np.ndarray:
+        """Which words are encoded by one pass over their lattices."""
+        folded = pc.utf8_length(words).to_numpy() <= FOLDED_LENGTH
+        for piece in self.early:
+            folded &= ~pc.match_substring(words, piece).to_numpy(zero_copy_only=False)
+        return folded
 
     def encode_word(self, word: str) -> list[int]:
         """The pieces of one word, for words that cannot be folded."""
@@ -93,22 +107,41 @@ class Pieces:
             for s in symbols if s != -1))
 
 
-def split_words(text: str) -> list[str]:
-    """A text's words as the vocabulary sees them: with their spaces, and one space in front."""
-    return WORDS.findall(SPACE + text.replace(" ", SPACE)) if text else []
-
+def split_words(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words of some texts, each text's words as places in that list, and their borders.
 
-def number_words(texts: list[str]) -> tuple[dict[str, int], list[np.ndarray]]:
-    """The distinct words of some texts, numbered as they appear, and each text as such numbers."""
-    number = defaultdict(None)
-    number.default_factory = number.__len__
-    return number, [np.fromiter(map(number.__getitem__, split_words(text)), np.int32) for text in texts]
-
-
-def lists(arrays: list[np.ndarray]) -> pa.ListArray:
-    """Arrays of numbers as one column."""
-    offsets = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(arrays).astype(np.int32)))
+    Words are as the vocabulary sees them: spaces begin words, with one more in front of the text,
+    and line feeds stand alone. Null and empty texts have no words. 64-bit hashes tell words apart.
+    """
+    column = pc.replace_substring(_valid(pc.fill_null(column, "")), SPACE, " ")
+    texts = read_texts(pc.if_else(pc.equal(column, ""), "", pc.binary_join_element_wise(" ", column, "")))
+    data = texts.data[:-8]
+    space, feed = data == 0x20, data == 0x0A
+    begins = feed | space
+    begins[1:] &= ~(space[1:] & space[:-1])
+    begins[1:] |= feed[:-1]
+    begins[texts.offsets[:-1][np.diff(texts.offsets) > 0]] = True
+    start = np.flatnonzero(begins)
+    end = np.append(start[1:], len(data))
+    hashes, first, number = np.unique(hash_spans(texts.data, start, end[:len(start)]), return_index=True, return_inverse=True)
+    offsets = np.append(start, len(data))
+    spans = pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(offsets), pa.py_buffer(data))
+    words = pc.replace_substring(spans.take(pa.array(first)).cast(pa.string()), " ", SPACE)
+    return words, number.astype(np.int32), np.searchsorted(start, texts.offsets)
+
+
+def _valid(column: pa.Array) -> pa.Array:
+    """``column`` with bytes that aren't UTF-8 replaced."""
+    try:
+        column.validate(full=True)
+        return column
+    except pa.ArrowInvalid:
+        return pa.array([t.as_buffer().to_pybytes().decode("utf-8", "replace") for t in column], pa.string())
+
+
+def lists(values: np.ndarray, borders: np.ndarray) -> pa.ListArray:
+    """Numbers as one column of lists, which lie between the borders."""
+    return pa.ListArray.from_arrays(pa.array(borders.astype(np.int32)), pa.array(values.astype(np.int32)))
 
 
 def to_bytes(table: pa.Table) -> bytes:
@@ -120,15 +153,15 @@ def to_bytes(table: pa.Table) -> bytes:
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """``parts`` and ``ids``, the numbers of the word's pieces, for distinct words that can be folded.
+    """``parts`` and ``ids``, the numbers of the word's pieces, for words that can be folded.
 
-    ``parts`` is any array that goes with a word.
+    ``parts`` is any array that goes with a word; ``share`` tells rows of one word apart.
     """
     spark = words.sparkSession
     length = F.length("word")
     edges = (words
-             .select("word", "parts", F.explode(F.sequence(F.lit(0), length - 1)).alias("start"))
-             .select("word", "parts", "start",
+             .select("word", "share", "parts", F.explode(F.sequence(F.lit(0), length - 1)).alias("start"))
+             .select("word", "share", "parts", "start",
                      F.explode(F.sequence(F.lit(1), F.least(F.lit(pieces.longest), length - F.col("start")))).alias("size"))
              .withColumn("piece", F.expr("substring(word, start + 1, size)"))
              .join(bounded_broadcast(pieces.table(spark)), "piece", "left")
@@ -140,8 +173,8 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
         F.when(F.col("id").isNull(), F.hex(F.encode("piece", "UTF-8"))).alias("bytes"))
     # The first character's edge alone carries the word's parts.
     parts = F.when((F.col("start") == 0) & (F.col("size") == 1), F.col("parts"))
-    lattices = edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"),
-                                         F.first(parts, ignorenulls=True).alias("parts"))
+    lattices = edges.groupBy("word", "share").agg(F.sort_array(F.collect_list(edge)).alias("edges"),
+                                                  F.first(parts, ignorenulls=True).alias("parts"))
 
     def merge(borders: Column, e: Column) -> Column:
         joins = (borders.bitwiseAND(e["ends"]) == e["ends"]) & (F.bit_count(borders.bitwiseAND(e["inside"])) == 1)
@@ -163,65 +196,66 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
 def encode(docs: DataFrame, model: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Each row's id and ``ids``, the numbers of its text's pieces, as the vocabulary's library gives them.
 
-    ``docs`` must come from stored files, so that reading them again gives the same order.
-    Null and empty texts have no pieces; repeated rows are encoded one by one; other columns
-    are ignored.
+    Null and empty texts have no pieces, and texts of any length are encoded whole; repeated rows
+    are encoded one by one; other columns are ignored. No rows give no rows.
     """
     kind = docs.select(docs[id_column]).schema[0].dataType.simpleString()
     # The cast lets the fields of an id that is a struct be null, as they are in the result.
     rows = docs.select(F.monotonically_increasing_id().alias("row"), docs[id_column].cast(kind).alias("id"),
                        docs[text_column].alias("text"))
 
-    def texts_of(batch: pa.RecordBatch) -> list[str]:
-        return [t.as_buffer().to_pybytes().decode("utf-8", "replace") if t.is_valid else "" for t in batch.column("text")]
-
-    def vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            words = {word: i for word, i in number_words(texts_of(batch))[0].items() if pieces.folds(word)}
-            yield pa.RecordBatch.from_arrays(
-                [pa.repeat(batch.column(0)[0], len(words)), pa.array(words.values(), pa.int32()),
-                 pa.array(words, pa.string())], ["part", "number", "word"])
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            words, texts = number_words(texts_of(batch))
-            merged = {i: pieces.encode_word(word) for word, i in words.items() if not pieces.folds(word)}
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0)[:1], pa.array([to_bytes(pa.table({"id": batch.column("id"), "numbers": lists(texts)}))]),
-                 pa.array([list(merged)], pa.list_(pa.int32())),
-                 pa.array([list(merged.values())], pa.list_(pa.list_(pa.int32())))],
-                ["part", "texts", "number", "ids"])
-
-    def unpack(packed: pa.Table, words: pa.Table) -> pa.Table:
-        # A part is one batch of texts; its words were either folded or merged.
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each part of a batch, a row for each distinct word, and one with the texts."""
+        for batch in batches:
+            for begin, column in slices(batch.column(2), PART_BYTES):
+                words, numbers, borders = split_words(column)
+                folded = pieces.folds(words)
+                whole = np.flatnonzero(~folded)
+                texts = pa.table({"id": batch.column(1).slice(begin, len(column)), "numbers": lists(numbers, borders)})
+                merged = [pieces.encode_word(word) for word in words.take(pa.array(whole)).to_pylist()]
+                part, folded = batch.column(0)[begin], np.flatnonzero(folded)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(part, len(folded)), pa.array(folded.astype(np.int32)), words.take(pa.array(folded)),
+                     *(pa.nulls(len(folded), field.type) for field in packed)], names)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(part, 1), pa.nulls(1, pa.int32()), pa.nulls(1, pa.string()), pa.array([to_bytes(texts)]),
+                     pa.array([whole], packed[1].type), pa.array([merged], packed[2].type)], names)
+
+    def join(texts: pa.Table, words: pa.Table) -> pa.Table:
+        """Put the texts of one part together; its words were either folded or merged."""
         sides = [words] if "ids" in words.column_names else []  # a side without rows lacks its columns
-        number, ids = packed["number"].combine_chunks().flatten(), packed["ids"].combine_chunks().flatten()
+        number, ids = texts["merged"].combine_chunks().flatten(), texts["merged_ids"].combine_chunks().flatten()
         numbers = np.concatenate([number.to_numpy(), *(side["number"].to_numpy() for side in sides)])
         found = [ids, *(side["ids"].combine_chunks() for side in sides)]
         length = np.concatenate([f.value_lengths().to_numpy() for f in found])
         values = np.concatenate([f.flatten().to_numpy() for f in found])
         starts, sizes = np.zeros(len(numbers), np.int64), np.zeros(len(numbers), np.int64)
         starts[numbers], sizes[numbers] = np.cumsum(length, dtype=np.int64) - length, length
-        texts = parquet.read_table(pa.BufferReader(packed["texts"][0].as_buffer()))
-        column, encoded = texts["numbers"].combine_chunks(), []
-        places, borders = column.values.to_numpy(), column.offsets.to_numpy()
-        for begin, end in zip(borders[:-1], borders[1:]):
-            at = places[begin:end]
-            size = sizes[at]
-            ends = np.cumsum(size)
-            encoded.append(values[np.repeat(starts[at] - ends + size, size) + np.arange(size.sum())])
-        return pa.table({"id": texts["id"], "ids": lists(encoded)})
+        rows = parquet.read_table(pa.BufferReader(texts["texts"][0].as_buffer()))
+        column = rows["numbers"].combine_chunks()
+        at = column.values.to_numpy()
+        ends = np.cumsum(np.append(0, sizes[at]))
+        joined = values[np.repeat(starts[at] - ends[:-1], sizes[at]) + np.arange(ends[-1])]
+        return pa.table({"id": rows["id"], "ids": lists(joined, ends[column.offsets.to_numpy()])})
 
     pieces = Pieces(model)
-    words = rows.mapInArrow(vocabulary, "part long, number int, word string")
+    packed = [pa.field("texts", pa.binary()), pa.field("merged", pa.list_(pa.int32())),
+              pa.field("merged_ids", pa.list_(pa.list_(pa.int32())))]
+    names = ["part", "number", "word", *(field.name for field in packed)]
+    # Stored, so that words and texts stay in agreement however often either is read.
+    parts = stored(rows.mapInArrow(split, "part long, number int, word string, texts binary, merged array<int>, "
+                                          "merged_ids array<array<int>>"), "split-texts")
+    texts = parts.where("texts IS NOT NULL").select("part", "texts", "merged", "merged_ids")
+    # A word found in very many parts is encoded once for each share of them, to keep rows small.
+    shares = 1 + texts.count() // PARTS_PER_SHARE
     # A word's edges take many times its own space, so tasks get fewer words than usual.
     partitions = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    owners = (words.repartition(partitions, "word").groupBy("word")
+    owners = (parts.where("word IS NOT NULL").select("part", "number", "word", F.pmod(F.xxhash64("part"), F.lit(shares)).alias("share"))
+              .repartition(partitions, "word", "share").groupBy("word", "share")
               .agg(F.collect_list(F.struct("part", "number")).alias("parts")))
     lookup = encode_words(owners, pieces).select(F.inline("parts"), "ids")
-    texts = rows.mapInArrow(pack, "part long, texts binary, number array<int>, ids array<array<int>>")
     return texts.groupBy("part").cogroup(lookup.groupBy("part")).applyInArrow(
-        unpack, f"id {kind}, ids array<int>").withColumnRenamed("id", id_column)
+        join, f"id {kind}, ids array<int>").withColumnRenamed("id", id_column)
 
 
 def decode(encoded: DataFrame, model: str) -> DataFrame:
@@ -229,13 +263,18 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
     pieces = Pieces(model)
     spelled = {i: piece.replace(SPACE, " ").encode("utf-8") for piece, i, _ in pieces.rows}
     spelled |= {pieces.first_byte + b: bytes([b]) for b in range(256)}
-    table = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
+    table = pa.array([spelled.get(i, b"") for i in range(max(spelled) + 1)], pa.binary())
     at = encoded.columns.index("ids")
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [None if ids is None else b"".join(map(table.__getitem__, ids.values.to_numpy()))[1:]
-                     .decode("utf-8", "replace") for ids in batch.column(at)]
-            yield batch.append_column("text", pa.array(texts, pa.string()))
+            for begin in range(0, len(batch), DECODED_AT_ONCE):
+                part = batch.slice(begin, DECODED_AT_ONCE)
+                ids = part.column(at)
+                borders = pa.array(np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0))).astype(np.int32))
+                spellings = pa.ListArray.from_arrays(borders, table.take(ids.flatten()))
+                # Every text begins with the space that encoding put in front of it.
+                text = pc.utf8_slice_codeunits(_valid(pc.binary_join(spellings, b"").cast(pa.string(), safe=False)), 1)
+                yield part.append_column("text", pc.if_else(ids.is_valid(), text, None))
 
     return encoded.mapInArrow(spell, StructType([*encoded.schema, StructField("text", StringType())]))

@@ -61,13 +61,13 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def slices(column: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """Consecutive parts of a text column of about SLICE_BYTES each, with their first row."""
+def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """Consecutive parts of a text column of about ``size`` bytes each, with their first row."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     begin = 0
     while begin < len(column):
         before = sizes[begin - 1] if begin else 0
-        end = max(begin + 1, int(np.searchsorted(sizes, before + SLICE_BYTES, side="right")))
+        end = max(begin + 1, int(np.searchsorted(sizes, before + size, side="right")))
         yield begin, column.slice(begin, end - begin)
         begin = end
 
