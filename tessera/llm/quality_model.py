@@ -25,6 +25,9 @@ FEATURES = 1024
 #: The linear model is trained on about so many documents, picked by hash.
 SAMPLE = 8000
 
+#: Bytes of texts handled at once; their features take many times that.
+SLICE = 1 << 20
+
 BAD, SILENT, GOOD = -1, 0, 1
 
 
@@ -132,20 +135,25 @@ def fit_linear(inputs: np.ndarray, likely: np.ndarray, rounds: int = 300) -> Mod
     return Model(weights, constant)
 
 
-def train(docs: DataFrame, text_column: str = "text") -> Model:
+def sample_limit(documents: int, sample: int) -> int:
+    """Texts whose hash, from 0 to 2**62, is below this limit are about ``sample`` of the documents."""
+    return (1 << 62) * min(sample, documents) // max(documents, 1)
+
+
+def train(docs: DataFrame, text_column: str = "text", sample: int = SAMPLE) -> Model:
     """Fit the classifier on a corpus.
 
-    The votes of all documents are counted; only the linear model's features come from a
-    sample of about SAMPLE documents. Without any text the model takes everything for good.
+    The votes of all documents are counted; only the linear model's features come from about
+    ``sample`` documents. Without any rows the model takes everything for good.
     """
     rows = docs.select(docs[text_column].alias("text"))
-    share = min(1.0, SAMPLE / max(rows.count(), 1))
-    rows = rows.select("text", (F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20))).alias("sampled"))
+    limit = sample_limit(rows.count(), sample)
+    rows = rows.select("text", (F.pmod(F.xxhash64("text"), F.lit(1 << 62)) < limit).alias("sampled"))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row with its count for each pattern, and one with features for each sampled text."""
         for batch in batches:
-            for begin, part in slices(batch.column(0)):
+            for begin, part in slices(batch.column(0), SLICE):
                 texts = read_texts(part)
                 values = measures(texts)
                 pattern, place, count = np.unique(votes(values), axis=0, return_inverse=True, return_counts=True)
@@ -165,17 +173,17 @@ def train(docs: DataFrame, text_column: str = "text") -> Model:
     totals = counted[counted["documents"] > 0]
     patterns = np.array([np.frombuffer(v, np.int8) for v in totals["votes"]])
     good = dict(zip(map(bytes, totals["votes"]), pattern_posteriors(patterns, totals["documents"].to_numpy(float))))
-    sample = counted[counted["features"].notna()].sort_values("features")
-    if sample.empty:
-        return Model(np.zeros(FEATURES), 1.0)
-    return fit_linear(np.array([np.frombuffer(f, np.float32) for f in sample["features"]]),
-                      np.array([good[bytes(v)] for v in sample["votes"]]))
+    chosen = counted[counted["features"].notna()].sort_values("features")
+    if chosen.empty:
+        raise RuntimeError("none of the texts was sampled; use a larger sample")
+    return fit_linear(np.array([np.frombuffer(f, np.float32) for f in chosen["features"]]),
+                      np.array([good[bytes(v)] for v in chosen["votes"]]))
 
 
 def _scores(column: pa.Array, model: Model) -> np.ndarray:
     """Each text's score; 0 for texts without words."""
     out = [np.zeros(0)]
-    for _, part in slices(column):
+    for _, part in slices(column, SLICE):
         texts = read_texts(part)
         out.append(model.scores(features(texts, measures(texts))) * (texts.sums(NOT_SPACE[texts.data[:-8]]) > 0))
     return np.concatenate(out)
@@ -200,10 +208,4 @@ def score_texts(docs: DataFrame, model: Model, id_column: str = "doc_id", text_c
 
 def keep_good(docs: DataFrame, model: Model, text_column: str = "text") -> DataFrame:
     """The rows whose text scores at least 0.5, with all their columns."""
-    at = docs.columns.index(text_column)
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(_scores(batch.column(at), model) >= 0.5))
-
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.where(F.arrow_udf(lambda texts: pa.array(_scores(texts, model) >= 0.5), "boolean")(docs[text_column]))

@@ -14,20 +14,23 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tessera.llm.words import NOT_NEWLINE, NOT_SPACE, find_words, grams, mix, read_texts, slices
 
 SYMBOLS = b"#*$%&|<>"
 CHUNK_BYTES = 4096
 
-#: Smallest and largest compressed share allowed for texts from so many bytes on. The largest
-#: lie just above good prose and, from 130 bytes on, below base64 text.
-BANDS = ((0, 0.0, np.inf), (100, 0.35, 1.1), (130, 0.35, 0.98), (160, 0.35, 0.93), (200, 0.35, 0.88), (300, 0.25, 0.81),
-         (500, 0.25, 0.74), (700, 0.25, 0.69), (1000, 0.2, 0.65), (2000, 0.2, 0.58), (4096, 0.2, 0.54),
-         (10_000, 0.15, 0.5))
+#: Smallest and largest compressed share allowed for texts from so many bytes on. Both lie just
+#: beside good prose. From 130 bytes on, base64 text lies above the largest.
+BANDS = ((0, 0.0, np.inf), (100, 0.35, 1.1), (130, 0.35, 0.98), (160, 0.35, 0.93), (200, 0.4, 0.88), (300, 0.5, 0.81),
+         (500, 0.5, 0.74), (700, 0.475, 0.69), (1000, 0.465, 0.65), (1400, 0.46, 0.65), (1700, 0.453, 0.65),
+         (2000, 0.447, 0.58), (3000, 0.435, 0.58), (4096, 0.425, 0.54), (5500, 0.413, 0.54), (7500, 0.405, 0.54),
+         (10_000, 0.395, 0.5), (15_000, 0.38, 0.5), (30_000, 0.33, 0.5), (100_000, 0.25, 0.5))
 
-#: Added to the largest share for text wholly outside ASCII, whose scripts have more letters.
-WIDE_ALLOWANCE = 0.2
+#: Texts wholly outside ASCII may compress so much better or worse than others: their scripts take
+#: several bytes for each letter, or have more letters.
+WIDE_ALLOWANCES = (0.15, 0.2)
 
 FEWEST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
@@ -41,7 +44,8 @@ def judge_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     ``ratio`` is the whole text's compressed share (null without text) and ``odd_chunks`` the
     share of its bytes in chunks outside their band. A null text counts as empty and is rejected.
-    Repeated rows are judged alike; other columns are ignored.
+    Texts of any length are judged whole, repeated rows alike; other columns are ignored. No rows
+    give no rows.
     """
     rows = docs.select(docs[id_column].alias(id_column), docs[text_column].alias("text"))
     kind = rows.schema[id_column].dataType.simpleString()
@@ -56,13 +60,7 @@ def judge_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
 def keep_well_formed(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """The rows whose text passes, with all their columns."""
-    at = docs.columns.index(text_column)
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(measure(batch.column(at))["kept"])
-
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.where(F.arrow_udf(lambda texts: measure(texts)["kept"], "boolean")(docs[text_column]))
 
 
 def measure(column: pa.Array) -> dict[str, pa.Array]:
@@ -125,7 +123,8 @@ def repeated_words(words, window: int = 5) -> np.ndarray:
 def _band(sizes: np.ndarray, wide: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The allowed ratios of texts of these sizes in bytes and shares of bytes outside ASCII."""
     level = np.searchsorted([b[0] for b in BANDS], sizes, side="right") - 1
-    return np.array([b[1] for b in BANDS])[level], np.array([b[2] for b in BANDS])[level] + WIDE_ALLOWANCE * wide
+    low, high = (np.array([band[side] for band in BANDS])[level] for side in (1, 2))
+    return low - WIDE_ALLOWANCES[0] * wide, high + WIDE_ALLOWANCES[1] * wide
 
 
 def _compression(texts) -> tuple[np.ndarray, np.ndarray]:

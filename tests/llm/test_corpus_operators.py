@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from tessera.llm import (jaccard, jobs, licenses, mixing, piece_encoding, quality_model, quality_rules, token_counts,
                          url_rules, vector_search, warc)
+from tessera.llm.tables import stored
 
 PROSE = ("The river rose slowly over the old stone bridge while traders packed their carts, and nobody in "
          "the village could say when the rain would finally stop falling on the low green hills.")
@@ -114,13 +115,15 @@ def test_base64_text_is_rejected_and_prose_of_any_script_kept():
     assert all(quality_rules.measure(pa.array(prose))["kept"].to_pylist())
 
 
-def test_the_end_of_a_text_counts_by_its_bytes():
-    random = np.random.default_rng(2)
-    words = ["".join(random.choice(list("abcdefghij"), 6)) for _ in range(400)]
-    prose = " ".join(random.choice(words, 3000))
-    text = prose[:4096] + " " + "x" * 4094 + " " + prose[4096:8104]
+def test_the_end_of_a_text_counts_by_its_bytes(spark, data_dir):
+    # A long good document with a made-up dump as its second chunk; the last chunk is a short one.
+    docs, labels = (spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")) for name in ("documents", "labels"))
+    prose = (docs.join(labels.where("quality = 1"), "doc_id").where("length(text) = octet_length(text)")
+             .orderBy(F.desc(F.length("text"))).first().text)
+    dump = np.random.default_rng(2).bytes(2048).hex()
+    text = prose[:4096] + dump + prose[4096:len(prose) // 4096 * 4096 - 1000]
     got = {name: column[0].as_py() for name, column in quality_rules.measure(pa.array([text])).items()}
-    assert got["odd_chunks"] == pytest.approx(4096 / 12_200) and got["kept"]
+    assert got["odd_chunks"] == pytest.approx(4096 / len(text)) and got["kept"]
 
 
 def test_licences_are_found_whole_and_changed(spark, docs):
@@ -182,7 +185,7 @@ def test_dropping_similar_texts_survives_other_file_splits(spark, scratch, monke
     before = spark.conf.get(size)
 
     def find_then_split(*args):
-        groups = find(*args).localCheckpoint()
+        groups = stored(find(*args), "found-groups")
         spark.conf.set(size, "4k")
         return groups
 
@@ -268,3 +271,29 @@ def test_classifier_agrees_with_held_out_labels(spark, data_dir, docs):
     labelled = scored.join(spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id").collect()
     assert np.mean([r.kept == (r.quality == 1) for r in labelled]) > 0.93
     assert quality_model.score_texts(docs[1], quality_model.train(docs[1])).count() == 0
+
+
+def test_text_made_of_few_syllables_is_rejected():
+    # Made-up texts: the words of a story, and many different words put together from three syllables.
+    random = np.random.default_rng(6)
+    dull = " ".join("".join(random.choice(["ban", "no", "ti"], 7)) for _ in range(300))
+    assert quality_rules.measure(pa.array([dull, STORIES[2]]))["kept"].to_pylist() == [False, True]
+    assert not quality_rules.measure(pa.array([dull]))["base_failed"][0].as_py()
+
+
+def test_a_sample_is_taken_from_corpora_of_any_size():
+    for documents in (1, 8000, 10**6, 50 * 10**9, 10**13):
+        share = quality_model.sample_limit(documents, 8000) / 2**62
+        assert share * documents == pytest.approx(min(documents, 8000))
+
+
+def test_good_rows_are_kept_with_all_columns(spark):
+    # Made-up junk and prose; an extra column has a name that the classifier uses itself.
+    random = np.random.default_rng(8)
+    words = [w.strip(".,") for w in PROSE.split()]
+    prose = [" ".join(random.choice(words, 60)).capitalize() + "." for _ in range(150)]
+    junk = ["$$$ BUY ### NOW %%% " * int(random.integers(10, 40)) for _ in range(100)] + [None, ""]
+    table = spark.createDataFrame([(i, t, 0.5) for i, t in enumerate(prose + junk)], "doc_id long, text string, score double")
+    kept = quality_model.keep_good(table, quality_model.train(table))
+    found = [r.doc_id for r in kept.collect()]
+    assert kept.columns == table.columns and len(found) > 140 and max(found) < len(prose)
