@@ -38,8 +38,8 @@ WORDS = re.compile(f"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
 #: Characters of the longest word whose piece borders fit in 64 bits.
 FOLDED_LENGTH = 62
 
-#: Bytes of the texts that are split together. They share one list of distinct words.
-PART_BYTES = 16 << 20
+#: Bytes of the texts that share one list of distinct words; they are split some at a time.
+PART_BYTES = 32 << 20
 
 #: Texts decoded together.
 DECODED_AT_ONCE = 1000
@@ -107,8 +107,27 @@ class Pieces:
             for s in symbols if s != -1))
 
 
-def split_words(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words of some texts, each text's words as places in that list, and their borders.
+class WordList:
+    """Numbers the distinct words of the texts added to it, in order of their first appearance."""
+
+    def __init__(self):
+        self.hashes, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def add(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of distinct words by their sorted hashes, and which of them are new."""
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.append(self.hashes, np.uint64(0))[at] != hashes
+        new |= at == len(self.hashes)
+        numbers = np.empty(len(hashes), np.int64)
+        numbers[~new] = self.numbers[at[~new]]
+        numbers[new] = len(self.hashes) + np.arange(new.sum())
+        self.hashes, self.numbers = (np.insert(old, at[new], added[new])
+                                     for old, added in ((self.hashes, hashes), (self.numbers, numbers)))
+        return numbers, new
+
+
+def split_words(column: pa.Array, known: WordList) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The new words of some texts and their numbers; then the numbers of all words, and the texts' borders.
 
     Words are as the vocabulary sees them: spaces begin words, with one more in front of the text,
     and line feeds stand alone. Null and empty texts have no words. 64-bit hashes tell words apart.
@@ -123,11 +142,12 @@ def split_words(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     begins[texts.offsets[:-1][np.diff(texts.offsets) > 0]] = True
     start = np.flatnonzero(begins)
     end = np.append(start[1:], len(data))
-    hashes, first, number = np.unique(hash_spans(texts.data, start, end[:len(start)]), return_index=True, return_inverse=True)
+    hashes, first, place = np.unique(hash_spans(texts.data, start, end[:len(start)]), return_index=True, return_inverse=True)
+    numbers, new = known.add(hashes)
     offsets = np.append(start, len(data))
     spans = pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(offsets), pa.py_buffer(data))
-    words = pc.replace_substring(spans.take(pa.array(first)).cast(pa.string()), " ", SPACE)
-    return words, number.astype(np.int32), np.searchsorted(start, texts.offsets)
+    words = pc.replace_substring(spans.take(pa.array(first[new])).cast(pa.string()), " ", SPACE)
+    return words, numbers[new], numbers[place], np.searchsorted(start, texts.offsets)
 
 
 def _valid(column: pa.Array) -> pa.Array:
@@ -205,21 +225,23 @@ def encode(docs: DataFrame, model: str, id_column: str = "doc_id", text_column:
                        docs[text_column].alias("text"))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each part of a batch, a row for each distinct word, and one with the texts."""
+        """For each part of the texts, a row for each distinct word, and rows with the texts."""
+        size = PART_BYTES
         for batch in batches:
-            for begin, column in slices(batch.column(2), PART_BYTES):
-                words, numbers, borders = split_words(column)
+            for begin, column in slices(batch.column(2)):
+                if size >= PART_BYTES:
+                    part, known, size = batch.column(0)[begin], WordList(), 0
+                size += column.nbytes
+                words, new, numbers, borders = split_words(column, known)
                 folded = pieces.folds(words)
-                whole = np.flatnonzero(~folded)
                 texts = pa.table({"id": batch.column(1).slice(begin, len(column)), "numbers": lists(numbers, borders)})
-                merged = [pieces.encode_word(word) for word in words.take(pa.array(whole)).to_pylist()]
-                part, folded = batch.column(0)[begin], np.flatnonzero(folded)
+                merged = [pieces.encode_word(word) for word in words.filter(pa.array(~folded)).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(part, len(folded)), pa.array(folded.astype(np.int32)), words.take(pa.array(folded)),
-                     *(pa.nulls(len(folded), field.type) for field in packed)], names)
+                    [pa.repeat(part, int(folded.sum())), pa.array(new[folded].astype(np.int32)), words.filter(pa.array(folded)),
+                     *(pa.nulls(int(folded.sum()), field.type) for field in packed)], names)
                 yield pa.RecordBatch.from_arrays(
                     [pa.repeat(part, 1), pa.nulls(1, pa.int32()), pa.nulls(1, pa.string()), pa.array([to_bytes(texts)]),
-                     pa.array([whole], packed[1].type), pa.array([merged], packed[2].type)], names)
+                     pa.array([new[~folded]], packed[1].type), pa.array([merged], packed[2].type)], names)
 
     def join(texts: pa.Table, words: pa.Table) -> pa.Table:
         """Put the texts of one part together; its words were either folded or merged."""
@@ -231,12 +253,15 @@ def encode(docs: DataFrame, model: str, id_column: str = "doc_id", text_column:
         values = np.concatenate([f.flatten().to_numpy() for f in found])
         starts, sizes = np.zeros(len(numbers), np.int64), np.zeros(len(numbers), np.int64)
         starts[numbers], sizes[numbers] = np.cumsum(length, dtype=np.int64) - length, length
-        rows = parquet.read_table(pa.BufferReader(texts["texts"][0].as_buffer()))
-        column = rows["numbers"].combine_chunks()
-        at = column.values.to_numpy()
-        ends = np.cumsum(np.append(0, sizes[at]))
-        joined = values[np.repeat(starts[at] - ends[:-1], sizes[at]) + np.arange(ends[-1])]
-        return pa.table({"id": rows["id"], "ids": lists(joined, ends[column.offsets.to_numpy()])})
+        encoded = []
+        for packed_texts in texts["texts"]:
+            rows = parquet.read_table(pa.BufferReader(packed_texts.as_buffer()))
+            column = rows["numbers"].combine_chunks()
+            at = column.values.to_numpy()
+            ends = np.cumsum(np.append(0, sizes[at]))
+            joined = values[np.repeat(starts[at] - ends[:-1], sizes[at]) + np.arange(ends[-1])]
+            encoded.append(pa.table({"id": rows["id"], "ids": lists(joined, ends[column.offsets.to_numpy()])}))
+        return pa.concat_tables(encoded)
 
     pieces = Pieces(model)
     packed = [pa.field("texts", pa.binary()), pa.field("merged", pa.list_(pa.int32())),

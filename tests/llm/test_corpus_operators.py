@@ -120,7 +120,7 @@ def test_the_end_of_a_text_counts_by_its_bytes(spark, data_dir):
     docs, labels = (spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")) for name in ("documents", "labels"))
     prose = (docs.join(labels.where("quality = 1"), "doc_id").where("length(text) = octet_length(text)")
              .orderBy(F.desc(F.length("text"))).first().text)
-    dump = np.random.default_rng(2).bytes(2048).hex()
+    dump = base64.b32encode(np.random.default_rng(2).bytes(2560)).decode()
     text = prose[:4096] + dump + prose[4096:len(prose) // 4096 * 4096 - 1000]
     got = {name: column[0].as_py() for name, column in quality_rules.measure(pa.array([text])).items()}
     assert got["odd_chunks"] == pytest.approx(4096 / len(text)) and got["kept"]
