@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,16 +65,28 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column
 def drop_similar(docs: DataFrame, words: int = 5, percent: int = 80, text_column: str = "text") -> DataFrame:
     """One row of each group of similar texts, with all its columns.
 
-    The first row of each group stays; null and blank texts all stay. Rows are numbered once and
-    stored, because a second scan may split the files, and so number the rows, differently.
+    The first row of each group stays; null and blank texts all stay. No rows give no rows.
     """
-    numbered = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")),
-                      "numbered")
+    numbered = _numbered(docs)
     groups = similar_groups(numbered.select("row", f"doc.`{text_column}`"), words, percent, "row", text_column)
     dropped = stored(groups.where("row != component_id").select("row"), "dropped")
     return numbered.join(dropped, "row", "left_anti").select("doc.*")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Each row as ``doc``, with a ``row`` that names it however often the rows are read.
+
+    Rows of Parquet files are named by their file and place in it. Others are numbered and stored,
+    because a second scan may split its input, and so number the rows, differently.
+    """
+    doc = F.struct(*(docs[c] for c in docs.columns)).alias("doc")
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    try:
+        return docs.select(place.alias("row"), doc)
+    except AnalysisException:
+        return stored(docs.select(F.monotonically_increasing_id().alias("row"), doc), "numbered")
+
+
 def _sets(docs: DataFrame, words: int, percent: int, id_column: str, text_column: str) -> DataFrame:
     """Each text's node (equal sets, equal nodes), set size and the tokens its prefix can hold."""
     rows = docs.select(docs[id_column].alias("id"), F.xxhash64(docs[text_column]).alias("text_key"),
@@ -106,7 +119,7 @@ def counted_border(words: int, percent: int) -> int:
     Shorter runs are shared by chance more often, so more of them are counted. All others come
     after them in the order, so a set needs its other tokens only if it has few below the border.
     """
-    return int(min(1.0, (1 + 4 / words) * (100 - percent) / 100) * (2 ** 64 - 1)) - 2 ** 63
+    return int(min(1.0, (100 - percent) / 100 + 0.4 / words) * (2 ** 64 - 1)) - 2 ** 63
 
 
 def _shingles(column: pa.Array, words: int) -> list[np.ndarray]:

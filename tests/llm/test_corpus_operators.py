@@ -116,12 +116,13 @@ def test_base64_text_is_rejected_and_prose_of_any_script_kept():
 
 
 def test_the_end_of_a_text_counts_by_its_bytes(spark, data_dir):
-    # A long good document with a made-up dump as its second chunk; the last chunk is a short one.
+    # A long good document with made-up dull words as its second chunk; the last chunk is a short one.
     docs, labels = (spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")) for name in ("documents", "labels"))
     prose = (docs.join(labels.where("quality = 1"), "doc_id").where("length(text) = octet_length(text)")
              .orderBy(F.desc(F.length("text"))).first().text)
-    dump = base64.b32encode(np.random.default_rng(2).bytes(2560)).decode()
-    text = prose[:4096] + dump + prose[4096:len(prose) // 4096 * 4096 - 1000]
+    random = np.random.default_rng(2)
+    dull = " ".join("".join(random.choice(["ban", "no", "ti"], 7)) for _ in range(300))[:4096]
+    text = prose[:4096] + dull + prose[4096:len(prose) // 4096 * 4096 - 1000]
     got = {name: column[0].as_py() for name, column in quality_rules.measure(pa.array([text])).items()}
     assert got["odd_chunks"] == pytest.approx(4096 / len(text)) and got["kept"]
 
