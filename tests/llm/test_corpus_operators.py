@@ -259,11 +259,41 @@ def test_archive_audit_finds_each_damaged_record(spark):
     schema = "archive string, offset long, uri string, content binary"
     other = [("a", 5000, "u", b"damaged"), *rows[:5], *rows[6:200], *rows[201:], ("c", 0, "u", b"new")]
     tables = [spark.createDataFrame(r, schema) for r in (rows, other)]
-    found = {(r.archive, r.offset, r.finding) for r in warc.audit(*tables, 300_000).collect()}
+    found = {(r.archive, r.offset, r.finding) for r in warc.audit(*tables).collect()}
     assert found == {("a", 5000, "changed"), ("a", 200_000, "missing"), ("c", 0, "added")}
-    assert warc.audit(tables[0], tables[0], 300_000).count() == 0
-    data = b"\r\n\r\n".join(record(t) for t in ("", "one", "t\r\n\r\nwo")) + b"\r\n\r\n"
-    assert [data[a:b] for a, b in warc.record_spans(data)] == [record(t) for t in ("", "one", "t\r\n\r\nwo")]
+    assert warc.audit(tables[0], tables[0]).count() == 0
+    assert warc.audit(tables[0].limit(0), tables[0].limit(0)).count() == 0
+
+
+def _archive(spark, folder, pages):
+    rows = spark.createDataFrame([(0, i, f"http://a/{i}", text) for i, text in pages], "archive int, place int, uri string, text string")
+    record = warc.resource_record(F.col("place"), F.col("uri"), F.lit("2026-01-01").cast("timestamp"), F.col("text"))
+    warc.write_archives(rows.coalesce(1).select("archive", "place", record.alias("record")), folder)
+    return warc.read_archives(spark, folder)
+
+
+def test_archives_come_back_record_by_record(spark, tmp_path):
+    quoted = "a page that quotes a record\r\n\r\nWARC/1.0\r\nContent-Length: 3\r\n\r\nabc"
+    texts = ["", None, "é\r\n\r\nx", quoted, "y" * 5_000_000, *("line\r\n" * (i % 50) for i in range(2000))]
+    rows = _archive(spark, str(tmp_path / "archives"), list(enumerate(texts))).orderBy("offset").collect()
+    assert [bytes(r.content).split(b"\r\n\r\n", 1)[1].decode() for r in rows] == [t or "" for t in texts]
+    assert [r.uri for r in rows] == [f"http://a/{i}" for i in range(len(texts))]
+    ends = [r.offset + len(r.content) + 4 for r in rows]
+    assert [r.offset for r in rows] == [0, *ends[:-1]]
+
+
+def test_wrongly_stated_lengths_end_at_the_next_record():
+    record = lambda size, text: f"WARC/1.0\r\nContent-Length: {size}\r\n\r\n{text}".encode()
+    pieces = [record(9000, "one"), record(3, "two"), record(1, "three"), b"no header", record(4, "four")]
+    assert [r for _, r in warc.whole_records(iter(pieces))] == pieces
+
+
+def test_audit_tells_damage_from_moved_records(spark, tmp_path):
+    pages = [(i, f"page {i} " * (i % 40)) for i in range(1000)]
+    damaged = [(i, text.upper() if i == 700 else text) for i, text in pages if i != 100]
+    sides = [_archive(spark, str(tmp_path / name), rows) for name, rows in (("a", pages), ("b", damaged))]
+    found = {(r.uri, r.finding, r.records) for r in warc.audit(*sides).collect()}
+    assert found == {("http://a/100", "missing", 1), ("http://a/700", "changed", 1), ("http://a/101", "moved", 898)}
 
 
 def test_classifier_agrees_with_held_out_labels(spark, data_dir, docs):
