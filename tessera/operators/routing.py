@@ -53,9 +53,16 @@ def published_messages(messages: DataFrame) -> DataFrame:
     """Each published message once; works on tables and streams.
 
     Only rows that agree in every message column are copies, so an id that was used again for
-    other content names another message, and the order of arrival changes nothing.
+    other content names another message, and the order of arrival changes nothing. A stream
+    remembers a message by its id and a 256-bit hash of the rest, not by its body.
     """
-    return messages.select(*MESSAGE_COLUMNS).dropDuplicates(MESSAGE_COLUMNS)
+    messages = messages.select(*MESSAGE_COLUMNS)
+    if not messages.isStreaming:
+        return messages.dropDuplicates(MESSAGE_COLUMNS)
+    rest = [F.unix_micros("ts").cast("string"), *(F.col(c) for c in MESSAGE_COLUMNS if c not in ("msg_id", "ts"))]
+    hashes = [F.coalesce(F.sha2(value, 256), F.lit("null")) for value in rest]
+    return (messages.withColumn("content", F.unhex(F.sha2(F.concat_ws(" ", *hashes), 256)))
+            .dropDuplicates(["msg_id", "content"]).drop("content"))
 
 
 def with_kinds(messages: DataFrame, exchanges: DataFrame, small: bool | None = None) -> DataFrame:

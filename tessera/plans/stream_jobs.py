@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from tessera.operators import words as W
 from tessera.session import work_dir
 from tessera.sources.batches import latest_committed_batch, read_batch, read_committed
-from tessera.sources.console import preview
+from tessera.sources.console import keep_preview
 from tessera.sources.message_log import MESSAGE_SCHEMA, append_messages, read_messages
 from tessera.sources.records import RECORD_SCHEMA
 from tessera.sources.snapshots import read_report_metrics, read_snapshot
@@ -109,14 +109,15 @@ def _with_total(counts: DataFrame, metrics: DataFrame) -> DataFrame:
     return counts.select("word", "count", F.lit(total).cast("bigint").alias("total"))
 
 
-def console_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
-    """Print the running word counts, most frequent first, after each batch; return them."""
-    counts = WR.stream_word_counts(WR.record_lines(_records(spark, data_dir)))
-    ordered = counts.orderBy(F.col("count").desc(), F.col("word").asc())
-    finish(preview(ordered, "complete", rows, checkpoint=work_dir(spark, "console") + "/checkpoint",
-                    trigger={"availableNow": True}))
-    batch = W.word_counts(W.words(WR.record_lines(read_table(spark, data_dir, "line_records"))))
-    return W.top_words(batch, rows)
+def console_preview(spark: SparkSession, data_dir: str, rows: int = 20, out_dir: str | None = None,
+                    checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Print the most frequent words so far after each batch; return what was printed last."""
+    out, cp = _folders(spark, "console", out_dir, checkpoint)
+    counts = WR.stream_word_counts(WR.record_lines(_records(spark, data_dir, max_files_per_trigger)))
+    finish(keep_preview(counts, lambda batch: W.top_words(batch, rows), out, cp))
+    schema = "rank int, word string, count long"
+    last = latest_committed_batch(spark, out)
+    return spark.createDataFrame([], schema) if last is None else read_batch(spark, out, last, schema).orderBy("rank")
 
 
 # ---------------------------------------------------------------- vectors

@@ -7,6 +7,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import message_jobs as M
@@ -136,6 +137,59 @@ def test_queue_consumer_resumes_without_repeats(spark, scratch):
     assert sorted(r.msg_id for r in got.collect()) == [1, 3, 4]
 
 
+def test_consumer_tells_messages_apart_without_keeping_bodies(spark, scratch):
+    """An id used again for other content (made up here) is another message; null and empty differ."""
+    import tempfile
+    from tessera.session import work_dir
+    landing = tempfile.mkdtemp(prefix="landing-", dir=scratch)
+    out, cp = work_dir(spark, "queue"), work_dir(spark, "queue-cp")
+    bodies = ["long body " * 500, None, "", "long body " * 500, None, "other"]
+    for i, body in enumerate(bodies):
+        _land_messages(landing, i, [(1, "task_queue", None if i < 5 else "", body, i > 2)])
+    got = S.queue_consume(spark, landing, out_dir=out, checkpoint=cp)
+    assert sorted(r.body or repr(r.body) for r in got.collect()) == sorted(["long body " * 500, "None", "''", "other"])
+    state = spark.read.format("statestore").load(cp).select("key.*")
+    assert state.columns == ["msg_id", "content"] and state.count() == 4
+    assert {len(r.content) for r in state.collect()} == {32}
+
+
+@pytest.mark.parametrize("mode", ["direct", "topic"])
+def test_routed_streams_resume_over_many_batches(spark, scratch, data_dir, mode):
+    """Real messages landed in waves that overlap; each wave is a restart with one file a batch."""
+    import shutil
+    import tempfile
+    from tessera.session import work_dir
+    landing = tempfile.mkdtemp(prefix="landing-", dir=scratch)
+    for name in ("bindings", "subscriptions"):
+        shutil.copy(os.path.join(data_dir, f"{name}.parquet"), landing)
+    messages = pq.read_table(os.path.join(data_dir, "broker_messages.parquet"), filters=[("channel", "=", f"{mode}_logs")])
+    stream, batch = {"direct": (S.direct_log_delivery, M.direct_deliveries),
+                     "topic": (S.topic_log_delivery, M.topic_deliveries)}[mode]
+    out, cp = work_dir(spark, mode), work_dir(spark, f"{mode}-cp")
+    for wave in range(2):
+        for part in (0, 1):
+            rows = messages.slice(150 * (2 * wave + part), 200)
+            pq.write_table(rows, os.path.join(landing, f"broker_messages-{wave}{part}.parquet"))
+        got = stream(spark, landing, out_dir=out, checkpoint=cp, max_files_per_trigger=1)
+    assert got.count() > 0
+    assert_same_rows(got.collect(), batch(spark, landing).collect())
+
+
+def test_console_preview_returns_what_it_printed(spark, scratch, data_dir, capsys):
+    import tempfile
+    from tessera.session import work_dir
+    landing = tempfile.mkdtemp(prefix="landing-", dir=scratch)
+    records = pq.read_table(os.path.join(data_dir, "line_records.parquet"))
+    half = len(records) // 2
+    out, cp = work_dir(spark, "console"), work_dir(spark, "console-cp")
+    for part, rows in enumerate((records.slice(0, half), records.slice(half))):
+        pq.write_table(rows, os.path.join(landing, f"line_records-{part}.parquet"))
+        got = [tuple(r) for r in S.console_preview(spark, landing, rows=7, out_dir=out, checkpoint=cp).collect()]
+        assert got == [tuple(r) for r in T.top_words(spark, landing).orderBy("rank").limit(7).collect()]
+        printed = capsys.readouterr().out
+        assert all(f"|{rank}" in printed and f"|{word}" in printed for rank, word, _ in got)
+
+
 def test_vector_stream_over_many_batches(spark, scratch):
     import tempfile
     from tessera.session import work_dir
