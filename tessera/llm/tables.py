@@ -20,7 +20,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     when it chooses how to join it.
     """
     path = f"{work_dir(df.sparkSession, name)}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
