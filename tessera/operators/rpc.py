@@ -16,6 +16,9 @@ from tessera.session import materialize
 
 NAME = ["correlation_id", "reply_to"]
 
+HOUR = 3_600_000_000
+DAY = 24 * HOUR
+
 
 def stable_correlation_id(*columns: str) -> Column:
     """A correlation id hashed from a stable request key (SHA-256 of the key's columns).
@@ -101,6 +104,49 @@ def daily_service(requests: DataFrame, replies: DataFrame, timeout_us: int) -> D
     return totals.join(ranks, "day", "left")
 
 
+def _begin(moment: Column, size: int) -> Column:
+    """The last multiple of ``size`` microseconds up to a moment."""
+    return moment - F.pmod(moment, F.lit(size))
+
+
+def waits(requests: DataFrame, replies: DataFrame, timeout_us: int) -> DataFrame:
+    """begin and end, in microseconds, of each call's wait for its first reply or the timeout.
+
+    Requests with equal names and ts are one call. Names are split into slots as long as the
+    timeout; a reply is looked up in its own slot and the one before, so one busy name is
+    handled by many tasks.
+    """
+    at = F.unix_micros("ts")
+    calls = requests.select(*NAME, at.alias("at")).distinct().select(
+        *NAME, "at", _begin(F.col("at"), timeout_us).alias("slot"), F.lit(None).cast("long").alias("reply"))
+    slot = _begin(F.col("at"), timeout_us)
+    answers = replies.select(*NAME, at.alias("at")).distinct().select(
+        *NAME, "at", F.explode(F.array(slot, slot - timeout_us)).alias("slot"), F.col("at").alias("reply"))
+    later = (Window.partitionBy(*NAME, "slot").orderBy(F.desc("at"))
+             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return (calls.unionByName(answers).withColumn("first_reply", F.min("reply").over(later)).where("reply IS NULL")
+            .select(F.col("at").alias("begin"), F.least("first_reply", F.col("at") + timeout_us).alias("end"))
+            .where("begin < end"))
+
+
+def peak_load(requests: DataFrame, replies: DataFrame, timeout_us: int) -> DataFrame:
+    """Per UTC day with a waiting call: the most calls waiting at once, and the first moment of that.
+
+    Waits are cut at full hours, so that each hour is counted on its own.
+    """
+    hours = F.sequence(_begin(F.col("begin"), HOUR), _begin(F.col("end") - 1, HOUR), F.lit(HOUR))
+    pieces = waits(requests, replies, timeout_us).select("begin", "end", F.explode(hours).alias("hour"))
+    changes = pieces.select("hour", F.inline(F.array(
+        F.struct(F.greatest("begin", "hour").alias("moment"), F.lit(1).alias("change")),
+        F.struct(F.col("end").alias("moment"), F.lit(-1).alias("change")))))
+    moments = changes.where(F.col("moment") < F.col("hour") + HOUR).groupBy("hour", "moment").agg(F.sum("change").alias("change"))
+    waiting = F.sum("change").over(Window.partitionBy("hour").orderBy("moment"))
+    most = F.max(F.struct("waiting", (-F.col("moment")).alias("earlier"))).alias("most")
+    return (moments.withColumn("waiting", waiting)
+            .groupBy(F.date_from_unix_date((_begin(F.col("hour"), DAY) / DAY).cast("int")).alias("day")).agg(most)
+            .select("day", F.col("most.waiting").alias("peak"), F.timestamp_micros(-F.col("most.earlier")).alias("peak_at")))
+
+
 def duplicate_replies(requests: DataFrame, replies: DataFrame) -> DataFrame:
     """Requests answered two or more times on their own queue."""
     return (reply_summary(requests, replies).where(F.col("replies") >= 2)

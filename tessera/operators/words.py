@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import (normalize_word, split_lines, split_tokens, text_tokens,
                                     word_initial, word_length)
+from tessera.session import materialize
 
 DEFAULT_INITIALS = ("s", "p", "r")
 DEFAULT_LENGTHS = (6, 8, 11)
@@ -161,3 +162,18 @@ def next_words(texts: DataFrame, k: int = 3, text_col: str = "text") -> DataFram
     counts = pairs.toDF("word", "next_word").groupBy("word", "next_word").agg(F.count(F.lit(1)).alias("count"))
     rank = F.row_number().over(Window.partitionBy("word").orderBy(F.desc("count"), "next_word"))
     return counts.withColumn("rank", rank).where(F.col("rank") <= k).select("word", "rank", "next_word", "count")
+
+
+def trending_words(daily: DataFrame, min_count: int = 5, factor: float = 3) -> DataFrame:
+    """From (day, word, count): the words that occur much more often on a day than in the week before.
+
+    A word trends with at least ``min_count`` occurrences and ``factor`` times its daily average
+    over the seven days before; ``previous`` is their sum. The first seven days have no trends.
+    """
+    daily = materialize(daily)
+    first = F.lit(daily.agg(F.min("day")).first()[0]).cast("date")
+    week = Window.partitionBy("word").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
+    return (daily.withColumn("previous", F.coalesce(F.sum("count").over(week), F.lit(0)))
+            .where((F.col("day") >= F.date_add(first, 7)) & (F.col("count") >= min_count)
+                   & (F.col("count") * 7 >= F.col("previous") * factor))
+            .select("day", "word", "count", "previous"))

@@ -61,6 +61,11 @@ def rpc_daily_service_report(spark: SparkSession, data_dir: str, timeout_seconds
     return P.daily_service(_requests(spark, data_dir), _replies(spark, data_dir), timeout_seconds * 1_000_000)
 
 
+def rpc_peak_load(spark: SparkSession, data_dir: str, timeout_seconds: int = 25) -> DataFrame:
+    """The most requests that waited for an answer at the same time each day, and when."""
+    return P.peak_load(_requests(spark, data_dir), _replies(spark, data_dir), timeout_seconds * 1_000_000)
+
+
 def rpc_orphan_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replies that match no request, with the reason."""
     return P.orphan_replies(_requests(spark, data_dir), _replies(spark, data_dir))
@@ -123,6 +128,16 @@ days AS (SELECT day, count(*) AS requests, count(*) FILTER (us <= 25000000) AS i
 SELECT day, requests, in_time, late, unanswered, sorted[(len(sorted) + 1) // 2] AS median_us,
        sorted[(len(sorted) * 95 + 99) // 100] AS p95_us FROM days"""
 
+RPC_PEAK_LOAD_SQL = """
+WITH call AS (SELECT DISTINCT correlation_id, reply_to, ts FROM rpc_requests),
+wait AS (SELECT c.ts AS a, least(c.ts + INTERVAL 25 SECOND, min(r.ts)) AS b
+         FROM call c LEFT JOIN rpc_replies r
+           ON r.correlation_id = c.correlation_id AND r.reply_to = c.reply_to AND r.ts >= c.ts
+         GROUP BY c.correlation_id, c.reply_to, c.ts),
+moment AS (SELECT a AS m FROM wait UNION SELECT date_trunc('day', b) FROM wait WHERE date_trunc('day', b) > a),
+load AS (SELECT m, count(*) AS n FROM moment JOIN wait ON a <= m AND m < b GROUP BY m)
+SELECT m::DATE AS day, max(n)::BIGINT AS peak, arg_min(m, (-n, m)) AS peak_at FROM load GROUP BY 1"""
+
 RPC_ORPHAN_REPLIES_SQL = _REQ_SQL + """
 SELECT r.correlation_id, r.reply_to, r.ts, r.body,
        CASE WHEN EXISTS (SELECT 1 FROM req q WHERE q.correlation_id = r.correlation_id)

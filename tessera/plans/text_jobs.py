@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tessera.operators import heavy_hitters as hh
 from tessera.operators.routing import distinct_messages
 from tessera.operators.tasks import utc_day
+from tessera.operators import spelling
 from tessera.operators import words as W
-from tessera.session import work_dir
+from tessera.session import materialize, work_dir
 from tessera.sources.records import (as_kafka_records, decode_records, rejected_records,
                                      replayed_records, valid_texts)
 from tessera.sources.tables import read_table
@@ -87,6 +88,17 @@ def daily_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.word_counts(W.words(dated, keep=["day"]), by=["day"]).select("day", "word", "count")
 
 
+def trending_words(spark: SparkSession, data_dir: str, min_count: int = 5, factor: float = 3) -> DataFrame:
+    """Words that suddenly appear much more often than in the week before, by day."""
+    daily = daily_word_counts(spark, data_dir).where("word != ''")
+    return W.trending_words(daily, min_count, factor)
+
+
+def spelling_corrections(spark: SparkSession, data_dir: str, min_length: int = 4, ratio: int = 10) -> DataFrame:
+    """Rare words that are probably misspelt, each with the frequent word that was likely meant."""
+    return spelling.corrections(materialize(word_counts(spark, data_dir)), min_length, ratio)
+
+
 def total_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tokens over all records."""
     return W.total_words(_words(spark, data_dir))
@@ -295,3 +307,25 @@ DAILY_WORD_COUNTS_SQL = WORDS_SQL.replace(
     'tok AS (SELECT topic, "timestamp", unnest(string_split(line, \' \')) AS token FROM lin)').replace(
     'words AS (SELECT topic, token,', 'words AS (SELECT topic, "timestamp", token,') + """
 SELECT ("timestamp" AT TIME ZONE 'UTC')::DATE AS day, word, count(*)::BIGINT AS "count" FROM words GROUP BY 1, 2"""
+
+TRENDING_WORDS_SQL = "WITH daily AS (" + DAILY_WORD_COUNTS_SQL + """),
+words AS (SELECT * FROM daily WHERE word != ''),
+compared AS (SELECT d.day, d.word, d."count",
+                    (SELECT coalesce(sum(p."count"), 0) FROM words p
+                     WHERE p.word = d.word AND p.day < d.day AND p.day >= d.day - 7)::BIGINT AS previous
+             FROM words d WHERE d.day >= (SELECT min(day) + 7 FROM words))
+SELECT day, word, "count", previous FROM compared WHERE "count" >= 5 AND "count" * 7 >= previous * 3"""
+
+SPELLING_CORRECTIONS_SQL = WORDS_SQL + """,
+counts AS (SELECT word, count(*)::BIGINT AS n FROM words WHERE length(word) >= 4 GROUP BY word),
+places AS (SELECT word, n, unnest(range(1, length(word) + 1)) AS i FROM counts),
+cut AS (SELECT word, n, i, substr(word, 1, i - 1) || substr(word, i + 1) AS rest,
+               substr(word, 1, i - 1) || substr(word, i + 1, 1) || substr(word, i, 1) || substr(word, i + 2) AS swapped
+        FROM places),
+near AS (SELECT a.word, a.n, b.word AS other, b.n AS other_n FROM cut a JOIN cut b ON a.i = b.i AND a.rest = b.rest
+         UNION SELECT a.word, a.n, b.word, b.n FROM cut a JOIN counts b ON b.word = a.rest
+         UNION SELECT a.word, a.n, b.word, b.n FROM counts a JOIN cut b ON a.word = b.rest
+         UNION SELECT a.word, a.n, b.word, b.n FROM cut a JOIN counts b ON b.word = a.swapped),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY word ORDER BY other_n DESC, encode(other)) AS place
+           FROM near WHERE word != other AND other_n >= 10 * n)
+SELECT word, n AS "count", other AS correction, other_n AS correction_count FROM ranked WHERE place = 1"""

@@ -16,6 +16,7 @@ ORACLES = [
     (J.rpc_pending_requests, J.RPC_PENDING_REQUESTS_SQL),
     (J.rpc_round_trip_latency, J.RPC_ROUND_TRIP_LATENCY_SQL),
     (J.rpc_daily_service_report, J.RPC_DAILY_SERVICE_REPORT_SQL),
+    (J.rpc_peak_load, J.RPC_PEAK_LOAD_SQL),
     (J.rpc_orphan_replies, J.RPC_ORPHAN_REPLIES_SQL),
     (J.rpc_duplicate_replies, J.RPC_DUPLICATE_REPLIES_SQL),
     (J.rpc_retry_report, J.RPC_RETRY_REPORT_SQL),
@@ -79,3 +80,18 @@ def test_stable_correlation_ids(spark):
     ids = {r.attempt: r.cid for r in df.select("attempt", P.stable_correlation_id("reply_to", "body").alias("cid"))
            .collect()}
     assert ids[1] == ids[2] and len({ids[1], ids[3], ids[4], ids[5]}) == 4 and len(ids[1]) == 64
+
+
+def test_peak_load(spark):
+    import datetime as dt
+    at = lambda s: dt.datetime(2026, 3, 2, 23, 59, 30, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=s)
+    schema = "correlation_id string, reply_to string, ts timestamp"
+    sent = [("a", 0), ("a", 0), ("b", 5), ("c", 10), ("d", 10), ("e", 20), ("f", 20), ("g", 90000)]
+    got = [("a", 5), ("b", 4), ("b", 10), ("d", 10), ("g", 90000)]
+    requests = spark.createDataFrame([(name, "q", at(s)) for name, s in sent], schema)
+    replies = spark.createDataFrame([(name, "q", at(s)) for name, s in got], schema)
+    rows = P.peak_load(requests, replies, 25_000_000).orderBy("day").collect()
+    # c, e and f wait from second 20 on, beyond midnight at second 30.
+    assert [(str(r.day), r.peak, r.peak_at.timestamp()) for r in rows] == [
+        ("2026-03-02", 3, at(20).timestamp()), ("2026-03-03", 3, at(30).timestamp())]
+    assert P.peak_load(requests.limit(0), replies, 25_000_000).count() == 0

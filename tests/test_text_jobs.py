@@ -30,6 +30,8 @@ ORACLES = [
     (T.log_body_word_counts, T.LOG_BODY_WORD_COUNTS_SQL),
     (T.daily_word_counts, T.DAILY_WORD_COUNTS_SQL),
     (T.next_word_suggestions, T.NEXT_WORD_SUGGESTIONS_SQL),
+    (T.trending_words, T.TRENDING_WORDS_SQL),
+    (T.spelling_corrections, T.SPELLING_CORRECTIONS_SQL),
 ]
 
 
