@@ -20,7 +20,7 @@ def one_mistake(a: str, b: str) -> bool:
 def test_equals_comparing_all_pairs(spark):
     draw = random.Random(5)
     words = {"".join(draw.choices("abé𝒳", k=draw.randint(1, 6))) for _ in range(400)} | {""}
-    counts = {word: draw.choice([1, 2, 3, 20, 30, 30, 400]) for word in words}
+    counts = {word: draw.choice([1, 2, 3, 20, 30, 30, 400]) for word in sorted(words)}
     expected = set()
     for word, n in counts.items():
         near = [(-m, other.encode(), other) for other, m in counts.items()
