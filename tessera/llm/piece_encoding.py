@@ -6,8 +6,11 @@ by word and folded, best score first: an edge that spans exactly two neighbours
 One pass is enough where no piece scores better than the pieces it is merged from; the few
 words that hold one of the exceptions, such as long runs of spaces, and very long words are
 merged one by one instead. A set of bits marks where pieces begin, so each step is a few
-operations on a number. Texts are split once, some megabytes at a time. They are stored as the
-numbers of their words, and put together again from their words' pieces.
+operations on a number.
+
+Texts are split once, some megabytes at a time, and stored as the numbers of their words. They
+stay where they are stored: only lists of distinct words leave them to be encoded, and only the
+words' pieces come back, both packed by part of the texts and by group of words.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tessera.llm.tables import stored
+from tessera.llm.tables import stored_by
 from tessera.llm.token_counts import merged_length
 from tessera.llm.words import hash_spans, read_texts, slices
 from tessera.session import bounded_broadcast
@@ -42,7 +45,7 @@ FOLDED_LENGTH = 62
 PART_BYTES = 32 << 20
 
 #: Texts decoded together.
-DECODED_AT_ONCE = 1000
+DECODED_AT_ONCE = 250
 
 #: Parts in which a word's numbers are collected into one row.
 PARTS_PER_SHARE = 4096
@@ -126,8 +129,8 @@ class WordList:
         return numbers, new
 
 
-def split_words(column: pa.Array, known: WordList) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """The new words of some texts and their numbers; then the numbers of all words, and the texts' borders.
+def split_words(column: pa.Array, known: WordList) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The new words of some texts, their hashes and numbers; then the numbers of all words, and the texts' borders.
 
     Words are as the vocabulary sees them: spaces begin words, with one more in front of the text,
     and line feeds stand alone. Null and empty texts have no words. 64-bit hashes tell words apart.
@@ -147,7 +150,7 @@ def split_words(column: pa.Array, known: WordList) -> tuple[pa.Array, np.ndarray
     offsets = np.append(start, len(data))
     spans = pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(offsets), pa.py_buffer(data))
     words = pc.replace_substring(spans.take(pa.array(first[new])).cast(pa.string()), " ", SPACE)
-    return words, numbers[new], numbers[place], np.searchsorted(start, texts.offsets)
+    return words, hashes[new], numbers[new], numbers[place], np.searchsorted(start, texts.offsets)
 
 
 def _valid(column: pa.Array) -> pa.Array:
@@ -172,16 +175,52 @@ def to_bytes(table: pa.Table) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
+def squeeze(numbers: np.ndarray) -> bytes:
+    """Small numbers, compressed: first the lowest bytes of all, then the next ones."""
+    planes = numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return len(numbers).to_bytes(4, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unsqueeze(packed: bytes) -> np.ndarray:
+    """The numbers that ``squeeze`` compressed."""
+    planes = pa.decompress(packed[4:], 4 * int.from_bytes(packed[:4], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<i4").ravel()
+
+
+def group_words(words: pa.Array, numbers: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, pa.Array, list[bytes]]:
+    """Each group that has words, its words joined by spaces, and the steps between their ascending numbers."""
+    order = np.argsort(groups, kind="stable")
+    found, first = np.unique(groups[order], return_index=True)
+    borders = np.append(first, len(order)).astype(np.int32)
+    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(borders), words.take(pa.array(order))), " ")
+    steps = [squeeze(np.diff(part, prepend=0)) for part in np.split(numbers[order], first[1:])] if len(order) else []
+    return found, joined, steps
+
+
+def pack_pieces(words: pa.Table) -> pa.Table:
+    """For each part of the texts, the pieces of its words of one group: how many each word has, then their numbers."""
+    parts, ids = words["parts"].combine_chunks(), words["ids"].combine_chunks()
+    part, place = (column.to_numpy() for column in parts.flatten().flatten())
+    order = np.lexsort((place, part))
+    ids = ids.take(pa.array(np.repeat(np.arange(len(parts)), parts.value_lengths())[order]))
+    sizes, values = ids.value_lengths().to_numpy(), ids.flatten().to_numpy()
+    found, first = np.unique(part[order], return_index=True)
+    borders, ends = np.append(first, len(order)), np.append(0, np.cumsum(sizes))
+    packed = [squeeze(np.concatenate([sizes[a:b], values[ends[a]:ends[b]]])) for a, b in zip(borders[:-1], borders[1:])]
+    return pa.table({"part": found, "group": pa.repeat(words["group"][0], len(found)), "pieces": pa.array(packed, pa.binary())})
+
+
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """``parts`` and ``ids``, the numbers of the word's pieces, for words that can be folded.
+    """Add ``ids``, the numbers of the word's pieces, to words that can be folded.
 
-    ``parts`` is any array that goes with a word; ``share`` tells rows of one word apart.
+    ``parts`` is any array that goes with a word; ``group`` and ``share`` tell rows of one word apart.
     """
     spark = words.sparkSession
+    key = ["group", "share", "word"]
     length = F.length("word")
     edges = (words
-             .select("word", "share", "parts", F.explode(F.sequence(F.lit(0), length - 1)).alias("start"))
-             .select("word", "share", "parts", "start",
+             .select(*key, "parts", F.explode(F.sequence(F.lit(0), length - 1)).alias("start"))
+             .select(*key, "start", F.when(F.col("start") == 0, F.col("parts")).alias("parts"),
                      F.explode(F.sequence(F.lit(1), F.least(F.lit(pieces.longest), length - F.col("start")))).alias("size"))
              .withColumn("piece", F.expr("substring(word, start + 1, size)"))
              .join(bounded_broadcast(pieces.table(spark)), "piece", "left")
@@ -193,8 +232,8 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
         F.when(F.col("id").isNull(), F.hex(F.encode("piece", "UTF-8"))).alias("bytes"))
     # The first character's edge alone carries the word's parts.
     parts = F.when((F.col("start") == 0) & (F.col("size") == 1), F.col("parts"))
-    lattices = edges.groupBy("word", "share").agg(F.sort_array(F.collect_list(edge)).alias("edges"),
-                                                  F.first(parts, ignorenulls=True).alias("parts"))
+    lattices = edges.groupBy(*key).agg(F.sort_array(F.collect_list(edge)).alias("edges"),
+                                       F.first(parts, ignorenulls=True).alias("parts"))
 
     def merge(borders: Column, e: Column) -> Column:
         joins = (borders.bitwiseAND(e["ends"]) == e["ends"]) & (F.bit_count(borders.bitwiseAND(e["inside"])) == 1)
@@ -210,7 +249,7 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
         lambda i: F.conv(F.substring(e["bytes"], i * 2 + 1, F.lit(2)), 16, 10).cast("int") + pieces.first_byte)
     ids = F.flatten(F.transform(in_order, lambda e: F.when(e["id"].isNotNull(), F.array(e["id"])).otherwise(by_bytes(e))))
 
-    return folded.select("parts", ids.alias("ids"))
+    return folded.select("group", "share", "parts", ids.alias("ids"))
 
 
 def encode(docs: DataFrame, model: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -223,39 +262,56 @@ def encode(docs: DataFrame, model: str, id_column: str = "doc_id", text_column:
     # The cast lets the fields of an id that is a struct be null, as they are in the result.
     rows = docs.select(F.monotonically_increasing_id().alias("row"), docs[id_column].cast(kind).alias("id"),
                        docs[text_column].alias("text"))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A word's edges take many times its own space, so tasks get fewer words than usual.
+    n_groups = 8 * partitions
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each part of the texts, a row for each distinct word, and rows with the texts."""
-        size = PART_BYTES
+        """For each part of the texts, rows with the texts, and a row for each group of its distinct words."""
+        listed, size = [], PART_BYTES
         for batch in batches:
             for begin, column in slices(batch.column(2)):
                 if size >= PART_BYTES:
-                    part, known, size = batch.column(0)[begin], WordList(), 0
+                    if listed:
+                        yield list_words(part, listed)
+                    part, known, listed, size = batch.column(0)[begin], WordList(), [], 0
                 size += column.nbytes
-                words, new, numbers, borders = split_words(column, known)
+                words, hashes, new, numbers, borders = split_words(column, known)
                 folded = pieces.folds(words)
                 texts = pa.table({"id": batch.column(1).slice(begin, len(column)), "numbers": lists(numbers, borders)})
                 merged = [pieces.encode_word(word) for word in words.filter(pa.array(~folded)).to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(part, int(folded.sum())), pa.array(new[folded].astype(np.int32)), words.filter(pa.array(folded)),
-                     *(pa.nulls(int(folded.sum()), field.type) for field in packed)], names)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(part, 1), pa.nulls(1, pa.int32()), pa.nulls(1, pa.string()), pa.array([to_bytes(texts)]),
-                     pa.array([new[~folded]], packed[1].type), pa.array([merged], packed[2].type)], names)
+                listed.append((words.filter(pa.array(folded)), new[folded], (hashes[folded] % np.uint64(n_groups)).astype(np.int32)))
+                yield row_batch(pa.repeat(part, 1), texts=[to_bytes(texts)], merged=[new[~folded]], merged_ids=[merged])
+        if listed:
+            yield list_words(part, listed)
+
+    def list_words(part: pa.Scalar, listed: list[tuple]) -> pa.RecordBatch:
+        words, numbers, groups = zip(*listed)
+        found, joined, steps = group_words(pa.concat_arrays(words), np.concatenate(numbers), np.concatenate(groups))
+        return row_batch(pa.repeat(part, len(found)), group=found, words=joined, steps=steps)
+
+    def row_batch(part: pa.Array, **columns) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [part, *(pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(len(part), f.type) for f in packed)],
+            ["part", *(f.name for f in packed)])
 
     def join(texts: pa.Table, words: pa.Table) -> pa.Table:
         """Put the texts of one part together; its words were either folded or merged."""
-        sides = [words] if "ids" in words.column_names else []  # a side without rows lacks its columns
-        number, ids = texts["merged"].combine_chunks().flatten(), texts["merged_ids"].combine_chunks().flatten()
-        numbers = np.concatenate([number.to_numpy(), *(side["number"].to_numpy() for side in sides)])
-        found = [ids, *(side["ids"].combine_chunks() for side in sides)]
-        length = np.concatenate([f.value_lengths().to_numpy() for f in found])
-        values = np.concatenate([f.flatten().to_numpy() for f in found])
-        starts, sizes = np.zeros(len(numbers), np.int64), np.zeros(len(numbers), np.int64)
-        starts[numbers], sizes[numbers] = np.cumsum(length, dtype=np.int64) - length, length
+        found = dict(zip(words["group"].to_pylist(), words["pieces"])) if words.num_rows else {}
+        merged = texts["merged_ids"].combine_chunks().flatten()
+        number, length, values = [texts["merged"].combine_chunks().flatten()], [merged.value_lengths()], [merged.flatten()]
+        for group, steps in zip(texts["group"].to_pylist(), texts["steps"]):
+            if group is not None:
+                number.append(np.cumsum(unsqueeze(steps.as_py())))
+                both = unsqueeze(found[group].as_py())
+                length.append(both[:len(number[-1])])
+                values.append(both[len(number[-1]):])
+        number, length, values = map(np.concatenate, (number, length, values))
+        starts, sizes = np.zeros(len(number), np.int64), np.zeros(len(number), np.int64)
+        starts[number], sizes[number] = np.cumsum(length, dtype=np.int64) - length, length
         encoded = []
-        for packed_texts in texts["texts"]:
-            rows = parquet.read_table(pa.BufferReader(packed_texts.as_buffer()))
+        for packed_texts in texts["texts"].drop_null():
+            rows = parquet.read_table(pa.BufferReader(packed_texts.as_buffer()), use_threads=False)
             column = rows["numbers"].combine_chunks()
             at = column.values.to_numpy()
             ends = np.cumsum(np.append(0, sizes[at]))
@@ -264,22 +320,22 @@ def encode(docs: DataFrame, model: str, id_column: str = "doc_id", text_column:
         return pa.concat_tables(encoded)
 
     pieces = Pieces(model)
-    packed = [pa.field("texts", pa.binary()), pa.field("merged", pa.list_(pa.int32())),
+    packed = [pa.field("group", pa.int32()), pa.field("words", pa.string()), pa.field("steps", pa.binary()),
+              pa.field("texts", pa.binary()), pa.field("merged", pa.list_(pa.int32())),
               pa.field("merged_ids", pa.list_(pa.list_(pa.int32())))]
-    names = ["part", "number", "word", *(field.name for field in packed)]
     # Stored, so that words and texts stay in agreement however often either is read.
-    parts = stored(rows.mapInArrow(split, "part long, number int, word string, texts binary, merged array<int>, "
-                                          "merged_ids array<array<int>>"), "split-texts")
-    texts = parts.where("texts IS NOT NULL").select("part", "texts", "merged", "merged_ids")
+    parts = stored_by(rows.mapInArrow(split, "part long, group int, words string, steps binary, texts binary, "
+                                             "merged array<int>, merged_ids array<array<int>>"), "split-texts", "part", partitions)
     # A word found in very many parts is encoded once for each share of them, to keep rows small.
-    shares = 1 + texts.count() // PARTS_PER_SHARE
-    # A word's edges take many times its own space, so tasks get fewer words than usual.
-    partitions = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    owners = (parts.where("word IS NOT NULL").select("part", "number", "word", F.pmod(F.xxhash64("part"), F.lit(shares)).alias("share"))
-              .repartition(partitions, "word", "share").groupBy("word", "share")
-              .agg(F.collect_list(F.struct("part", "number")).alias("parts")))
-    lookup = encode_words(owners, pieces).select(F.inline("parts"), "ids")
-    return texts.groupBy("part").cogroup(lookup.groupBy("part")).applyInArrow(
+    shares = 1 + parts.where("texts IS NOT NULL").count() // PARTS_PER_SHARE
+    owners = (parts.where("words IS NOT NULL")
+              .select("part", "group", F.pmod(F.xxhash64("part"), F.lit(shares)).alias("share"), "words")
+              .repartitionById(n_groups, F.col("group"))
+              .select("part", "group", "share", F.posexplode(F.split("words", " ")).alias("place", "word"))
+              .groupBy("group", "share", "word").agg(F.collect_list(F.struct("part", "place")).alias("parts")))
+    encoded = encode_words(owners, pieces).groupBy("group", "share").applyInArrow(
+        pack_pieces, "part long, group int, pieces binary")
+    return parts.drop("words").groupBy("part").cogroup(encoded.groupBy("part")).applyInArrow(
         join, f"id {kind}, ids array<int>").withColumnRenamed("id", id_column)
 
 

@@ -61,6 +61,12 @@ def test_pieces_equal_the_library_and_decode_to_the_text(docs, scratch):
     assert [r.ids for r in piece_encoding.encode(docs[0].where("doc_id < 2"), model).collect()] == [[], []]
 
 
+def test_texts_stay_where_they_are_stored_while_their_words_are_encoded(docs):
+    encoded = piece_encoding.encode(docs[0], os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    plan = encoded._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(part") == 1  # the words' pieces, not the texts
+
+
 def test_encoded_documents_tell_whether_they_decode_to_their_text(spark, scratch):
     # Made-up texts, the last with the sign that stands for a space in pieces.
     texts = [*TEXTS, "a\u2581b"]
