@@ -26,7 +26,7 @@ FEATURES = 1024
 SAMPLE = 8000
 
 #: Bytes of texts handled at once; their features take many times that.
-SLICE = 1 << 20
+SLICE = 1 << 19
 
 BAD, SILENT, GOOD = -1, 0, 1
 

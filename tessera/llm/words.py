@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts handled at once; a longer text is handled alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 #: Bytes of words separated by white space (space, tab, line feed, \v, \f, carriage return).
 NOT_SPACE = np.ones(256, bool)
